@@ -84,11 +84,15 @@ def birth_year_bucket(c: str = "birthdate", width: int = 5) -> Column:
     return (y - F.pmod(y, F.lit(width))).cast("int")
 
 
-def deidentify(clean: DataFrame, policy: DeidPolicy = DeidPolicy(), key: bytes | None = None) -> DataFrame:
+def deidentify(
+    clean: DataFrame, policy: DeidPolicy = DeidPolicy(), key: bytes | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Projects clean raw patient lines onto the de-identified silver columns.
 
     Identifiers and dates are simply not selected; the surviving columns are copied
-    unchanged apart from the type repairs, the token and the coarsening.
+    unchanged apart from the type repairs, the token and the coarsening.  ``carry`` names
+    extra input columns passed through after the silver columns, for steps (such as
+    erasure) that must still see a raw value before it is dropped.
     """
     if policy.token == "keyed":
         if key is None:
@@ -113,7 +117,7 @@ def deidentify(clean: DataFrame, policy: DeidPolicy = DeidPolicy(), key: bytes |
             out.append(repaired(name, policy.type_repairs[name]).alias(name))
         else:
             out.append(F.col(name).cast("string").alias(name))
-    return clean.select(*out)
+    return clean.select(*out, *[F.col(c) for c in carry])
 
 
 def tokenize_column(df: DataFrame, column: str, key: bytes) -> DataFrame:

@@ -73,3 +73,28 @@ def previous_in_order(
     joined = local.join(carried, [_SEG, key], "left")
     prev = F.when(F.col(_RN) == 1, F.col(_CARRY)).otherwise(F.col(_LOCAL))
     return joined.select(*[F.col(c) for c in df.columns], prev.alias(out))
+
+
+def rank_within(df: DataFrame, key: str, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its ``key`` by ascending ``value``.
+
+    Same segment technique as ``previous_in_order``: rows are range-partitioned on
+    ``(key, value)``, ranked locally per (segment, key), and offset by the row counts of the
+    key's earlier segments, taken from a table of at most one row per key and segment.  No
+    task ever holds all rows of one key.  Ties get distinct, arbitrary consecutive ranks.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(key).asc_nulls_first(), F.col(value).asc_nulls_first()]
+    segmented = df.repartitionByRange(n, *order).withColumn(_SEG, F.spark_partition_id())
+    local = segmented.withColumn(
+        _RN, F.row_number().over(Window.partitionBy(_SEG, key).orderBy(F.col(value).asc_nulls_first()))
+    )
+    before = Window.partitionBy(key).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        segmented.groupBy(_SEG, key)
+        .agg(F.count(F.lit(1)).alias("_seg_rows"))
+        .select(_SEG, key, F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias(_CARRY))
+    )
+    joined = local.join(offsets, [_SEG, key], "left")
+    return joined.select(*[F.col(c) for c in df.columns], (F.col(_CARRY) + F.col(_RN)).cast("bigint").alias(out))
