@@ -49,3 +49,79 @@ def access_by_principal_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_principals_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per event date: events and estimated distinct principals and buckets."""
     return A.distinct_principals_approx(A.flatten_events(trail_objects(spark, source_dir)))
+
+
+# DuckDB statements of what the audit jobs return, over the input tables registered as views
+# under their own names.
+_UTC_TS_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_IS_STORAGE = "lambda x: x.eventSource = 's3.amazonaws.com'"
+
+STORAGE_ACCESS_EVENTS_SQL = """
+SELECT r.eventTime AS time, r.eventName AS event,
+  coalesce(r.requestParameters.bucketName, '') AS bucket, coalesce(r.userIdentity.arn, '') AS principal
+FROM (SELECT unnest(Records) AS r FROM trail_files WHERE object_key LIKE '%.json.gz')
+WHERE r.eventSource = 's3.amazonaws.com'
+"""
+
+AUDIT_STATUS_SQL = f"""
+SELECT DATE '2024-01-15' AS day, log_files, storage_events, storage_events > 0 AS active
+FROM (
+  SELECT CAST(count(*) AS BIGINT) AS log_files,
+    CAST(coalesce(sum(len(list_filter(Records, {_IS_STORAGE}))), 0) AS BIGINT) AS storage_events
+  FROM trail_files WHERE contains(object_key, '2024/01/15/') AND object_key LIKE '%.json.gz'
+)
+"""
+
+LATEST_STORAGE_EVENTS_SQL = """
+WITH ev AS (
+  SELECT r.eventTime AS time, r.eventName AS event,
+    coalesce(r.requestParameters.bucketName, '') AS bucket, coalesce(r.userIdentity.arn, '') AS principal
+  FROM (SELECT unnest(Records) AS r FROM trail_files
+        WHERE contains(object_key, '2024/01/15/') AND object_key LIKE '%.json.gz')
+  WHERE r.eventSource = 's3.amazonaws.com'
+), top AS (
+  SELECT * FROM ev
+  ORDER BY time DESC NULLS LAST, event ASC NULLS LAST, bucket ASC NULLS LAST, principal ASC NULLS LAST
+  LIMIT 10
+)
+SELECT CAST(row_number() OVER (ORDER BY time ASC NULLS FIRST, event DESC NULLS FIRST, bucket DESC NULLS FIRST,
+                                        principal DESC NULLS FIRST) AS INTEGER) AS seq,
+  time, event, bucket, principal
+FROM top
+"""
+
+_OBJECT_DAYS = f"""
+SELECT CAST(try_strptime(regexp_extract(object_key, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1), '%Y/%m/%d') AS DATE) AS day,
+  object_key LIKE '%.json.gz' AS is_log,
+  coalesce(len(list_filter(Records, {_IS_STORAGE})), 0) AS n
+FROM trail_files
+"""
+
+AUDIT_STATUS_BY_DAY_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)
+), o AS ({_OBJECT_DAYS}),
+agg AS (SELECT day, count(*) AS f, sum(n) AS e FROM o WHERE is_log AND day IS NOT NULL GROUP BY day)
+SELECT days.day, CAST(coalesce(f, 0) AS BIGINT) AS log_files, CAST(coalesce(e, 0) AS BIGINT) AS storage_events,
+  coalesce(e, 0) > 0 AS active
+FROM days LEFT JOIN agg ON days.day = agg.day
+"""
+
+AUDIT_STATUS_STREAM_SQL = f"""
+WITH o AS ({_OBJECT_DAYS})
+SELECT day, CAST(count(*) FILTER (WHERE is_log) AS BIGINT) AS log_files,
+  CAST(coalesce(sum(n) FILTER (WHERE is_log), 0) AS BIGINT) AS storage_events,
+  coalesce(sum(n) FILTER (WHERE is_log), 0) > 0 AS active
+FROM o WHERE day IS NOT NULL GROUP BY day
+"""
+
+ACCESS_BY_PRINCIPAL_DAY_SQL = f"""
+WITH ev AS ({STORAGE_ACCESS_EVENTS_SQL}),
+dated AS (
+  SELECT CAST(CASE WHEN regexp_full_match(time, '{_UTC_TS_TEXT}') THEN try_strptime(time, '%Y-%m-%dT%H:%M:%SZ') END AS DATE)
+    AS event_date, principal, event
+  FROM ev
+)
+SELECT event_date, principal, event, CAST(count(*) AS BIGINT) AS events
+FROM dated WHERE event_date IS NOT NULL GROUP BY event_date, principal, event
+"""

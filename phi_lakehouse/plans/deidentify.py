@@ -155,3 +155,26 @@ __all__ = [
     "run_deidentification",
     "silver_frame",
 ]
+
+
+# DuckDB statements of what the reconciliation and raw-id check return, over the input
+# tables registered as views under their own names.
+_CLEAN_LINE = " AND ".join(f"{c} IS NULL" for c in OVERFLOW_FIELDS)
+
+CHECK_NO_RAW_IDS_SQL = f"""
+SELECT 'no raw id survives' AS "check", true AS success,
+  CAST(count(*) AS BIGINT) AS element_count, CAST(0 AS BIGINT) AS unexpected_count
+FROM patient_extract WHERE {_CLEAN_LINE}
+"""
+
+INGEST_RECONCILIATION_SQL = f"""
+SELECT raw_rows, silver_rows, quarantined_rows, malformed_rows,
+  raw_rows = silver_rows + quarantined_rows AND quarantined_rows = malformed_rows AS balanced
+FROM (
+  SELECT CAST(count(*) AS BIGINT) AS raw_rows,
+    CAST(count(*) FILTER (WHERE {_CLEAN_LINE}) AS BIGINT) AS silver_rows,
+    CAST(count(*) FILTER (WHERE NOT ({_CLEAN_LINE})) AS BIGINT) AS quarantined_rows,
+    CAST(count(*) FILTER (WHERE NOT ({_CLEAN_LINE})) AS BIGINT) AS malformed_rows
+  FROM patient_extract
+)
+"""

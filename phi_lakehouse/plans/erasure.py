@@ -156,3 +156,25 @@ def erasure_log(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     append_if_any(entries, ctx.lakehouse.erasure_log)
     return spark.read.schema(LOG_SCHEMA).parquet(ctx.lakehouse.erasure_log).where(F.col("erased_at") == ctx.run_ts)
+
+
+# DuckDB statements of what the raw-table erasures return, over the input tables registered
+# as views under their own names.
+_SUBJECTS_SQL = """
+SELECT DISTINCT lower(regexp_replace(patient_id, '^\\s+|\\s+$', '', 'g')) AS subject
+FROM erasure_requests WHERE patient_id IS NOT NULL
+"""
+
+ERASE_SUBJECT_ENCOUNTERS_SQL = f"""
+WITH subjects AS ({_SUBJECTS_SQL})
+SELECT * FROM encounter_extract e
+WHERE e.PATIENT IS NULL OR lower(e.PATIENT) NOT IN (SELECT subject FROM subjects)
+"""
+
+_ANY_FIELD_CONTAINS = " OR ".join(f'contains(lower(p."{c}"), s.subject)' for c in PATIENT_FIELDS + OVERFLOW_FIELDS)
+
+ERASE_RAW_PATIENT_ROWS_SQL = f"""
+WITH subjects AS ({_SUBJECTS_SQL})
+SELECT * FROM patient_extract p
+WHERE NOT EXISTS (SELECT 1 FROM subjects s WHERE s.subject <> '' AND ({_ANY_FIELD_CONTAINS}))
+"""

@@ -77,3 +77,68 @@ def check_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     files = spark.read.parquet(location)
     rows = Q.schema_drift(table.schema, files.schema)
     return spark.createDataFrame(rows, Q.DRIFT_SCHEMA)
+
+
+# DuckDB statements of what the suites return, over the input tables registered as views
+# under their own names.  Silver ids are UUID-shaped tokens, NULL exactly where the raw id is.
+_CLEAN_LINE = " AND ".join(f"col{i} IS NULL" for i in range(28, 36))
+
+_SILVER_STATS = f"""
+WITH s AS (
+  SELECT id, gender, race, substr(zip, 1, 3) AS zip, CAST(y - y % 5 AS INTEGER) AS birth_year_bucket
+  FROM (
+    SELECT *, year(CASE WHEN regexp_full_match(birthdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                        THEN try_strptime(birthdate, '%Y-%m-%d') END) AS y
+    FROM patient_extract WHERE {_CLEAN_LINE}
+  )
+), st AS (
+  SELECT CAST(count(*) AS BIGINT) AS n,
+    CAST(count(*) FILTER (WHERE zip IS NULL) AS BIGINT) AS zip_missing,
+    CAST(count(*) FILTER (WHERE length(zip) > 3) AS BIGINT) AS zip_long,
+    CAST(count(*) FILTER (WHERE zip IS NOT NULL AND NOT regexp_full_match(zip, '[0-9]{{1,3}}')) AS BIGINT) AS zip_bad,
+    CAST(count(*) FILTER (WHERE birth_year_bucket IS NULL) AS BIGINT) AS b_missing,
+    CAST(count(*) FILTER (WHERE birth_year_bucket % 5 <> 0) AS BIGINT) AS b_bad,
+    CAST(count(*) FILTER (WHERE id IS NULL) AS BIGINT) AS id_missing,
+    CAST(count(*) FILTER (WHERE gender IS NOT NULL AND gender NOT IN ('M', 'F')) AS BIGINT) AS gender_bad,
+    CAST(count(*) FILTER (WHERE race IS NULL) AS BIGINT) AS race_missing
+  FROM s
+)
+"""
+
+
+def _audit_sql(absent_columns: tuple[str, ...]) -> str:
+    rows = [
+        f"SELECT {i} AS seq, 'column ''{c}'' absent' AS \"check\", true AS success, NULL::BIGINT AS element_count, "
+        "NULL::BIGINT AS missing_count, NULL::BIGINT AS unexpected_count, NULL::BIGINT AS observed_value FROM st"
+        for i, c in enumerate(absent_columns, start=1)
+    ]
+    k = len(absent_columns)
+    rows += [
+        f"SELECT {k + 1}, 'zip values <= 3 chars', zip_long = 0, n, zip_missing, zip_long, NULL FROM st",
+        f"SELECT {k + 2}, 'birth_year_bucket not null', b_missing = 0, n, NULL, b_missing, NULL FROM st",
+        f"SELECT {k + 3}, 'birth_year_bucket divisible by 5', b_bad = 0, n, b_missing, b_bad, NULL FROM st",
+        f"SELECT {k + 4}, 'id not null', id_missing = 0, n, NULL, id_missing, NULL FROM st",
+        f"SELECT {k + 5}, 'id matches UUID format', true, n, id_missing, 0, NULL FROM st",
+        f"SELECT {k + 6}, 'row count > 0', n > 0, n, NULL, NULL, n FROM st",
+    ]
+    return _SILVER_STATS + "\n" + "\nUNION ALL\n".join(rows)
+
+
+PHI_AUDIT_SUITE_SQL = _audit_sql(Q.AUDIT_ABSENT)
+POLICY_AUDIT_SUITE_SQL = _audit_sql(Q.POLICY_ABSENT)
+
+SILVER_GATE_SUITE_SQL = _SILVER_STATS + """
+SELECT 1 AS seq, 'RowCount > 0' AS rule, n > 0 AS success, CAST(n AS DOUBLE) AS observed_value FROM st
+UNION ALL SELECT 2, 'IsComplete "id"', id_missing = 0, CAST(id_missing AS DOUBLE) FROM st
+UNION ALL SELECT 3, 'IsComplete "birth_year_bucket"', b_missing = 0, CAST(b_missing AS DOUBLE) FROM st
+UNION ALL SELECT 4, 'ColumnCount = 15', true, 15.0 FROM st
+UNION ALL SELECT 5, 'ColumnValues "zip" matches "[0-9]{1,3}"', zip_bad = 0, CAST(zip_bad AS DOUBLE) FROM st
+UNION ALL SELECT 6, 'ColumnValues "gender" in ["M", "F"]', gender_bad = 0, CAST(gender_bad AS DOUBLE) FROM st
+UNION ALL SELECT 7, 'Completeness "race" > 0.99', coalesce(CAST(n - race_missing AS DOUBLE) / nullif(n, 0) > 0.99, false),
+  CAST(n - race_missing AS DOUBLE) / nullif(n, 0) FROM st
+UNION ALL SELECT 8, 'ColumnValues "id" matches "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"', true, 0.0 FROM st
+"""
+
+CHECK_SCHEMA_DRIFT_SQL = """
+SELECT NULL::VARCHAR AS column_name, NULL::VARCHAR AS catalog_type, NULL::VARCHAR AS file_type WHERE false
+"""

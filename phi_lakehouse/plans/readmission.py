@@ -124,6 +124,11 @@ def gap_days_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame
     return histogram_quantiles(histogram, list(R.COHORT), "days_since_last", "n")
 
 
+def ceil_fraction(n: F.Column, numerator: int, denominator: int) -> F.Column:
+    """ceil(n * numerator / denominator) in integer arithmetic, free of rounding error."""
+    return ((n * F.lit(numerator) + F.lit(denominator - 1)) / F.lit(denominator)).cast("bigint")
+
+
 def histogram_quantiles(histogram: DataFrame, group: list[str], value: str, weight: str) -> DataFrame:
     """Per group: total weight and the values at ranks ceil(0.5 n) and ceil(0.9 n)."""
     by_group = Window.partitionBy(*group)
@@ -134,8 +139,8 @@ def histogram_quantiles(histogram: DataFrame, group: list[str], value: str, weig
         F.sum(weight).over(running).alias("_upto"),
         F.sum(weight).over(by_group).alias("_total"),
     )
-    p50_rank = F.ceil(F.col("_total") * F.lit(0.5))
-    p90_rank = F.ceil(F.col("_total") * F.lit(0.9))
+    p50_rank = ceil_fraction(F.col("_total"), 1, 2)
+    p90_rank = ceil_fraction(F.col("_total"), 9, 10)
     return ranked.groupBy(*group).agg(
         F.first("_total").cast("bigint").alias("gap_rows"),
         F.min(F.when(F.col("_upto") >= p50_rank, F.col(value))).cast("int").alias("p50_days"),
@@ -153,3 +158,111 @@ __all__ = [
     "unmatched_encounters",
 ]
 
+
+
+# DuckDB statements of what these jobs return, over the input tables registered as views
+# under their own names.  Equal keyed tokens mean equal raw ids, so the statements join raw
+# ids directly.
+
+_UTC_TS_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_CLEAN_LINE = " AND ".join(f"col{i} IS NULL" for i in range(28, 36))
+
+ENCOUNTER_GAPS_SQL = f"""
+WITH e AS (
+  SELECT Id AS encounter_id, PATIENT AS patient,
+    CASE WHEN regexp_full_match(START, '{_UTC_TS_TEXT}') THEN try_strptime(START, '%Y-%m-%dT%H:%M:%SZ') END AS start_ts,
+    CASE WHEN regexp_full_match(STOP, '{_UTC_TS_TEXT}') THEN try_strptime(STOP, '%Y-%m-%dT%H:%M:%SZ') END AS stop_ts
+  FROM encounter_extract
+), s AS (
+  SELECT *, CASE WHEN patient IS NOT NULL THEN lag(stop_ts) OVER (
+      PARTITION BY patient ORDER BY start_ts ASC NULLS FIRST, encounter_id ASC, stop_ts ASC NULLS FIRST) END AS prev_stop
+  FROM e
+), d AS (
+  SELECT *, CAST(date_diff('day', CAST(prev_stop AS DATE), CAST(start_ts AS DATE)) AS INTEGER) AS days_since_last FROM s
+)
+SELECT encounter_id, patient, start_ts, stop_ts, prev_stop, days_since_last,
+  CASE WHEN days_since_last <= 30 THEN 1 ELSE 0 END AS is_readmission
+FROM d
+"""
+
+SILVER_COHORTS_SQL = f"""
+SELECT id, gender, race, ethnicity, state,
+  CAST(y - y % 5 AS INTEGER) AS birth_year_bucket
+FROM (
+  SELECT *, year(CASE WHEN regexp_full_match(birthdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                      THEN try_strptime(birthdate, '%Y-%m-%d') END) AS y
+  FROM patient_extract WHERE {_CLEAN_LINE}
+)
+"""
+
+_SUMMARY_SELECT = """
+SELECT gender, race, ethnicity, state, birth_year_bucket,
+  CAST(count(*) AS BIGINT) AS total_encounters,
+  CAST(sum(is_readmission) AS BIGINT) AS readmissions_30d,
+  round(CAST(sum(is_readmission) AS DOUBLE) / count(*) * 100, 2) AS readmission_rate
+FROM g JOIN silver ON g.patient = silver.id
+WHERE g.patient <> ''
+GROUP BY gender, race, ethnicity, state, birth_year_bucket
+"""
+
+READMISSION_SUMMARY_SQL = f"""
+WITH g AS ({ENCOUNTER_GAPS_SQL}), silver AS ({SILVER_COHORTS_SQL})
+{_SUMMARY_SELECT}
+"""
+
+READMISSION_SUMMARY_AS_WRITTEN_SQL = f"""
+WITH g AS ({ENCOUNTER_GAPS_SQL}), silver AS ({SILVER_COHORTS_SQL})
+{_SUMMARY_SELECT}
+HAVING false
+"""
+
+_SUBJECTS_SQL = """
+SELECT DISTINCT lower(regexp_replace(patient_id, '^\\s+|\\s+$', '', 'g')) AS subject
+FROM erasure_requests WHERE patient_id IS NOT NULL
+"""
+
+READMISSION_SUMMARY_AFTER_ERASURE_SQL = f"""
+WITH subjects AS ({_SUBJECTS_SQL}),
+kept_encounters AS (
+  SELECT * FROM encounter_extract e
+  WHERE e.PATIENT IS NULL OR lower(e.PATIENT) NOT IN (SELECT subject FROM subjects)
+),
+kept_patients AS (
+  SELECT * FROM patient_extract p WHERE lower(p.id) NOT IN (SELECT subject FROM subjects)
+),
+g AS ({ENCOUNTER_GAPS_SQL.replace("FROM encounter_extract", "FROM kept_encounters")}),
+silver AS ({SILVER_COHORTS_SQL.replace("FROM patient_extract", "FROM kept_patients")})
+{_SUMMARY_SELECT}
+"""
+
+UNMATCHED_ENCOUNTERS_SQL = f"""
+WITH ids AS (SELECT id, bool_or({_CLEAN_LINE}) AS has_clean_line FROM patient_extract GROUP BY id),
+r AS (
+  SELECT e.PATIENT AS patient,
+    CASE WHEN e.PATIENT IS NULL OR regexp_full_match(e.PATIENT, '\\s*') THEN 'null_patient'
+         WHEN ids.id IS NULL THEN 'unknown_patient'
+         WHEN NOT ids.has_clean_line THEN 'quarantined_patient' END AS reason
+  FROM encounter_extract e LEFT JOIN ids ON e.PATIENT = ids.id
+)
+SELECT reason, CAST(count(*) AS BIGINT) AS encounters, CAST(count(DISTINCT patient) AS BIGINT) AS distinct_patients
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+GAP_DAYS_QUANTILES_SQL = f"""
+WITH g AS ({ENCOUNTER_GAPS_SQL}), silver AS ({SILVER_COHORTS_SQL}),
+j AS (
+  SELECT gender, race, ethnicity, state, birth_year_bucket, days_since_last AS d
+  FROM g JOIN silver ON g.patient = silver.id
+  WHERE g.patient <> '' AND days_since_last IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER w2 AS n
+  FROM j
+  WINDOW w AS (PARTITION BY gender, race, ethnicity, state, birth_year_bucket ORDER BY d),
+         w2 AS (PARTITION BY gender, race, ethnicity, state, birth_year_bucket)
+)
+SELECT gender, race, ethnicity, state, birth_year_bucket, CAST(max(n) AS BIGINT) AS gap_rows,
+  CAST(max(CASE WHEN rn = (n + 1) // 2 THEN d END) AS INTEGER) AS p50_days,
+  CAST(max(CASE WHEN rn = (9 * n + 9) // 10 THEN d END) AS INTEGER) AS p90_days
+FROM r GROUP BY gender, race, ethnicity, state, birth_year_bucket
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phi_lakehouse.operators.inference import infer_types, typed_expression
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.sources.raw import table_path
+from phi_lakehouse.sources.raw import ENCOUNTER_FIELDS, OVERFLOW_FIELDS, PATIENT_FIELDS, table_path
 from phi_lakehouse.sources.sinks import register_table
 
 RAW_TABLES = ("patient_extract", "encounter_extract")
@@ -40,3 +40,32 @@ def register_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         register_typed(spark, ctx, name, pairs)
         results.append(inferred)
     return reduce(lambda a, b: a.unionByName(b), results)
+
+
+# A DuckDB statement of the inferred types, over the input tables registered as views under
+# their own names, generated from the column lists of the extracts.
+
+_TS = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_DEC = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _inference_row(table: str, column: str, ordinal: int) -> str:
+    v = '"' + column + '"'
+    big = f"regexp_full_match({v}, '-?[0-9]+') AND try_cast({v} AS BIGINT) IS NOT NULL AND NOT regexp_matches({v}, '^-?0[0-9]')"
+    dbl = f"regexp_full_match({v}, '{_DEC}') AND try_cast({v} AS DOUBLE) IS NOT NULL"
+    date = f"regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL"
+    ts = f"regexp_full_match({v}, '{_TS}') AND try_strptime({v}, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {ordinal} AS ordinal,
+  CASE WHEN count(*) = 0 THEN 'string'
+       WHEN bool_and({big}) THEN 'bigint'
+       WHEN bool_and({dbl}) THEN 'double'
+       WHEN bool_and({date}) THEN 'date'
+       WHEN bool_and({ts}) THEN 'timestamp'
+       ELSE 'string' END AS inferred_type
+FROM {table} WHERE {v} IS NOT NULL AND {v} <> ''"""
+
+
+REGISTER_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    [_inference_row("patient_extract", c, i) for i, c in enumerate(PATIENT_FIELDS + OVERFLOW_FIELDS)]
+    + [_inference_row("encounter_extract", c, i) for i, c in enumerate(ENCOUNTER_FIELDS)]
+)
