@@ -39,30 +39,28 @@ def fits(c: Column, type_name: str) -> Column:
 
 
 def infer_types(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: table_name, column_name, ordinal, inferred_type."""
-    aggs = []
-    for i, name in enumerate(df.columns):
-        c = F.col(name).cast("string")
-        present = c.isNotNull() & (c != F.lit(""))
-        aggs.append(F.count_if(present).alias(f"_n{i}"))
-        for t in CANDIDATES:
-            aggs.append(F.count_if(present & ~fits(c, t)).alias(f"_{t}{i}"))
-    stats = df.agg(*aggs)
-    structs = []
-    for i, name in enumerate(df.columns):
-        inferred = F.lit("string")
-        for t in reversed(CANDIDATES):
-            inferred = F.when(F.col(f"_{t}{i}") == 0, F.lit(t)).otherwise(inferred)
-        inferred = F.when(F.col(f"_n{i}") == 0, F.lit("string")).otherwise(inferred)
-        structs.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(i).alias("ordinal"),
-                inferred.alias("inferred_type"),
-            )
-        )
-    return stats.select(F.inline(F.array(*structs)))
+    """One row per column: table_name, column_name, ordinal, inferred_type.
+
+    The table is read once in long form, (column, value), and grouped by column, so the
+    candidate tests are five small aggregates whatever the table's width.
+    """
+    cols = list(df.columns)
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column_name", "v")
+    v = F.col("v")
+    present = v.isNotNull() & (v != F.lit(""))
+    stats = long.where(present).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(~fits(v, t)).alias(f"_{t}") for t in CANDIDATES]
+    )
+    inferred = F.lit("string")
+    for t in reversed(CANDIDATES):
+        inferred = F.when(F.col(f"_{t}") == 0, F.lit(t)).otherwise(inferred)
+    inferred = F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("string")).otherwise(inferred)
+    order = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "ordinal int, column_name string")
+    return (
+        order.join(stats, "column_name", "left")
+        .orderBy("ordinal")
+        .select(F.lit(table_name).alias("table_name"), "column_name", "ordinal", inferred.alias("inferred_type"))
+    )
 
 
 def typed_expression(column: str, type_name: str) -> str:

@@ -55,45 +55,41 @@ def _types(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
 
 
-def _missing(df: DataFrame) -> DataFrame:
-    """Per column: rows and NULL count, from one aggregation pass."""
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-    return agg.unpivot(["_rows"], list(df.columns), "column_name", "missing_count")
-
-
 def column_profile(df: DataFrame, name: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: stored type, missing count and share, distinct non-null count and share.
 
-    Exact distinct counts group the long form by (column, value); the approximate form keeps
-    one HyperLogLog sketch per column in a single aggregation pass.
+    Everything comes from the long form grouped by column: exact distinct counts first group
+    by (column, value), which also yields the NULL counts; the approximate form keeps one
+    HyperLogLog sketch per column instead.
     """
-    missing = _missing(df)
+    long = long_form(df)
     if approximate:
-        distinct = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]).unpivot(
-            [], list(df.columns), "column_name", "distinct_count"
+        stats = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("value").isNull()).alias("missing_count"),
+            F.approx_count_distinct("value", rsd).alias("distinct_count"),
         )
     else:
-        distinct = (
-            long_form(df)
-            .where(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.lit(1).alias("_one"))
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("distinct_count"))
+        per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        stats = per_value.groupBy("column_name").agg(
+            F.sum("_n").alias("_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("missing_count"),
+            F.count_if(F.col("value").isNotNull()).alias("distinct_count"),
         )
-    joined = _types(df).join(missing, "column_name", "left").join(distinct, "column_name", "left")
+    joined = _types(df).join(stats, "column_name", "left")
     distinct_count = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
-    non_null = F.col("_rows") - F.col("missing_count")
-    return joined.select(
+    missing = F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint")
+    rows = F.coalesce(F.col("_rows"), F.lit(0))
+    non_null = rows - missing
+    return joined.orderBy("ordinal").select(
         F.lit(name).alias("table_name"),
         "column_name",
         "data_type",
-        F.col("missing_count").cast("bigint").alias("missing_count"),
-        F.try_divide(F.col("missing_count").cast("double"), F.col("_rows").cast("double")).alias("missing_share"),
+        missing.alias("missing_count"),
+        F.try_divide(missing.cast("double"), rows.cast("double")).alias("missing_share"),
         distinct_count.alias("distinct_count"),
         F.when(non_null > 0, distinct_count.cast("double") / non_null.cast("double")).alias("distinct_share"),
-        "ordinal",
-    ).orderBy("ordinal").drop("ordinal")
+    )
 
 
 def numeric_long(df: DataFrame, columns: Sequence[str] = NUMERIC_TEXT_COLUMNS) -> DataFrame:
@@ -258,23 +254,31 @@ def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
 def pearson_pairs(df: DataFrame, columns: Sequence[str] = NUMERIC_TEXT_COLUMNS) -> DataFrame:
     """Pearson correlation for every unordered pair, over lines where both values are valid.
 
-    All pairs come from one aggregation pass; NULL below two lines or for a constant column.
+    Each line is expanded to one (pair, a, b) row per pair with both values valid, and the
+    pairs are aggregated side by side; NULL below two lines or for a constant column.
     """
+    pairs = _pairs(columns)
     typed = df.select(*[strict_double(c).alias(c) for c in columns])
-    aggs: list[Column] = []
-    structs = []
-    for i, (a, b) in enumerate(_pairs(columns)):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.count_if(both).alias(f"_n{i}"))
-        aggs.append(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"_r{i}"))
-        aggs.append(F.var_pop(F.when(both, F.col(a))).alias(f"_va{i}"))
-        aggs.append(F.var_pop(F.when(both, F.col(b))).alias(f"_vb{i}"))
-        n, r = F.col(f"_n{i}"), F.col(f"_r{i}")
-        ok = (n >= 2) & (F.col(f"_va{i}") > 0) & (F.col(f"_vb{i}") > 0)
-        structs.append(
-            F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("pair_count"), F.when(ok, r).alias("pearson"))
-        )
-    return typed.agg(*aggs).select(F.inline(F.array(*structs)))
+    expanded = typed.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for i, (a, b) in enumerate(pairs)])
+        ).alias("p")
+    ).select("p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stats = expanded.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("a", "b").alias("r"),
+        F.var_pop("a").alias("va"),
+        F.var_pop("b").alias("vb"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string"
+    )
+    ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    return (
+        names.join(stats, "pair", "left")
+        .orderBy("pair")
+        .select("column_a", "column_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pair_count"), F.when(ok, F.col("r")).alias("pearson"))
+    )
 
 
 def cramers_v_pairs(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:

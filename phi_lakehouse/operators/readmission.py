@@ -48,17 +48,14 @@ def encounter_gaps(enc: DataFrame, within: int = READMISSION_DAYS, skew_safe: bo
     UTC date of the previous stop and may be negative.  Rows without a patient are not
     sequenced.
     """
-    parsed = parse_encounters(enc)
-    sequenced = previous_in_order(
-        parsed.where(F.col("patient").isNotNull()),
+    rows = previous_in_order(
+        parse_encounters(enc),
         key="patient",
         order_by=["start_ts", "encounter_id", "stop_ts"],
         value="stop_ts",
         out="prev_stop",
         skew_safe=skew_safe,
     )
-    unsequenced = parsed.where(F.col("patient").isNull()).withColumn("prev_stop", F.lit(None).cast("timestamp"))
-    rows = sequenced.unionByName(unsequenced)
     days = utc_calendar_days_between("start_ts", "prev_stop")
     return rows.select(
         "encounter_id",

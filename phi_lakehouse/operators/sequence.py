@@ -6,15 +6,16 @@ One patient may hold a large share of all encounters, so that task would carry i
 
 1. Range-partition rows on the full order ``(key, order…)``.  Range bounds are sampled from
    the whole sort key, so a hot key is spread over many contiguous segments.
-2. Inside each segment, ``lag`` over ``(segment, key)`` finds the predecessor of every row
-   but the first of each key.
-3. A per-(segment, key) table holds each segment's last value; ``lag`` over it, per key and
-   ordered by segment, gives the value that precedes a segment's first row.  That table has
-   at most one row per key and segment, so even a hot key's group there is tiny.
-4. A join on (segment, key) hands that carried value to the first rows.
-
-All steps are built-in operators; the plan has two shuffles of the input (range, then hash on
-(segment, key)) and the join's big side is already partitioned and sorted for it.
+2. One window over ``(segment, key)`` gives every row its in-segment predecessor, its rank in
+   the segment and the segment's last value.
+3. Only the first row of each (segment, key) lacks a predecessor there.  Those rows form a
+   table of at most one row per key and segment; ``lag`` of the segment's last value over it,
+   per key and ordered by segment, supplies the missing predecessor.  Even a hot key has only
+   as many rows there as it has segments.
+4. The first rows and the other rows are put back together with a union; nothing is joined.
+
+All steps are built-in operators.  The input is shuffled twice (range, then hash on
+(segment, key)); the first-row table is shuffled once more but is small.
 """
 
 from __future__ import annotations
@@ -44,15 +45,16 @@ def previous_in_order(
 
     Rows are ordered by ``order_by``, every column ascending with NULLs first.  The first row
     of a key gets NULL, and a NULL ``value`` on the previous row is returned as NULL, not
-    skipped.  Rows must have a non-null ``key``.
+    skipped.  Rows whose ``key`` is NULL are not sequenced and get NULL.
 
     With ``skew_safe=False`` this is the plain single-window form, for inputs known to have
     no hot keys.
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order_by]
+    no_key = F.col(key).isNull()
     if not skew_safe:
         w = Window.partitionBy(key).orderBy(*order_cols)
-        return df.withColumn(out, F.lag(value).over(w))
+        return df.withColumn(out, F.when(~no_key, F.lag(value).over(w)))
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,19 +62,18 @@ def previous_in_order(
     segmented = ranged.withColumn(_SEG, F.spark_partition_id())
 
     w_local = Window.partitionBy(_SEG, key).orderBy(*order_cols)
-    local = segmented.withColumn(_LOCAL, F.lag(value).over(w_local)).withColumn(_RN, F.row_number().over(w_local))
-
-    # Struct comparison is field by field, ascending with NULLs first: the order above.
-    last_per_segment = segmented.groupBy(_SEG, key).agg(
-        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order_by])).alias(_LAST)
+    w_whole = w_local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = segmented.select(
+        "*",
+        F.lag(value).over(w_local).alias(_LOCAL),
+        F.row_number().over(w_local).alias(_RN),
+        F.last(value).over(w_whole).alias(_LAST),
     )
-    carried = last_per_segment.withColumn(
-        _CARRY, F.lag(_LAST).over(Window.partitionBy(key).orderBy(_SEG))
-    ).select(_SEG, key, _CARRY)
-
-    joined = local.join(carried, [_SEG, key], "left")
-    prev = F.when(F.col(_RN) == 1, F.col(_CARRY)).otherwise(F.col(_LOCAL))
-    return joined.select(*[F.col(c) for c in df.columns], prev.alias(out))
+    cols = [F.col(c) for c in df.columns]
+    rest = local.where(F.col(_RN) > 1).select(*cols, F.when(~no_key, F.col(_LOCAL)).alias(out))
+    carried = F.lag(_LAST).over(Window.partitionBy(key).orderBy(_SEG))
+    firsts = local.where(F.col(_RN) == 1).select(*cols, F.when(~no_key, carried).alias(out))
+    return rest.unionByName(firsts)
 
 
 def rank_within(df: DataFrame, key: str, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -38,15 +38,15 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for streaming and lineage checkpoints.
 
-    Reads ``spark.checkpoint.dir``; if the session has none, sets one under the lakehouse
-    root so that ``DataFrame.checkpoint()`` and stream checkpoints share a location.
+    Reads ``spark.checkpoint.dir``; if the session has none, uses a folder under the
+    lakehouse root and makes it the checkpoint folder of ``DataFrame.checkpoint()`` too.
     """
     configured = _conf(spark, CHECKPOINT_CONF)
     if configured:
         return configured.rstrip("/")
     own = warehouse_root(spark) + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(own)
-    spark.conf.set(CHECKPOINT_CONF, own)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(own)
     return own
 
 
