@@ -8,19 +8,17 @@ from phi_lakehouse.operators import consent as C
 from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import silver_frame
-from phi_lakehouse.sources.sinks import replace_table
+from phi_lakehouse.sources.sinks import set_properties
 
 CONSENT_TABLE = "dim_patient_consent"
 
 
 def _replace_consent(ctx: JobContext, consent: DataFrame) -> DataFrame:
-    ctx.lakehouse.ensure_database(ctx.spark)
-    name = ctx.lakehouse.table(CONSENT_TABLE)
+    """Replaces the consent table with a new version and records its table properties."""
     # The rebalance hint lets adaptive execution size output files evenly.
-    replace_table(
-        ctx.spark, consent.hint("rebalance"), name, ctx.lakehouse.path("silver", CONSENT_TABLE), C.CONSENT_PROPERTIES
-    )
-    return ctx.spark.table(name)
+    table = ctx.publish(consent.hint("rebalance"), "silver", CONSENT_TABLE)
+    set_properties(ctx.spark, ctx.lakehouse.table(CONSENT_TABLE), C.CONSENT_PROPERTIES)
+    return table
 
 
 def consent_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from phi_lakehouse.functions.tokens import load_or_create_key
 from phi_lakehouse.session import Lakehouse, new_run_id, warehouse_root
 from phi_lakehouse.sources.raw import read_input
+from phi_lakehouse.sources.sinks import publish_version
 
 KEY_CONF = "spark.phi_lakehouse.tokenKey"
 
@@ -36,7 +37,7 @@ class JobContext:
     lakehouse: Lakehouse
     key: bytes | None = None
     run_id: str = field(default_factory=new_run_id)
-    run_time: _dt.datetime = field(default_factory=lambda: _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0))
+    run_time: _dt.datetime = field(default_factory=lambda: _dt.datetime.now(_dt.timezone.utc))
 
     @staticmethod
     def open(spark: SparkSession, source_dir: str, keyed: bool = True) -> "JobContext":
@@ -56,6 +57,17 @@ class JobContext:
         """The run's UTC time as ``yyyyMMdd_HHmmss``."""
         return self.run_time.strftime("%Y%m%d_%H%M%S")
 
+    def publish(self, df: DataFrame, zone: str, table: str, check=None) -> DataFrame:
+        """Writes ``df`` as a new version of ``zone/table`` and points the catalog table at it.
+
+        Every run writes its own folder, so a reader never sees a half-replaced table and a
+        failed run leaves the previous version published.  Returns the published table.
+        """
+        self.lakehouse.ensure_database(self.spark)
+        name = self.lakehouse.table(table)
+        publish_version(self.spark, df, name, self.lakehouse.versioned(zone, table, self.run_id), check)
+        return self.spark.table(name)
+
     def require_key(self) -> bytes:
         if self.key is None:
             self.key = tokenization_key(self.spark)

@@ -1,8 +1,8 @@
 """De-identification jobs: raw patient lines to quarantine and silver.
 
 The run reads the raw extract once per output.  Malformed lines are appended to quarantine
-first (and only when there are any); then clean lines are de-identified and written over the
-silver folder, which is registered as a catalog table.  Both outputs are filters and
+first (and only when there are any); then clean lines are de-identified and published as a
+new silver version that the catalog table is repointed to.  Both outputs are filters and
 projections of the scan, so neither needs a shuffle.
 """
 
@@ -19,7 +19,7 @@ from phi_lakehouse.operators.deid import SILVER_COLUMNS, DeidPolicy, deidentify
 from phi_lakehouse.operators.ingest import drop_overflow, malformed_predicate, split_malformed, stamp_quarantine
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_RAW_SCHEMA
-from phi_lakehouse.sources.sinks import append_if_any, register_table, write_overwrite
+from phi_lakehouse.sources.sinks import append_if_any
 
 SILVER_TABLE = "patients"
 UNLINKED_EXPORT = "patients_unlinked"
@@ -66,20 +66,15 @@ def append_quarantine(ctx: JobContext) -> DataFrame:
 
 
 def publish_silver(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DataFrame:
-    """Overwrites the silver folder, registers it as a table and returns the table."""
-    path = ctx.lakehouse.silver_patients
-    write_overwrite(silver_frame(ctx, policy), path)
-    ctx.lakehouse.ensure_database(ctx.spark)
-    name = ctx.lakehouse.table(SILVER_TABLE)
-    register_table(ctx.spark, name, path)
-    return ctx.spark.table(name)
+    """Publishes a new silver version, registered as the silver table, and returns the table."""
+    return ctx.publish(silver_frame(ctx, policy), "silver", SILVER_TABLE)
 
 
 def run_deidentification(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DeidRun:
     """Quarantine first, then silver."""
     quarantined = append_quarantine(ctx)
     silver = publish_silver(ctx, policy)
-    return DeidRun(silver, quarantined, ctx.lakehouse.silver_patients, ctx.lakehouse.quarantine_patients)
+    return DeidRun(silver, quarantined, ctx.lakehouse.versioned("silver", SILVER_TABLE, ctx.run_id), ctx.lakehouse.quarantine_patients)
 
 
 def deidentify_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,9 +94,7 @@ def deidentify_patients_unlinked(spark: SparkSession, source_dir: str) -> DataFr
     mapping from raw to new id is kept.
     """
     ctx = JobContext.open(spark, source_dir, keyed=False)
-    path = ctx.lakehouse.path("exports", UNLINKED_EXPORT)
-    write_overwrite(silver_frame(ctx, DeidPolicy(token="random")), path)
-    return spark.read.parquet(path)
+    return ctx.publish(silver_frame(ctx, DeidPolicy(token="random")), "exports", UNLINKED_EXPORT)
 
 
 def deidentified_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,9 +103,7 @@ def deidentified_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     enc = ctx.read("encounter_extract")
     key = ctx.require_key()
     out = enc.select(*[keyed_token("PATIENT", key).alias(c) if c == "PATIENT" else F.col(c) for c in enc.columns])
-    path = ctx.lakehouse.silver_encounters
-    write_overwrite(out, path)
-    return spark.read.parquet(path)
+    return ctx.publish(out, "silver", "encounters")
 
 
 def check_no_raw_ids(spark: SparkSession, source_dir: str) -> DataFrame:

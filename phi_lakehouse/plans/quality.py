@@ -47,9 +47,8 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One report row for a PHI audit run, also saved as a JSON document."""
     ctx = JobContext.open(spark, source_dir)
     silver = publish_silver(ctx)
-    report = Q.audit_report(
-        silver, Q.applicable(silver, Q.phi_audit_checks()), ctx.run_stamp, ctx.lakehouse.silver_patients
-    )
+    source = table_location(spark, ctx.lakehouse.table(SILVER_TABLE))
+    report = Q.audit_report(silver, Q.applicable(silver, Q.phi_audit_checks()), ctx.run_stamp, source)
     path = write_report(report, ctx.lakehouse.reports, ctx.run_stamp + "_" + ctx.run_id[-8:])
     return spark.read.schema(report.schema).json(path)
 
@@ -59,7 +58,8 @@ def audit_job(spark: SparkSession, source_dir: str, policy: bool = False) -> Dat
     ctx = JobContext.open(spark, source_dir)
     silver = publish_silver(ctx)
     checks = Q.policy_audit_checks() if policy else Q.phi_audit_checks()
-    report = Q.audit_report(silver, Q.applicable(silver, checks), ctx.run_stamp, ctx.lakehouse.silver_patients)
+    source = table_location(spark, ctx.lakehouse.table(SILVER_TABLE))
+    report = Q.audit_report(silver, Q.applicable(silver, checks), ctx.run_stamp, source)
     path = write_report(report, ctx.lakehouse.reports, ctx.run_stamp + "_" + ctx.run_id[-8:])
     saved = spark.read.schema(report.schema).json(path)
     row = saved.select("all_pass", "checks_passed", "checks_total").first()
@@ -73,8 +73,7 @@ def check_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = JobContext.open(spark, source_dir)
     table = publish_silver(ctx)
     name = ctx.lakehouse.table(SILVER_TABLE)
-    location = table_location(spark, name) or ctx.lakehouse.silver_patients
-    files = spark.read.parquet(location)
+    files = spark.read.parquet(table_location(spark, name))
     rows = Q.schema_drift(table.schema, files.schema)
     return spark.createDataFrame(rows, Q.DRIFT_SCHEMA)
 

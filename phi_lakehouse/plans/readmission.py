@@ -13,7 +13,6 @@ from phi_lakehouse.operators.ingest import drop_overflow, malformed_predicate, s
 from phi_lakehouse.functions.tokens import keyed_token
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import silver_frame
-from phi_lakehouse.sources.sinks import write_overwrite
 
 SUMMARY_SCHEMA = (
     "gender string, race string, ethnicity string, state string, birth_year_bucket int, "
@@ -21,10 +20,12 @@ SUMMARY_SCHEMA = (
 )
 
 
-def _publish_gold(ctx: JobContext, summary: DataFrame) -> DataFrame:
-    path = ctx.lakehouse.gold_readmission
-    write_overwrite(summary, path)
-    return ctx.spark.read.parquet(path)
+GOLD_TABLE = "readmission_summary"
+
+
+def _publish_gold(ctx: JobContext, summary: DataFrame, table: str = GOLD_TABLE) -> DataFrame:
+    """Publishes a new version of the gold table and returns it."""
+    return ctx.publish(summary, "gold", table)
 
 
 def readmission_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,15 +44,13 @@ def encounter_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def readmission_summary_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold job joining raw encounter patients to random silver ids: always empty.
 
-    Random ids cannot equal raw ids, so no encounter finds its patient; the gold folder is
-    still overwritten, with an empty table.  Kept to show why silver uses keyed tokens.
+    Random ids cannot equal raw ids, so no encounter finds its patient; a new, empty gold
+    version is still published.  Kept to show why silver uses keyed tokens.
     """
     ctx = JobContext.open(spark, source_dir, keyed=False)
     unlinked = silver_frame(ctx, DeidPolicy(token="random"))
     summary = R.readmission_summary(ctx.read("encounter_extract"), unlinked, key=None)
-    path = ctx.lakehouse.path("gold", "readmission_summary_as_written")
-    write_overwrite(summary, path)
-    return spark.read.parquet(path)
+    return _publish_gold(ctx, summary, "readmission_summary_as_written")
 
 
 def readmission_summary_after_erasure(spark: SparkSession, source_dir: str) -> DataFrame:

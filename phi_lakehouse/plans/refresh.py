@@ -19,7 +19,8 @@ from phi_lakehouse.plans.consent import _replace_consent
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import SILVER_TABLE, append_quarantine, silver_frame
 from phi_lakehouse.plans.views import create_views
-from phi_lakehouse.sources.sinks import register_table, write_overwrite
+from phi_lakehouse.plans.readmission import GOLD_TABLE
+from phi_lakehouse.sources.sinks import register_table
 
 STAGE_SCHEMA = "stage string, status string, row_count bigint"
 
@@ -36,7 +37,7 @@ def run_refresh(ctx: JobContext) -> tuple[DataFrame, bool]:
     quarantined = append_quarantine(ctx).count()
     report.append(("quarantine", "written", quarantined))
 
-    staged_path = ctx.lakehouse.versioned("silver", "patients", ctx.run_id)
+    staged_path = ctx.lakehouse.versioned("silver", SILVER_TABLE, ctx.run_id)
     silver_frame(ctx).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     silver_rows = staged.count()
@@ -60,9 +61,8 @@ def run_refresh(ctx: JobContext) -> tuple[DataFrame, bool]:
     create_views(ctx)
     report.append(("views", "written", None))
 
-    gold = R.readmission_summary(ctx.read("encounter_extract"), silver, ctx.require_key())
-    write_overwrite(gold, ctx.lakehouse.gold_readmission)
-    report.append(("gold", "written", spark.read.parquet(ctx.lakehouse.gold_readmission).count()))
+    gold = ctx.publish(R.readmission_summary(ctx.read("encounter_extract"), silver, ctx.require_key()), "gold", GOLD_TABLE)
+    report.append(("gold", "written", gold.count()))
     return _log_report(ctx, report), True
 
 

@@ -92,18 +92,6 @@ class Lakehouse:
     def quarantine_patients(self) -> str:
         return self.path("quarantine", "patients")
 
-    @property
-    def silver_patients(self) -> str:
-        return self.path("silver", "patients")
-
-    @property
-    def silver_encounters(self) -> str:
-        return self.path("silver", "encounters")
-
-    @property
-    def gold_readmission(self) -> str:
-        return self.path("gold", "readmission_summary")
-
     @property
     def reports(self) -> str:
         return self.path("logs", "validation_reports")
@@ -112,9 +100,6 @@ class Lakehouse:
     def erasure_log(self) -> str:
         return self.path("logs", "erasure_log")
 
-    def staging(self, table: str, run_id: str) -> str:
-        return f"{self.root}/_staging/{table}/{run_id}"
-
     def versioned(self, zone: str, table: str, run_id: str) -> str:
         return f"{self.root}/{zone}/{table}__v/{run_id}"
 

@@ -74,6 +74,13 @@ def publish_version(
     return written
 
 
+def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
+    """Records table properties (format version, target file size, …) on a catalog table."""
+    if properties:
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+
+
 def replace_table(
     spark: SparkSession, df: DataFrame, name: str, path: str, properties: dict[str, str] | None = None
 ) -> None:
@@ -83,6 +90,4 @@ def replace_table(
     table format; with plain Parquet they are recorded as table properties.
     """
     df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    if properties:
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+    set_properties(spark, name, properties or {})
