@@ -43,7 +43,6 @@ from phi_lakehouse.sources.sinks import publish_version, table_location
 from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
-PATIENT_BUCKETS = 64
 ERASURE_KEY = "erasure_key"
 
 
@@ -224,32 +223,57 @@ def erasure_requests_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- encounters
 
 
-def patient_bucket(patient: str = "PATIENT", buckets: int = PATIENT_BUCKETS) -> F.Column:
+def patient_bucket(patient: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(patient)), F.lit(buckets)).cast("int")
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Patient buckets of the bronze and output folders: the session's shuffle parallelism.
+
+    More buckets make a late line rewrite less history; fewer make each batch write fewer
+    folders.  Tying it to ``spark.sql.shuffle.partitions`` sizes both with the cluster.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _write_buckets(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replaces exactly the partitions present in ``df``; other partitions stay.
+
+    Rows are clustered by partition first so each partition folder gets one file per batch
+    instead of one per task.
+    """
+    (
+        df.repartition(*partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
 def _land_encounters(batch: DataFrame, batch_id: int, bronze: str, buckets: int) -> tuple[DataFrame, list[int]]:
     """Writes a batch into bronze (idempotently) and returns the history of touched buckets."""
     spark = batch.sparkSession
     rows = batch.withColumn("_bucket", patient_bucket("PATIENT", buckets)).withColumn("_batch", F.lit(batch_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(bronze)
+    _write_buckets(rows, bronze, "_bucket", "_batch")
     touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
     history = spark.read.parquet(bronze).where(F.col("_bucket").isin(touched))
     return history, touched
 
 
 def run_encounter_gaps_stream(
-    encounters: DataFrame, bronze: str, gaps_out: str, checkpoint: str, buckets: int = PATIENT_BUCKETS,
+    encounters: DataFrame, bronze: str, gaps_out: str, checkpoint: str, buckets: int | None = None,
     trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keeps per-encounter gaps current; touched buckets are re-sequenced each batch."""
+    buckets = buckets or default_buckets(encounters.sparkSession)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         history, touched = _land_encounters(batch, batch_id, bronze, buckets)
         if not touched:
             return
         gaps = R.encounter_gaps(history.drop("_batch")).withColumn("_bucket", patient_bucket("patient", buckets))
-        gaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(gaps_out)
+        _write_buckets(gaps, gaps_out, "_bucket")
 
     return _writer(encounters, checkpoint, trigger).foreachBatch(apply).start()
 
@@ -277,11 +301,12 @@ PATIENT_COUNTS_SCHEMA = "patient string, encounters bigint, readmissions bigint,
 
 def run_readmission_stream(
     ctx: JobContext, encounters: DataFrame, silver: DataFrame, bronze: str, counts_out: str, gold_table: str,
-    gold_base: str, checkpoint: str, buckets: int = PATIENT_BUCKETS, trigger: dict = AVAILABLE_NOW,
+    gold_base: str, checkpoint: str, buckets: int | None = None, trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keeps the gold summary current: touched buckets' per-patient counts are recomputed,
     then gold is rebuilt from all per-patient counts (one row per patient) and silver."""
     key = ctx.require_key()
+    buckets = buckets or default_buckets(ctx.spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -291,7 +316,7 @@ def run_readmission_stream(
         counts = R.patient_counts(R.encounter_gaps(history.drop("_batch"))).withColumn(
             "_bucket", patient_bucket("patient", buckets)
         )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(counts_out)
+        _write_buckets(counts, counts_out, "_bucket")
         per_patient = spark.read.parquet(counts_out).select(
             keyed_token("patient", key).alias("patient_token"), "encounters", "readmissions"
         )
