@@ -15,7 +15,7 @@ ZIP3 = r"[0-9]{1,3}"
 # optional trailing letter (driver licence, passport), a UUID, a street address.
 SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 LICENCE_OR_PASSPORT = r"[A-Za-z][0-9]{8}[A-Za-z]?"
-STREET_ADDRESS = r"[0-9]+ .*"
+STREET_ADDRESS = r"[0-9]+ [\s\S]*"
 IDENTIFIER_SHAPES = (SSN, LICENCE_OR_PASSPORT, UUID_LOWER, STREET_ADDRESS)
 
 # Column names that name a person or one of their identifiers.

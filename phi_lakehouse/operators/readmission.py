@@ -25,13 +25,17 @@ READMISSION_DAYS = 30
 GAP_COLUMNS = ("encounter_id", "patient", "start_ts", "stop_ts", "prev_stop", "days_since_last", "is_readmission")
 
 
-def parse_encounters(enc: DataFrame) -> DataFrame:
-    """Id, patient and strictly parsed UTC start and stop; unreadable times become NULL."""
+def parse_encounters(enc: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Id, patient and strictly parsed UTC start and stop; unreadable times become NULL.
+
+    ``extra`` names raw columns carried along unchanged.
+    """
     return enc.select(
         F.col("Id").alias("encounter_id"),
         F.col("PATIENT").alias("patient"),
         strict_utc_timestamp("START").alias("start_ts"),
         strict_utc_timestamp("STOP").alias("stop_ts"),
+        *[F.col(c) for c in extra],
     )
 
 
@@ -40,18 +44,25 @@ def flag_readmission(days: F.Column, within: int = READMISSION_DAYS) -> F.Column
     return F.when(days <= F.lit(within), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def encounter_gaps(enc: DataFrame, within: int = READMISSION_DAYS, skew_safe: bool = True) -> DataFrame:
+def encounter_gaps(
+    enc: DataFrame,
+    within: int = READMISSION_DAYS,
+    skew_safe: bool = True,
+    extra: tuple[str, ...] = (),
+    tie_break: tuple[str, ...] = (),
+) -> DataFrame:
     """Per encounter: the previous encounter's stop, the calendar-day gap and the flag.
 
     Encounters are ordered within their exact patient value by start (NULLs first), then
     encounter id, then stop (NULLs first).  The gap is the UTC date of the start minus the
     UTC date of the previous stop and may be negative.  Rows without a patient are not
-    sequenced.
+    sequenced.  ``extra`` columns are carried along unchanged; ``tie_break`` columns
+    (ascending, NULLs first) order rows that tie on all of the above.
     """
     rows = previous_in_order(
-        parse_encounters(enc),
+        parse_encounters(enc, extra),
         key="patient",
-        order_by=["start_ts", "encounter_id", "stop_ts"],
+        order_by=["start_ts", "encounter_id", "stop_ts", *tie_break],
         value="stop_ts",
         out="prev_stop",
         skew_safe=skew_safe,
@@ -65,6 +76,7 @@ def encounter_gaps(enc: DataFrame, within: int = READMISSION_DAYS, skew_safe: bo
         "prev_stop",
         days.alias("days_since_last"),
         flag_readmission(days, within).alias("is_readmission"),
+        *extra,
     )
 
 
@@ -102,6 +114,59 @@ def cohort_summary(per_patient: DataFrame, silver: DataFrame, patient_key: str =
     )
 
 
+def readmission_by_class(enc: DataFrame, silver: DataFrame, key: bytes, within: int = READMISSION_DAYS) -> DataFrame:
+    """Readmission counts and rate per encounter class of the (re)admitting encounter.
+
+    Counts only encounters whose patient is a silver patient, once per silver copy, as the
+    cohort summary does.  Flags are reduced to (patient, class) rows before the token join.
+    """
+    gaps = encounter_gaps(enc, within, extra=("ENCOUNTERCLASS",), tie_break=("ENCOUNTERCLASS",))
+    per_patient = (
+        gaps.where(F.col("patient").isNotNull() & (F.col("patient") != F.lit("")))
+        .groupBy("patient", F.col("ENCOUNTERCLASS").alias("encounter_class"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("is_readmission").alias("r"))
+        .select(keyed_token("patient", key).alias("patient_token"), "encounter_class", "n", "r")
+    )
+    joined = per_patient.join(silver.select(F.col("id").alias("patient_token")), "patient_token")
+    summary = joined.groupBy("encounter_class").agg(
+        F.sum("n").cast("bigint").alias("total_encounters"), F.sum("r").cast("bigint").alias("readmissions_30d")
+    )
+    return summary.select(
+        "encounter_class",
+        "total_encounters",
+        "readmissions_30d",
+        readmission_rate(F.col("readmissions_30d"), F.col("total_encounters")).alias("readmission_rate"),
+    )
+
+
+def claim_cost_by_cohort(enc: DataFrame, silver: DataFrame, key: bytes) -> DataFrame:
+    """Claim cost per demographic cohort: encounters, encounters with a readable cost, total
+    and mean cost.  Costs are summed per patient before the token join."""
+    from phi_lakehouse.functions.parsing import strict_double
+
+    per_patient = (
+        enc.where(F.col("PATIENT").isNotNull() & (F.col("PATIENT") != F.lit("")))
+        .select(F.col("PATIENT").alias("patient"), strict_double("TOTAL_CLAIM_COST").alias("cost"))
+        .groupBy("patient")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("cost").alias("costed"), F.sum("cost").alias("total"))
+        .select(keyed_token("patient", key).alias("patient_token"), "n", "costed", "total")
+    )
+    joined = per_patient.join(silver.select(F.col("id").alias("patient_token"), *COHORT), "patient_token")
+    summary = joined.groupBy(*COHORT).agg(
+        F.sum("n").cast("bigint").alias("encounters"),
+        F.sum("costed").cast("bigint").alias("costed_encounters"),
+        F.round(F.sum("total"), 2).alias("total_claim_cost"),
+        F.sum("total").alias("_sum"),
+    )
+    return summary.select(
+        *COHORT,
+        "encounters",
+        "costed_encounters",
+        "total_claim_cost",
+        F.try_divide(F.col("_sum"), F.col("costed_encounters").cast("double")).alias("mean_claim_cost"),
+    )
+
+
 def readmission_summary(
     enc: DataFrame,
     silver: DataFrame,

@@ -35,6 +35,18 @@ def readmission_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_gold(ctx, summary)
 
 
+def readmission_by_encounter_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day readmission counts and rate per encounter class, over de-identified patients."""
+    ctx = JobContext.open(spark, source_dir)
+    return R.readmission_by_class(ctx.read("encounter_extract"), silver_frame(ctx), ctx.require_key())
+
+
+def claim_cost_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters and claim cost (total, mean) per demographic cohort of de-identified patients."""
+    ctx = JobContext.open(spark, source_dir)
+    return R.claim_cost_by_cohort(ctx.read("encounter_extract"), silver_frame(ctx), ctx.require_key())
+
+
 def encounter_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw encounter: previous stop, calendar-day gap and readmission flag."""
     ctx = JobContext.open(spark, source_dir, keyed=False)
@@ -149,6 +161,8 @@ def histogram_quantiles(histogram: DataFrame, group: list[str], value: str, weig
 
 __all__ = [
     "SUMMARY_SCHEMA",
+    "claim_cost_by_cohort",
+    "readmission_by_encounter_class",
     "encounter_gaps",
     "gap_days_quantiles_approx",
     "readmission_summary",
@@ -265,3 +279,41 @@ SELECT gender, race, ethnicity, state, birth_year_bucket, CAST(max(n) AS BIGINT)
   CAST(max(CASE WHEN rn = (9 * n + 9) // 10 THEN d END) AS INTEGER) AS p90_days
 FROM r GROUP BY gender, race, ethnicity, state, birth_year_bucket
 """
+
+READMISSION_BY_ENCOUNTER_CLASS_SQL = f"""
+WITH e AS (
+  SELECT Id AS encounter_id, PATIENT AS patient, ENCOUNTERCLASS AS encounter_class,
+    CASE WHEN regexp_full_match(START, '{_UTC_TS_TEXT}') THEN try_strptime(START, '%Y-%m-%dT%H:%M:%SZ') END AS start_ts,
+    CASE WHEN regexp_full_match(STOP, '{_UTC_TS_TEXT}') THEN try_strptime(STOP, '%Y-%m-%dT%H:%M:%SZ') END AS stop_ts
+  FROM encounter_extract WHERE PATIENT IS NOT NULL AND PATIENT <> ''
+), s AS (
+  SELECT *, lag(stop_ts) OVER (PARTITION BY patient ORDER BY start_ts ASC NULLS FIRST, encounter_id ASC,
+                                stop_ts ASC NULLS FIRST, encounter_class ASC NULLS FIRST) AS prev_stop
+  FROM e
+), f AS (
+  SELECT patient, encounter_class,
+    CASE WHEN date_diff('day', CAST(prev_stop AS DATE), CAST(start_ts AS DATE)) <= 30 THEN 1 ELSE 0 END AS is_readmission
+  FROM s
+), silver AS (SELECT id FROM patient_extract WHERE {_CLEAN_LINE})
+SELECT encounter_class, CAST(count(*) AS BIGINT) AS total_encounters, CAST(sum(is_readmission) AS BIGINT) AS readmissions_30d,
+  round(CAST(sum(is_readmission) AS DOUBLE) / count(*) * 100, 2) AS readmission_rate
+FROM f JOIN silver ON f.patient = silver.id
+GROUP BY encounter_class
+"""
+
+CLAIM_COST_BY_COHORT_SQL = f"""
+WITH e AS (
+  SELECT PATIENT AS patient,
+    CASE WHEN regexp_full_match(TOTAL_CLAIM_COST, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN try_cast(TOTAL_CLAIM_COST AS DOUBLE) END AS cost
+  FROM encounter_extract WHERE PATIENT IS NOT NULL AND PATIENT <> ''
+), silver AS ({SILVER_COHORTS_SQL}),
+g AS (
+  SELECT gender, race, ethnicity, state, birth_year_bucket, CAST(count(*) AS BIGINT) AS encounters,
+    CAST(count(cost) AS BIGINT) AS costed_encounters, round(sum(cost), 2) AS total_claim_cost,
+    sum(cost) / nullif(count(cost), 0) AS mean_claim_cost
+  FROM e JOIN silver ON e.patient = silver.id
+  GROUP BY gender, race, ethnicity, state, birth_year_bucket
+)
+SELECT * FROM g
+"""

@@ -23,6 +23,11 @@ CASES = {
     ),
     "unmatched_encounters": (readmission.unmatched_encounters, readmission.UNMATCHED_ENCOUNTERS_SQL),
     "gap_days_quantiles": (readmission.gap_days_quantiles_approx, readmission.GAP_DAYS_QUANTILES_SQL),
+    "readmission_by_encounter_class": (
+        readmission.readmission_by_encounter_class,
+        readmission.READMISSION_BY_ENCOUNTER_CLASS_SQL,
+    ),
+    "claim_cost_by_cohort": (readmission.claim_cost_by_cohort, readmission.CLAIM_COST_BY_COHORT_SQL),
     "check_no_raw_ids": (deidentify.check_no_raw_ids, deidentify.CHECK_NO_RAW_IDS_SQL),
     "ingest_reconciliation": (deidentify.ingest_reconciliation, deidentify.INGEST_RECONCILIATION_SQL),
     "register_raw_tables": (registration.register_raw_tables, registration.REGISTER_RAW_TABLES_SQL),
