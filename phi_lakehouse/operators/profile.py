@@ -5,8 +5,9 @@ Wide profiles are organized around one long form: ``unpivot`` turns a table into
 column come from one scan and one shuffle instead of one pass per column.  Grouping
 ``(column_name, value)`` first lets map-side partial aggregation absorb hot values.
 
-Exact order statistics never gather a column's values in one task: ranks come from
-``rank_within`` (range-partitioned segments), and only the rows at the wanted ranks are kept.
+Exact order statistics never gather a column's values in one task: values are counted per
+(column, value), running counts over that histogram come from ``running_total``
+(range-partitioned segments), and only the values at the wanted ranks are kept.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from phi_lakehouse.functions.parsing import strict_double, whole_match
 from phi_lakehouse.functions.patterns import IDENTIFIER_NAMES, IDENTIFIER_SHAPES
-from phi_lakehouse.operators.sequence import rank_within
+from phi_lakehouse.operators.sequence import running_total
 
 NUMERIC_TEXT_COLUMNS = ("fips", "lat", "lon", "healthcare_expenses", "healthcare_coverage", "income")
 CATEGORICAL_COLUMNS = ("marital", "race", "ethnicity", "gender", "state", "county")
@@ -117,11 +118,13 @@ def exact_quartiles(pairs: DataFrame, counts: DataFrame, quantiles: Sequence[flo
     """Per column, the value at position 1 + p(n - 1) of the ascending valid values,
     interpolating linearly between neighbours, for each p in ``quantiles``.
 
-    Only the rows at the floor and ceiling ranks are kept after ranking, so the final step
-    works on at most two rows per column and quantile.
+    Values are first counted per (column, value), so a value repeated on many lines is one
+    row; a running count over that histogram (range-partitioned, see ``running_total``) gives
+    each distinct value its range of ranks, and only the values whose range holds a wanted
+    rank are kept.
     """
-    valid = pairs.where(F.col("v").isNotNull()).select("column_name", "v")
-    ranked = rank_within(valid, "column_name", "v", out="_rank")
+    hist = pairs.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_w"))
+    cum = running_total(hist, "column_name", "v", "_w", out="_upto")
     wanted_rows = []
     for i, p in enumerate(quantiles):
         pos = F.lit(1.0) + F.lit(p) * (F.col("valid_count") - 1).cast("double")
@@ -138,7 +141,9 @@ def exact_quartiles(pairs: DataFrame, counts: DataFrame, quantiles: Sequence[flo
     for w in wanted_rows[1:]:
         wanted = wanted.unionByName(w)
     ends = wanted.select("column_name", "_q", "_pos", "_lo", "_hi", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ends.join(ranked, ["column_name", "_rank"], "inner")
+    # At most two wanted ranks per column and quantile: a table with a proven small bound.
+    covering = (F.col("_upto") - F.col("_w") < F.col("_rank")) & (F.col("_rank") <= F.col("_upto"))
+    picked = cum.join(F.broadcast(ends), "column_name").where(covering)
     per_q = picked.groupBy("column_name", "_q", "_pos", "_lo", "_hi").agg(
         F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("v"))).alias("_vlo"),
         F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("v"))).alias("_vhi"),

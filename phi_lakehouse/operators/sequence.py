@@ -76,26 +76,44 @@ def previous_in_order(
     return rest.unionByName(firsts)
 
 
-def rank_within(df: DataFrame, key: str, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Adds ``out``: the 1-based position of each row within its ``key`` by ascending ``value``.
+def running_total(
+    df: DataFrame, key: str, order_by: str, weight: str, out: str = "running_total", partitions: int | None = None
+) -> DataFrame:
+    """Adds ``out``: the sum of ``weight`` over the rows of the same ``key`` up to and including
+    this row, in ascending ``order_by`` (NULLs first).
 
-    Same segment technique as ``previous_in_order``: rows are range-partitioned on
-    ``(key, value)``, ranked locally per (segment, key), and offset by the row counts of the
-    key's earlier segments, taken from a table of at most one row per key and segment.  No
-    task ever holds all rows of one key.  Ties get distinct, arbitrary consecutive ranks.
+    Rows are range-partitioned on ``(key, order_by)``, summed locally per (segment, key), and
+    offset by the totals of the key's earlier segments, taken from a table of at most one row
+    per key and segment.  Rows should be distinct in ``(key, order_by)`` (for example a
+    histogram of values with counts): range partitioning cannot split equal sort keys.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(key).asc_nulls_first(), F.col(value).asc_nulls_first()]
+    order = [F.col(key).asc_nulls_first(), F.col(order_by).asc_nulls_first()]
     segmented = df.repartitionByRange(n, *order).withColumn(_SEG, F.spark_partition_id())
-    local = segmented.withColumn(
-        _RN, F.row_number().over(Window.partitionBy(_SEG, key).orderBy(F.col(value).asc_nulls_first()))
+    w_local = (
+        Window.partitionBy(_SEG, key)
+        .orderBy(F.col(order_by).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    local = segmented.withColumn(_RN, F.sum(weight).over(w_local))
     before = Window.partitionBy(key).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         segmented.groupBy(_SEG, key)
-        .agg(F.count(F.lit(1)).alias("_seg_rows"))
-        .select(_SEG, key, F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias(_CARRY))
+        .agg(F.sum(weight).alias("_seg_total"))
+        .select(_SEG, key, F.coalesce(F.sum("_seg_total").over(before), F.lit(0)).alias(_CARRY))
     )
     joined = local.join(offsets, [_SEG, key], "left")
-    return joined.select(*[F.col(c) for c in df.columns], (F.col(_CARRY) + F.col(_RN)).cast("bigint").alias(out))
+    return joined.select(*[F.col(c) for c in df.columns], (F.col(_CARRY) + F.col(_RN)).alias(out))
+
+
+def rank_within(df: DataFrame, key: str, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its ``key`` by ascending ``value``.
+
+    Ties get distinct, arbitrary consecutive ranks.  For columns with repeated values prefer
+    a histogram and ``running_total``, which range partitioning can always split.
+    """
+    ones = df.withColumn("_one", F.lit(1)).withColumn("_tie", F.monotonically_increasing_id())
+    ordered = ones.withColumn("_order", F.struct(F.col(value), F.col("_tie")))
+    ranked = running_total(ordered, key, "_order", "_one", out, partitions)
+    return ranked.select(*[F.col(c) for c in df.columns], F.col(out).cast("bigint").alias(out))

@@ -67,3 +67,16 @@ def test_table_profile_counts_repeated_rows(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", "x")], "k string, v string")
     row = P.table_profile(df, "t").first()
     assert (row["row_count"], row["distinct_rows"], row["duplicate_rows"], row["column_count"]) == (3, 2, 1, 2)
+
+
+def test_exact_quartiles_with_a_hot_value_match_numpy(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(11)
+    values = [25005.0] * 700 + [round(rng.uniform(0, 50000), 2) for _ in range(1400)]
+    df = spark.createDataFrame([(repr(v),) for v in values], "fips string")
+    row = P.numeric_profile(df, ["fips"]).first()
+    expected = np.percentile(np.array(values), [25, 50, 75])
+    assert [round(row[c], 6) for c in ("p25", "p50", "p75")] == [round(x, 6) for x in expected]
