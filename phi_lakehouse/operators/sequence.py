@@ -4,8 +4,9 @@
 One patient may hold a large share of all encounters, so that task would carry it alone.
 ``previous_in_order`` gives the same answer with bounded tasks:
 
-1. Range-partition rows on the full order ``(key, order…)``.  Range bounds are sampled from
-   the whole sort key, so a hot key is spread over many contiguous segments.
+1. Range-partition rows on the full order ``(key, order…, row id)``.  Range bounds are
+   sampled from the whole sort key, so a hot key — even a large group of identical rows — is
+   spread over many contiguous segments.
 2. One window over ``(segment, key)`` gives every row its in-segment predecessor, its rank in
    the segment and the segment's last value.
 3. Only the first row of each (segment, key) lacks a predecessor there.  Those rows form a
@@ -30,6 +31,7 @@ _RN = "_seq_rank"
 _LOCAL = "_seq_local_prev"
 _LAST = "_seq_segment_last"
 _CARRY = "_seq_carry"
+_TIE = "_seq_tie"
 
 
 def previous_in_order(
@@ -58,7 +60,11 @@ def previous_in_order(
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order_cols)
+    # Rows equal in key and order are interchangeable, so a unique last sort key changes no
+    # result; it lets the range partitioner split even a large group of identical rows.
+    order_cols = order_cols + [F.col(_TIE).asc()]
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(n, F.col(key).asc_nulls_first(), *order_cols)
     segmented = ranged.withColumn(_SEG, F.spark_partition_id())
 
     w_local = Window.partitionBy(_SEG, key).orderBy(*order_cols)

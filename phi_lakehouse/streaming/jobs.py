@@ -239,11 +239,11 @@ def default_buckets(spark: SparkSession) -> int:
 def _write_buckets(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replaces exactly the partitions present in ``df``; other partitions stay.
 
-    Rows are clustered by partition first so each partition folder gets one file per batch
-    instead of one per task.
+    The rebalance hint clusters rows by partition, so a folder gets few files per batch, and
+    lets adaptive execution split a partition that holds a hot patient's bucket.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
