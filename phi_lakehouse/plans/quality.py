@@ -8,32 +8,50 @@ the JSON report and then fails the job when a check failed, as a scheduler expec
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phi_lakehouse.operators import quality as Q
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import SILVER_TABLE, publish_silver, silver_frame
+from phi_lakehouse.plans.deidentify import SILVER_TABLE, publish_silver
 from phi_lakehouse.sources.sinks import table_location
 
 
-def write_report(report: DataFrame, reports_dir: str, run_stamp: str) -> str:
-    """Saves the one-row report as one JSON document in a folder named by the run time."""
-    path = f"{reports_dir}/silver_patients_{run_stamp}"
+def write_report(report: DataFrame, reports_dir: str, name: str) -> str:
+    """Saves the one-row report as one JSON document in a folder named by the run."""
+    path = f"{reports_dir}/{name}"
     report.coalesce(1).write.mode("errorifexists").json(path)
     return path
 
 
+def _reported_suite(ctx: JobContext, checks: list[Q.Check], name: str) -> DataFrame:
+    """Runs a suite over published silver, saves its JSON report and returns one row per check.
+
+    The rows are read back from the saved report, so the table is scanned once.
+    """
+    silver = publish_silver(ctx)
+    source = table_location(ctx.spark, ctx.lakehouse.table(SILVER_TABLE))
+    report = Q.audit_report(silver, Q.applicable(silver, checks), ctx.run_stamp, source)
+    path = write_report(report, ctx.lakehouse.reports, f"{name}_{ctx.run_stamp}_{ctx.run_id[-8:]}")
+    saved = ctx.spark.read.schema(report.schema).json(path)
+    return saved.select(F.posexplode("results").alias("pos", "r")).select(
+        (F.col("pos") + 1).cast("int").alias("seq"),
+        F.col("r.check").alias("check"),
+        F.col("r.success").alias("success"),
+        F.col("r.element_count").alias("element_count"),
+        F.col("r.missing_count").alias("missing_count"),
+        F.col("r.unexpected_count").alias("unexpected_count"),
+        F.col("r.observed_value").alias("observed_value"),
+    )
+
+
 def phi_audit_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 17-check PHI audit over silver patients, one row per check."""
-    ctx = JobContext.open(spark, source_dir)
-    silver = silver_frame(ctx)
-    return Q.audit_results(silver, Q.applicable(silver, Q.phi_audit_checks()))
+    """The 17-check PHI audit over silver patients, one row per check; the run's report is saved."""
+    return _reported_suite(JobContext.open(spark, source_dir), Q.phi_audit_checks(), "phi_audit")
 
 
 def policy_audit_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver audited against the policy: all 14 removed columns absent plus the value checks."""
-    ctx = JobContext.open(spark, source_dir)
-    silver = silver_frame(ctx)
-    return Q.audit_results(silver, Q.applicable(silver, Q.policy_audit_checks()))
+    return _reported_suite(JobContext.open(spark, source_dir), Q.policy_audit_checks(), "policy_audit")
 
 
 def silver_gate_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,7 +67,7 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = publish_silver(ctx)
     source = table_location(spark, ctx.lakehouse.table(SILVER_TABLE))
     report = Q.audit_report(silver, Q.applicable(silver, Q.phi_audit_checks()), ctx.run_stamp, source)
-    path = write_report(report, ctx.lakehouse.reports, ctx.run_stamp + "_" + ctx.run_id[-8:])
+    path = write_report(report, ctx.lakehouse.reports, f"validation_{ctx.run_stamp}_{ctx.run_id[-8:]}")
     return spark.read.schema(report.schema).json(path)
 
 
@@ -60,7 +78,7 @@ def audit_job(spark: SparkSession, source_dir: str, policy: bool = False) -> Dat
     checks = Q.policy_audit_checks() if policy else Q.phi_audit_checks()
     source = table_location(spark, ctx.lakehouse.table(SILVER_TABLE))
     report = Q.audit_report(silver, Q.applicable(silver, checks), ctx.run_stamp, source)
-    path = write_report(report, ctx.lakehouse.reports, ctx.run_stamp + "_" + ctx.run_id[-8:])
+    path = write_report(report, ctx.lakehouse.reports, f"audit_{ctx.run_stamp}_{ctx.run_id[-8:]}")
     saved = spark.read.schema(report.schema).json(path)
     row = saved.select("all_pass", "checks_passed", "checks_total").first()
     if not row["all_pass"]:

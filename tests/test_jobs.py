@@ -91,3 +91,19 @@ def test_failed_gate_publishes_nothing(spark, scratch):
         assert all(report[s]["status"] == "written" for s in ("consent", "views", "gold"))
     assert list(report) == ["quarantine", "silver", "gate", "consent", "views", "gold"]
 
+
+
+def test_audit_job_saves_a_report_then_fails_on_a_failed_check(spark):
+    from phi_lakehouse.operators.quality import ValidationFailed
+    from phi_lakehouse.plans import quality
+
+    source = data_dir("sf0.01")
+    rows = {r["check"]: r for r in quality.phi_audit_suite(spark, source).collect()}
+    lake = Lakehouse.for_source(spark, source)
+    saved = spark.read.json(lake.reports)
+    assert saved.count() >= 1 and "results" in saved.columns
+    if all(r["success"] for r in rows.values()):
+        assert quality.audit_job(spark, source).first()["all_pass"] is True
+    else:
+        with pytest.raises(ValidationFailed):
+            quality.audit_job(spark, source)
