@@ -100,7 +100,7 @@ def test_audit_job_saves_a_report_then_fails_on_a_failed_check(spark):
     source = data_dir("sf0.01")
     rows = {r["check"]: r for r in quality.phi_audit_suite(spark, source).collect()}
     lake = Lakehouse.for_source(spark, source)
-    saved = spark.read.json(lake.reports)
+    saved = spark.read.option("recursiveFileLookup", True).json(lake.reports)
     assert saved.count() >= 1 and "results" in saved.columns
     if all(r["success"] for r in rows.values()):
         assert quality.audit_job(spark, source).first()["all_pass"] is True
