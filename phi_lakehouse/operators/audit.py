@@ -145,3 +145,13 @@ def distinct_principals_approx(events: DataFrame, rsd: float = 0.01) -> DataFram
 
 def _non_empty(c: str) -> Column:
     return F.when(F.col(c) != F.lit(""), F.col(c))
+
+
+def storage_events(objects: DataFrame, source: str = STORAGE_SOURCE) -> DataFrame:
+    """The raw records of log objects whose ``eventSource`` is ``source``, one row each."""
+    logs = objects.where(is_log_object())
+
+    def keep(record: Column) -> Column:
+        return F.coalesce(record["eventSource"] == F.lit(source), F.lit(False))
+
+    return logs.select(F.explode(F.filter("Records", keep)).alias("record")).select("record.*")

@@ -84,3 +84,16 @@ def consent_from_requests(clean_raw: DataFrame, requests: DataFrame, key: bytes,
         F.col("first_requested").alias("erasure_date"),
         run_ts.cast("timestamp").alias("last_updated"),
     )
+
+
+def flag_erasure(
+    df: DataFrame,
+    rate: float = PLACEHOLDER_RATE,
+    date: _dt.date = PLACEHOLDER_ERASURE_DATE,
+    seed: str = "consent",
+    id_column: str = "id",
+) -> DataFrame:
+    """Adds placeholder ``erasure_requested`` (about ``rate`` of ids, fixed by ``seed``) and
+    ``erasure_date`` (``date`` where flagged)."""
+    flag = placeholder_erasure(F.col(id_column), rate, seed)
+    return df.withColumns({"erasure_requested": flag, "erasure_date": F.when(flag, F.lit(date)).cast("date")})

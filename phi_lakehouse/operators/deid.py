@@ -123,3 +123,39 @@ def deidentify(
 def tokenize_column(df: DataFrame, column: str, key: bytes) -> DataFrame:
     """Replaces one column by its keyed token, keeping column order and every other column."""
     return df.select(*[keyed_token(c, key).alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+def resolve_types(df: DataFrame, specs: dict[str, str]) -> DataFrame:
+    """Forces one type per named column (``bigint``, ``double`` or ``string``); text that does
+    not fit becomes NULL.  Other columns are kept as they are, in place."""
+    return df.select(*[repaired(c, specs[c]).alias(c) if c in specs else F.col(c) for c in df.columns])
+
+
+def drop_identifiers(df: DataFrame, columns: tuple[str, ...] = IDENTIFIER_COLUMNS) -> DataFrame:
+    """Removes direct identifier columns."""
+    return df.drop(*columns)
+
+
+def drop_dates(df: DataFrame, columns: tuple[str, ...] = DATE_COLUMNS) -> DataFrame:
+    """Removes date columns once they have been coarsened."""
+    return df.drop(*columns)
+
+
+def tokenize_keyed(df: DataFrame, column: str, key: bytes) -> DataFrame:
+    """Replaces ``column`` by a stable keyed token, so tokenized tables still join."""
+    return tokenize_column(df, column, key)
+
+
+def tokenize_random(df: DataFrame, column: str) -> DataFrame:
+    """Replaces ``column`` by a fresh random UUID on every row; no mapping is kept."""
+    return df.select(*[random_token().alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+def truncate_zip(df: DataFrame, column: str = "zip", digits: int = 3) -> DataFrame:
+    """Keeps the first ``digits`` characters of a postal code column, unpadded."""
+    return df.withColumn(column, truncated_zip(column, digits))
+
+
+def bucket_birth_year(df: DataFrame, column: str = "birthdate", width: int = 5) -> DataFrame:
+    """Adds ``birth_year_bucket``: the birth year rounded down to a multiple of ``width``."""
+    return df.withColumn("birth_year_bucket", birth_year_bucket(column, width))

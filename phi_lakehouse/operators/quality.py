@@ -321,3 +321,11 @@ DRIFT_SCHEMA = StructType(
         StructField("file_type", StringType()),
     ]
 )
+
+
+def validation_summary(results: DataFrame) -> DataFrame:
+    """One row: checks passed, checks run and whether all passed."""
+    return results.agg(
+        F.count_if(F.coalesce(F.col("success"), F.lit(False))).alias("checks_passed"),
+        F.count(F.lit(1)).alias("checks_total"),
+    ).withColumn("all_pass", F.col("checks_passed") == F.col("checks_total"))

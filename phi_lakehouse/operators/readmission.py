@@ -99,13 +99,7 @@ def cohort_summary(per_patient: DataFrame, silver: DataFrame, patient_key: str =
 
     NULL cohort values form groups of their own; text is compared exactly.
     """
-    joined = per_patient.join(
-        silver.select(F.col("id").alias(patient_key), *COHORT), on=patient_key, how="inner"
-    )
-    summary = joined.groupBy(*COHORT).agg(
-        F.sum("encounters").cast("bigint").alias("total_encounters"),
-        F.sum("readmissions").cast("bigint").alias("readmissions_30d"),
-    )
+    summary = cohort_counts(join_demographics(per_patient, silver, patient_key))
     return summary.select(
         *COHORT,
         "total_encounters",
@@ -185,3 +179,27 @@ def readmission_summary(
     token = keyed_token("patient", key) if key is not None else F.col("patient")
     per_patient = counts.select(token.alias("patient_token"), "encounters", "readmissions")
     return cohort_summary(per_patient, silver)
+
+
+def previous_stop(df: DataFrame, key: str = "patient", start: str = "start_ts", stop: str = "stop_ts",
+                  tie: str = "encounter_id") -> DataFrame:
+    """Adds ``prev_stop``: the stop of the key's preceding row by start (NULLs first) and ``tie``."""
+    return previous_in_order(df, key, [start, tie, stop], stop, "prev_stop")
+
+
+def gap_days(df: DataFrame, start: str = "start_ts", prev: str = "prev_stop") -> DataFrame:
+    """Adds ``days_since_last``: UTC calendar days from the previous stop to the start."""
+    return df.withColumn("days_since_last", utc_calendar_days_between(start, prev))
+
+
+def join_demographics(per_patient: DataFrame, silver: DataFrame, patient_key: str = "patient_token") -> DataFrame:
+    """Adds the cohort attributes of every silver row of the same patient (inner equi-join)."""
+    return per_patient.join(silver.select(F.col("id").alias(patient_key), *COHORT), on=patient_key, how="inner")
+
+
+def cohort_counts(joined: DataFrame, by: tuple[str, ...] = COHORT) -> DataFrame:
+    """Encounters and readmissions per cohort of per-patient counts."""
+    return joined.groupBy(*by).agg(
+        F.sum("encounters").cast("bigint").alias("total_encounters"),
+        F.sum("readmissions").cast("bigint").alias("readmissions_30d"),
+    )

@@ -96,3 +96,37 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name == "encounter_extract":
         return read_encounter_extract(spark, path)
     return spark.read.parquet(path)
+
+
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export with a header, every column as text (column names from the header)."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+def scan_csv_lenient(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    """The well-formed lines of a patient CSV export; malformed lines are skipped.
+
+    Detection uses the overflow columns, so it holds whatever columns a later step selects.
+    ``limit`` optionally takes only the first lines, for a quick look; profiles run on all.
+    """
+    from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
+
+    clean, _ = split_malformed(read_csv_with_overflow(spark, path))
+    clean = drop_overflow(clean)
+    return clean.limit(limit) if limit is not None else clean
+
+
+def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet folder read directly, bypassing the catalog."""
+    return spark.read.parquet(path)
+
+
+def scan_table(spark: SparkSession, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """A catalog table by name, projected to ``columns`` so the scan reads only those."""
+    df = spark.read.table(name)
+    return df.select(*columns) if columns else df
+
+
+def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A raw table registered in a catalog database."""
+    return spark.read.table(f"{database}.{table}")
