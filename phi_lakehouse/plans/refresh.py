@@ -90,3 +90,30 @@ def lakehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     if not passed:
         raise GateFailed(f"gate failed in run {ctx.run_id}; nothing was published")
     return report
+
+
+# A DuckDB statement of the stage report, over the input tables registered as views under
+# their own names: the gate's rules decide whether the later stages write or are skipped.
+def _refresh_sql() -> str:
+    from phi_lakehouse.plans.quality import _SILVER_STATS
+    from phi_lakehouse.plans.readmission import READMISSION_SUMMARY_SQL
+
+    gate = """
+      n > 0 AND id_missing = 0 AND b_missing = 0 AND zip_bad = 0 AND gender_bad = 0
+      AND coalesce(CAST(n - race_missing AS DOUBLE) / nullif(n, 0) > 0.99, false)
+    """
+    clean = " AND ".join(f"col{i} IS NULL" for i in range(28, 36))
+    return f"""{_SILVER_STATS},
+q AS (SELECT CAST(count(*) AS BIGINT) AS quarantined FROM patient_extract WHERE NOT ({clean})),
+g AS (SELECT CAST(count(*) AS BIGINT) AS cohorts FROM ({READMISSION_SUMMARY_SQL})),
+v AS (SELECT st.*, q.quarantined, g.cohorts, ({gate}) AS passed FROM st, q, g)
+SELECT 'quarantine' AS stage, 'written' AS status, quarantined AS row_count FROM v
+UNION ALL SELECT 'silver', CASE WHEN passed THEN 'written' ELSE 'staged' END, n FROM v
+UNION ALL SELECT 'gate', CASE WHEN passed THEN 'passed' ELSE 'failed' END, NULL FROM v
+UNION ALL SELECT 'consent', CASE WHEN passed THEN 'written' ELSE 'skipped' END, CASE WHEN passed THEN n END FROM v
+UNION ALL SELECT 'views', CASE WHEN passed THEN 'written' ELSE 'skipped' END, NULL FROM v
+UNION ALL SELECT 'gold', CASE WHEN passed THEN 'written' ELSE 'skipped' END, CASE WHEN passed THEN cohorts END FROM v
+"""
+
+
+LAKEHOUSE_REFRESH_SQL = _refresh_sql()

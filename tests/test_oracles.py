@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from phi_lakehouse.plans import audit, deidentify, erasure, profiling, quality, readmission, registration
+from phi_lakehouse.plans import audit, deidentify, erasure, profiling, quality, readmission, refresh, registration
 from phi_lakehouse.streaming import jobs as streams
 
 from conftest import data_dir
@@ -37,6 +37,7 @@ CASES = {
     "policy_audit_suite": (quality.policy_audit_suite, quality.POLICY_AUDIT_SUITE_SQL),
     "silver_gate_suite": (quality.silver_gate_suite, quality.SILVER_GATE_SUITE_SQL),
     "check_schema_drift": (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),
+    "lakehouse_refresh": (refresh.lakehouse_refresh, refresh.LAKEHOUSE_REFRESH_SQL),
     "profile_table": (profiling.profile_table, profiling.PROFILE_TABLE_SQL),
     "profile_columns": (profiling.profile_columns, profiling.PROFILE_COLUMNS_SQL),
     "profile_numeric": (profiling.profile_numeric, profiling.PROFILE_NUMERIC_SQL),
