@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phi_lakehouse.sources.raw import OVERFLOW_FIELDS
+from phi_lakehouse.sources.raw import FIELD_COUNT, OVERFLOW_FIELDS, malformed_by_count
 
 QUARANTINE_REASON = "malformed_row_extra_fields"
 
@@ -35,6 +35,14 @@ def split_malformed(df: DataFrame, overflow: Sequence[str] = OVERFLOW_FIELDS) ->
     return df.where(~bad), df.where(bad)
 
 
+def split_malformed_strict(df: DataFrame, expected: int) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_malformed`` for lines read with ``read_csv_strict``: a line is malformed
+    when it does not have exactly ``expected`` fields, so short lines are caught too.  The
+    field count column is dropped from both sides."""
+    bad = malformed_by_count(expected)
+    return df.where(~bad).drop(FIELD_COUNT), df.where(bad).drop(FIELD_COUNT)
+
+
 def stamp_quarantine(bad: DataFrame, run_ts: Column | None = None, reason: str = QUARANTINE_REASON) -> DataFrame:
     """Adds ``quarantine_reason`` and ``quarantine_ts`` (one time for the whole run)."""
     ts = run_ts if run_ts is not None else F.current_timestamp()

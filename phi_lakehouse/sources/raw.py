@@ -9,7 +9,8 @@ silently drops surplus fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The 28 named fields of a patient export line, in file order.
@@ -130,3 +131,32 @@ def scan_table(spark: SparkSession, name: str, columns: list[str] | tuple[str, .
 def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A raw table registered in a catalog database."""
     return spark.read.table(f"{database}.{table}")
+
+
+# One CSV field: a quoted field (quotes doubled inside) or a run of non-comma characters.
+CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_COUNT = "_field_count"
+
+
+def read_csv_strict(spark: SparkSession, path: str, fields: tuple[str, ...] = PATIENT_FIELDS, extra: int = OVERFLOW_COUNT) -> DataFrame:
+    """Reads a CSV export line by line and also reports how many fields each line has.
+
+    Returns the named fields and overflow columns (as ``read_csv_with_overflow`` does) plus
+    ``_field_count``, counted outside quotes, so lines that are too short are caught as
+    well as lines that are too wide.  Needs one record per line (no line breaks inside
+    quoted fields).  The header line is dropped.
+    """
+    names = tuple(fields) + tuple(f"col{i}" for i in range(len(fields), len(fields) + extra))
+    ddl = ", ".join(f"`{n}` STRING" for n in names)
+    header = ",".join(fields)
+    lines = spark.read.text(path).where(F.col("value") != F.lit(header))
+    parsed = lines.select(
+        F.from_csv(F.col("value"), ddl, {"mode": "PERMISSIVE"}).alias("r"),
+        F.size(F.regexp_extract_all(F.col("value"), F.lit(CSV_FIELD), 1)).alias(FIELD_COUNT),
+    )
+    return parsed.select("r.*", FIELD_COUNT)
+
+
+def malformed_by_count(expected: int = len(PATIENT_FIELDS)) -> Column:
+    """True for lines read by ``read_csv_strict`` whose field count is not ``expected``."""
+    return F.col(FIELD_COUNT) != F.lit(expected)

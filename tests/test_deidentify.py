@@ -110,3 +110,24 @@ def test_encounter_tokens_join_silver(spark):
     expected = raw_enc.join(clean.select(F.col("id").alias("PATIENT")).distinct(), "PATIENT", "left_semi").count()
     joined = enc.join(silver.select(F.col("id").alias("PATIENT")).distinct(), "PATIENT", "left_semi").count()
     assert joined == expected and enc.count() == raw_enc.count()
+
+
+def test_strict_reading_also_catches_short_lines(spark, scratch):
+    from phi_lakehouse.operators.ingest import split_malformed_strict
+    from phi_lakehouse.sources.raw import read_csv_strict
+
+    # Made-up patient lines for the test: good, fused, quoted comma, short, trailing empties.
+    header = ",".join(PATIENT_FIELDS)
+    lines = [
+        header,
+        ",".join(["p1"] + ["x"] * 27),
+        ",".join(["p2"] + ["y"] * 35),
+        ",".join(["p3", '"a, b"', '"say ""hi"""'] + ["z"] * 25),
+        ",".join(["p4", "w"]),
+        ",".join(["p5"] + [""] * 27),
+    ]
+    df = read_csv_strict(spark, _write_csv(scratch, lines))
+    clean, bad = split_malformed_strict(df, len(PATIENT_FIELDS))
+    assert sorted(r["id"] for r in clean.select("id").collect()) == ["p1", "p3", "p5"]
+    assert sorted(r["id"] for r in bad.select("id").collect()) == ["p2", "p4"]
+    assert clean.where("id = 'p3'").first()["birthdate"] == "a, b"
