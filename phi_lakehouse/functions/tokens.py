@@ -80,5 +80,9 @@ def load_or_create_key(spark: SparkSession, key_path: str) -> bytes:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     key = new_key()
-    spark.createDataFrame([(key.hex(),)], "value string").coalesce(1).write.mode("errorifexists").text(key_path)
+    try:
+        spark.createDataFrame([(key.hex(),)], "value string").coalesce(1).write.mode("errorifexists").text(key_path)
+    except Exception as err:  # another job created the key first; use that one
+        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+            raise
     return bytes.fromhex(spark.read.text(key_path).collect()[0][0].strip())

@@ -123,3 +123,17 @@ def rank_within(df: DataFrame, key: str, value: str, out: str = "rank", partitio
     ordered = ones.withColumn("_order", F.struct(F.col(value), F.col("_tie")))
     ranked = running_total(ordered, key, "_order", "_one", out, partitions)
     return ranked.select(*[F.col(c) for c in df.columns], F.col(out).cast("bigint").alias(out))
+
+
+def segment_sizes(df: DataFrame, key: str, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows per (segment, key) under the range partitioning ``previous_in_order`` uses.
+
+    A diagnostic: it shows how many segments a hot key is spread over and how large the
+    largest task of the sequencing window is.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c).asc_nulls_first() for c in order_by] + [F.col(_TIE).asc()]
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(n, F.col(key).asc_nulls_first(), *order_cols)
+    return ranged.groupBy(F.spark_partition_id().alias("segment"), F.col(key)).agg(F.count(F.lit(1)).alias("rows"))

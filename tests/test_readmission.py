@@ -109,3 +109,22 @@ def test_plan_has_no_python_and_prunes_the_scan(spark):
     plan = R.encounter_gaps(enc)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<Id:string,START:string,STOP:string,PATIENT:string>" in plan
+
+
+def test_a_hot_key_and_its_copies_are_spread_over_bounded_segments(spark):
+    from phi_lakehouse.operators.sequence import segment_sizes
+
+    # A third of all rows belong to one key, and half of those are identical copies.
+    rows = [("hot", 1, "same", 5)] * 2000 + [("hot", i % 97, f"h{i}", i) for i in range(2000)]
+    rows += [(f"k{i % 500}", i % 13, f"r{i}", i) for i in range(8000)]
+    df = spark.createDataFrame(rows, "k string, s int, i string, v int")
+    sizes = segment_sizes(df, "k", ["s", "i", "v"], partitions=16).collect()
+    per_segment = {}
+    for r in sizes:
+        per_segment[r["segment"]] = per_segment.get(r["segment"], 0) + r["rows"]
+    hot_segments = [r for r in sizes if r["k"] == "hot"]
+    assert len(hot_segments) >= 4
+    assert max(per_segment.values()) <= 3 * len(rows) / 16
+    got = {r["i"]: r["p"] for r in previous_in_order(df, "k", ["s", "i", "v"], "v", "p", partitions=16).collect() if r["i"] != "same"}
+    expected = {k: v for k, v in brute_force_previous(rows).items() if k != "same"}
+    assert got == expected
