@@ -15,6 +15,9 @@ from phi_lakehouse.sources.sinks import publish_version
 
 KEY_CONF = "spark.phi_lakehouse.tokenKey"
 
+# Keys already read in this process, by application and key file.
+_KEY_CACHE: dict[tuple[str, str], bytes] = {}
+
 
 def tokenization_key(spark: SparkSession) -> bytes:
     """The lakehouse's tokenization key.
@@ -25,7 +28,11 @@ def tokenization_key(spark: SparkSession) -> bytes:
     configured = spark.conf.get(KEY_CONF, None)
     if configured:
         return bytes.fromhex(configured)
-    return load_or_create_key(spark, warehouse_root(spark) + "/_keys/token_key")
+    path = warehouse_root(spark) + "/_keys/token_key"
+    cache_key = (spark.sparkContext.applicationId, path)
+    if cache_key not in _KEY_CACHE:
+        _KEY_CACHE[cache_key] = load_or_create_key(spark, path)
+    return _KEY_CACHE[cache_key]
 
 
 @dataclass
