@@ -47,6 +47,14 @@ def _count_check(before: int, removed: int):
     return check
 
 
+def _before_and_removed(df: DataFrame, subjects: DataFrame, key: str) -> tuple[int, int]:
+    """Rows of ``df`` and rows whose key, lower-cased, is requested, from one aggregation."""
+    tagged = df.select(F.lower(F.col(key)).alias("_k"))
+    flagged = tagged.join(subjects.withColumn("_hit", F.lit(1)), tagged["_k"] == subjects[E.SUBJECT], "left")
+    row = flagged.agg(F.count(F.lit(1)), F.count("_hit")).first()
+    return int(row[0]), int(row[1])
+
+
 def silver_with_raw_ids(ctx: JobContext) -> DataFrame:
     """Silver rows carrying their raw id, which erasure matches before it is dropped."""
     clean, _ = split_malformed(ctx.read("patient_extract"))
@@ -57,8 +65,7 @@ def silver_with_raw_ids(ctx: JobContext) -> DataFrame:
 def erase_silver(ctx: JobContext, subjects: DataFrame) -> tuple[DataFrame, int, int]:
     """Publishes silver without the requesting subjects; returns (table, rows before, removed)."""
     silver = silver_with_raw_ids(ctx)
-    before = silver.count()
-    removed = E.matched_by_key(silver, subjects, RAW_ID).count()
+    before, removed = _before_and_removed(silver, subjects, RAW_ID)
     kept = E.erase_by_key(silver, subjects, RAW_ID).drop(RAW_ID)
     ctx.lakehouse.ensure_database(ctx.spark)
     written = publish_version(
@@ -81,8 +88,7 @@ def erase_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def erase_encounters(ctx: JobContext, subjects: DataFrame) -> tuple[DataFrame, int, int]:
     enc = ctx.read("encounter_extract")
-    before = enc.count()
-    removed = E.matched_by_key(enc, subjects, "PATIENT").count()
+    before, removed = _before_and_removed(enc, subjects, "PATIENT")
     kept = E.erase_by_key(enc, subjects, "PATIENT")
     ctx.lakehouse.ensure_database(ctx.spark)
     written = publish_version(
