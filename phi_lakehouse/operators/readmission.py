@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phi_lakehouse.functions.parsing import strict_utc_timestamp, utc_calendar_days_between
+from phi_lakehouse.functions.parsing import strict_double, strict_utc_timestamp, utc_calendar_days_between
 from phi_lakehouse.functions.tokens import keyed_token
 from phi_lakehouse.operators.sequence import previous_in_order
 
@@ -136,8 +136,6 @@ def readmission_by_class(enc: DataFrame, silver: DataFrame, key: bytes, within:
 def claim_cost_by_cohort(enc: DataFrame, silver: DataFrame, key: bytes) -> DataFrame:
     """Claim cost per demographic cohort: encounters, encounters with a readable cost, total
     and mean cost.  Costs are summed per patient before the token join."""
-    from phi_lakehouse.functions.parsing import strict_double
-
     per_patient = (
         enc.where(F.col("PATIENT").isNotNull() & (F.col("PATIENT") != F.lit("")))
         .select(F.col("PATIENT").alias("patient"), strict_double("TOTAL_CLAIM_COST").alias("cost"))

@@ -16,7 +16,8 @@ One patient may hold a large share of all encounters, so that task would carry i
 4. The first rows and the other rows are put back together with a union; nothing is joined.
 
 All steps are built-in operators.  The input is shuffled twice (range, then hash on
-(segment, key)); the first-row table is shuffled once more but is small.
+(segment, key)); both union branches read that one hash shuffle (adaptive execution reuses
+it), and the first-row table is shuffled once more but is small.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ from phi_lakehouse.plans.consent import _replace_consent
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import SILVER_TABLE, append_quarantine, silver_frame
 from phi_lakehouse.plans.views import create_views
-from phi_lakehouse.plans.readmission import GOLD_TABLE
+from phi_lakehouse.plans.quality import _SILVER_STATS
+from phi_lakehouse.plans.readmission import GOLD_TABLE, READMISSION_SUMMARY_SQL
 from phi_lakehouse.sources.sinks import register_table
 
 STAGE_SCHEMA = "stage string, status string, row_count bigint"
@@ -95,9 +96,6 @@ def lakehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # A DuckDB statement of the stage report, over the input tables registered as views under
 # their own names: the gate's rules decide whether the later stages write or are skipped.
 def _refresh_sql() -> str:
-    from phi_lakehouse.plans.quality import _SILVER_STATS
-    from phi_lakehouse.plans.readmission import READMISSION_SUMMARY_SQL
-
     gate = """
       n > 0 AND id_missing = 0 AND b_missing = 0 AND zip_bad = 0 AND gender_bad = 0
       AND coalesce(CAST(n - race_missing AS DOUBLE) / nullif(n, 0) > 0.99, false)
