@@ -84,19 +84,29 @@ def read_encounter_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENCOUNTER_RAW_SCHEMA).parquet(path)
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of a named input table inside a folder of Parquet tables."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+def table_path(source_dir: str, name: str, extension: str = "parquet") -> str:
+    """Location of a named input table inside a folder of input tables."""
+    return f"{source_dir.rstrip('/')}/{name}.{extension}"
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Reads one input table of a folder; the extracts get their fixed text schemas."""
-    path = table_path(source_dir, name)
-    if name == "patient_extract":
-        return read_patient_extract(spark, path)
-    if name == "encounter_extract":
-        return read_encounter_extract(spark, path)
-    return spark.read.parquet(path)
+    """Reads one input table of a folder: ``<name>.parquet``, or else the CSV export
+    ``<name>.csv`` (with a header).  The extracts get their fixed text schemas."""
+    readers = {"patient_extract": read_patient_extract, "encounter_extract": read_encounter_extract}
+    reader = readers.get(name, lambda s, p: s.read.parquet(p))
+    try:
+        return reader(spark, table_path(source_dir, name))
+    except Exception as err:
+        if not _missing(err):
+            raise
+    csv_path = table_path(source_dir, name, "csv")
+    if name in readers:
+        return reader(spark, csv_path)
+    return scan_csv(spark, csv_path)
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:

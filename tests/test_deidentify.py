@@ -131,3 +131,15 @@ def test_strict_reading_also_catches_short_lines(spark, scratch):
     assert sorted(r["id"] for r in clean.select("id").collect()) == ["p1", "p3", "p5"]
     assert sorted(r["id"] for r in bad.select("id").collect()) == ["p2", "p4"]
     assert clean.where("id = 'p3'").first()["birthdate"] == "a, b"
+
+
+def test_jobs_read_csv_exports_like_parquet_tables(spark, scratch):
+    from phi_lakehouse.plans.readmission import readmission_summary
+    from helpers import rows_of
+
+    source = data_dir("sf0.001")
+    folder = scratch + "/csv"
+    for name in ("patient_extract", "encounter_extract"):
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        df.coalesce(1).write.option("header", True).csv(f"{folder}/{name}.csv")
+    assert rows_of(readmission_summary(spark, folder)) == rows_of(readmission_summary(spark, source))
