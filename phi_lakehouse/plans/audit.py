@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phi_lakehouse.operators import audit as A
 from phi_lakehouse.sources.raw import table_path
-from phi_lakehouse.sources.trail import read_trail_objects
+from phi_lakehouse.sources.trail import read_log_folder, read_trail_objects
 
 AUDIT_DAY = _dt.date(2024, 1, 15)
 RANGE_START = _dt.date(2024, 1, 1)
 RANGE_END = _dt.date(2024, 12, 31)
 
 
-def trail_objects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_trail_objects(spark, table_path(source_dir, "trail_files"))
+def trail_objects(spark: SparkSession, source_dir: str, day: _dt.date | None = None) -> DataFrame:
+    """The trail's log objects: the ``trail_files`` table, or else the gzipped JSON log files
+    under the folder ``trail_files`` (only ``day``'s folders when a day is given)."""
+    try:
+        return read_trail_objects(spark, table_path(source_dir, "trail_files"))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    return read_log_folder(spark, f"{source_dir.rstrip('/')}/trail_files", day)
 
 
 def storage_access_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,12 +33,12 @@ def storage_access_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_status(spark: SparkSession, source_dir: str, day: _dt.date = AUDIT_DAY) -> DataFrame:
     """The trail verdict for one UTC day's folder."""
-    return A.audit_status(trail_objects(spark, source_dir), day)
+    return A.audit_status(trail_objects(spark, source_dir, day), day)
 
 
 def latest_storage_events(spark: SparkSession, source_dir: str, day: _dt.date = AUDIT_DAY) -> DataFrame:
     """The ten latest storage events of one day's folder, oldest first."""
-    return A.latest_events(A.flatten_events(A.day_objects(trail_objects(spark, source_dir), day)))
+    return A.latest_events(A.flatten_events(A.day_objects(trail_objects(spark, source_dir, day), day)))
 
 
 def audit_status_by_day(

@@ -50,14 +50,21 @@ def read_trail_objects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRAIL_OBJECT_SCHEMA).parquet(path)
 
 
-def read_log_folder(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
+# Folder levels between a trail's root and its day folders: logs prefix, account, service, region.
+DAY_PREFIX_GLOB = "*/*/*/*"
+
+
+def read_log_folder(
+    spark: SparkSession, root: str, day: _dt.date | None = None, prefix_glob: str = DAY_PREFIX_GLOB
+) -> DataFrame:
     """Reads gzipped JSON log files under ``root`` as trail objects.
 
-    With ``day`` only that day's folder is listed.  Only ``*.json.gz`` files are read, so
-    partial uploads and notes in the same folders are skipped.  A missing day folder yields
-    an empty table instead of an error.
+    With ``day`` only that day's folders (``root/<prefix_glob>/yyyy/MM/dd/``) are listed, so
+    the listing itself is pruned to the day.  Only ``*.json.gz`` files are read, so partial
+    uploads and notes in the same folders are skipped.  A missing day folder yields an empty
+    table instead of an error.
     """
-    base = root.rstrip("/") + "/" + (day_folder(day) if day else "")
+    base = root.rstrip("/") + "/" + (f"{prefix_glob}/{day_folder(day)}" if day else "")
     reader = (
         spark.read.schema(LOG_DOCUMENT_SCHEMA)
         .option("multiLine", True)

@@ -89,3 +89,30 @@ def test_events_are_dated_by_their_own_time(spark):
     events = spark.createDataFrame(rows, "time string, event string, bucket string, principal string")
     got = sorted((str(r["event_date"]), r["events"]) for r in A.access_by_principal_day(events).collect())
     assert got == [("2024-01-15", 1), ("2024-01-16", 1)]
+
+
+def test_audit_jobs_read_log_folders_like_the_objects_table(spark, scratch):
+    from phi_lakehouse.plans import audit as jobs
+
+    from conftest import data_dir
+
+    # Write the trail objects of the smallest sample as gzipped JSON log files.
+    source = data_dir("sf0.001")
+    folder = scratch + "/logs"
+    for row in spark.read.parquet(source + "/trail_files.parquet").collect():
+        path = os.path.join(folder, "trail_files", row["object_key"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        records = None if row["Records"] is None else [r.asDict(recursive=True) for r in row["Records"]]
+        if path.endswith(".gz"):
+            with gzip.open(path, "wt") as f:
+                json.dump({"Records": records}, f)
+        else:
+            with open(path, "w") as f:
+                json.dump({"Records": records}, f)
+    day = dt.date(2024, 1, 15)
+    from_table = jobs.audit_status(spark, source, day).first()
+    from_files = jobs.audit_status(spark, folder, day).first()
+    assert tuple(from_table) == tuple(from_files)
+    events_table = sorted(map(tuple, jobs.storage_access_events(spark, source).collect()), key=str)
+    events_files = sorted(map(tuple, jobs.storage_access_events(spark, folder).collect()), key=str)
+    assert events_table == events_files
