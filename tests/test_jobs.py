@@ -107,3 +107,29 @@ def test_audit_job_saves_a_report_then_fails_on_a_failed_check(spark):
     else:
         with pytest.raises(ValidationFailed):
             quality.audit_job(spark, source)
+
+
+def test_passing_gate_publishes_every_stage(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from phi_lakehouse.functions.parsing import strict_date
+
+    # A copy of the smallest sample keeping only lines the gate accepts.
+    source = data_dir("sf0.001")
+    folder = scratch + "/clean"
+    raw = spark.read.parquet(source + "/patient_extract.parquet")
+    good = raw.where(
+        strict_date("birthdate").isNotNull()
+        & F.col("race").isNotNull()
+        & F.col("gender").isin("M", "F")
+        & F.col("zip").rlike(r"\A[0-9]")
+    )
+    good.write.parquet(folder + "/patient_extract.parquet")
+    spark.read.parquet(source + "/encounter_extract.parquet").write.parquet(folder + "/encounter_extract.parquet")
+    report = {r["stage"]: r for r in refresh.lakehouse_refresh_job(spark, folder).collect()}
+    assert report["gate"]["status"] == "passed"
+    assert all(report[s]["status"] == "written" for s in ("quarantine", "silver", "consent", "views", "gold"))
+    lake = Lakehouse.for_source(spark, folder)
+    assert spark.table(lake.table(SILVER_TABLE)).count() == report["silver"]["row_count"] == report["consent"]["row_count"]
+    assert spark.table(lake.table("readmission_summary")).count() == report["gold"]["row_count"]
+    assert spark.table(lake.table("vw_patient_demographics")).columns[0] == "id"
