@@ -143,3 +143,13 @@ def test_jobs_read_csv_exports_like_parquet_tables(spark, scratch):
         df = spark.read.parquet(f"{source}/{name}.parquet")
         df.coalesce(1).write.option("header", True).csv(f"{folder}/{name}.csv")
     assert rows_of(readmission_summary(spark, folder)) == rows_of(readmission_summary(spark, source))
+
+
+def test_without_overflow_columns_everything_is_clean_and_nothing_is_appended(spark, scratch):
+    from phi_lakehouse.sources.sinks import append_if_any
+
+    df = spark.createDataFrame([("a", "x"), ("b", None)], "id string, color string")
+    clean, bad = split_malformed(df)
+    assert clean.count() == 2 and bad.isEmpty()
+    assert append_if_any(stamp_quarantine(bad), scratch + "/quarantine") is False
+    assert not os.path.exists(scratch + "/quarantine")

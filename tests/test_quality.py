@@ -112,3 +112,11 @@ def test_schema_drift_lists_mismatches(spark):
     cat = StructType([StructField("id", StringType()), StructField("Part", StringType()), StructField("x", LongType())])
     fil = StructType([StructField("ID", StringType()), StructField("x", StringType())])
     assert Q.schema_drift(cat, fil) == [("part", "string", None), ("x", "bigint", "string")]
+
+
+def test_a_missing_checked_column_fails_its_checks(spark):
+    df = silver(spark, [{}]).drop("birth_year_bucket")
+    got = results(df, Q.applicable(df, Q.phi_audit_checks()))
+    assert got["birth_year_bucket not null"]["success"] is False
+    assert got["birth_year_bucket divisible by 5"]["success"] is False
+    assert got["id not null"]["success"] is True
