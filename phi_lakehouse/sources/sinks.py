@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(path: str) -> str:
@@ -71,9 +72,46 @@ def publish_version(
     if check is not None:
         check(written)
     register_table(spark, table, version_path)
+    mark_published(spark, version_path)
     return written
 
 
+PUBLISHED_MARKER = "_published"
+
+
+def mark_published(spark: SparkSession, version_path: str) -> None:
+    """Records inside a version folder that it passed its checks and was published.
+
+    Readers skip folders starting with ``_``, so the marker never shows up as data.
+    """
+    marker = spark.createDataFrame([(version_path,)], "value string").coalesce(1)
+    marker.write.mode("overwrite").text(f"{version_path}/{PUBLISHED_MARKER}")
+
+
+def latest_published(spark: SparkSession, versions_dir: str) -> str | None:
+    """The newest published version folder under ``versions_dir`` (names sort by age)."""
+    try:
+        markers = spark.read.text(f"{versions_dir.rstrip('/')}/*/{PUBLISHED_MARKER}")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    row = markers.agg(F.max("value")).first()
+    return row[0] if row else None
+
+
+def ensure_registered(spark: SparkSession, table: str, versions_dir: str) -> bool:
+    """Registers ``table`` at its newest published version if the catalog does not know it
+    (for example in a new session).  Returns whether the table is now registered."""
+    if spark.catalog.tableExists(table):
+        return True
+    latest = latest_published(spark, versions_dir)
+    if latest is None:
+        return False
+    register_table(spark, table, latest)
+    return True
+
+
 def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
     """Records table properties (format version, target file size, …) on a catalog table."""
     if properties:

@@ -40,7 +40,7 @@ from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import silver_frame
 from phi_lakehouse.session import checkpoint_root, dataset_tag
 from phi_lakehouse.sources.raw import ENCOUNTER_RAW_SCHEMA, PATIENT_RAW_SCHEMA
-from phi_lakehouse.sources.sinks import publish_version, table_location
+from phi_lakehouse.sources.sinks import ensure_registered, publish_version
 from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -179,7 +179,7 @@ def run_erasure_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         subjects = requested_subjects(batch).select(keyed_token(F.col(SUBJECT), key).alias("_k")).distinct()
-        current = spark.table(table) if spark.catalog.tableExists(table) else silver_with_erasure_key(ctx)
+        current = spark.table(table) if ensure_registered(spark, table, base + "/v") else silver_with_erasure_key(ctx)
         hits = current.join(subjects, current[ERASURE_KEY] == subjects["_k"], "inner")
         removed, found = hits.agg(F.count(F.lit(1)), F.count_distinct("_k")).first()
         requested = subjects.count()
@@ -217,7 +217,8 @@ def erasure_requests_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         stream_checkpoint(ctx, name),
     )
     await_all([query])
-    current = spark.table(table) if spark.catalog.tableExists(table) else silver_with_erasure_key(ctx)
+    published = ensure_registered(spark, table, stream_output(ctx, name, "silver") + "/v")
+    current = spark.table(table) if published else silver_with_erasure_key(ctx)
     return current.select(*SILVER_COLUMNS)
 
 
@@ -298,6 +299,10 @@ def encounter_gaps_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 PATIENT_COUNTS_SCHEMA = "patient string, encounters bigint, readmissions bigint, _bucket int"
+R_SUMMARY_SCHEMA = (
+    "gender string, race string, ethnicity string, state string, birth_year_bucket int, "
+    "total_encounters bigint, readmissions_30d bigint, readmission_rate double"
+)
 
 
 def run_readmission_stream(
@@ -347,6 +352,8 @@ def readmission_summary_stream(spark: SparkSession, source_dir: str) -> DataFram
             )
         ]
     )
+    if not ensure_registered(spark, table, stream_output(ctx, name, "gold") + "/v"):
+        return spark.createDataFrame([], R_SUMMARY_SCHEMA)
     return spark.table(table)
 
 
@@ -376,7 +383,7 @@ def _complete_stream(ctx: JobContext, name: str, result: DataFrame, empty_schema
         .start()
     )
     await_all([q])
-    if table_location(spark, table) is None:
+    if not ensure_registered(spark, table, stream_output(ctx, name, "result") + "/v"):
         return spark.createDataFrame([], empty_schema)
     return spark.table(table)
 

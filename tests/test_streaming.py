@@ -111,3 +111,21 @@ def test_trail_streams_end_equal_to_the_batch_jobs(spark, scratch):
     batch_objects = spark.read.parquet(SOURCE + "/trail_files.parquet")
     assert rows_of(spark.read.parquet(scratch + "/events")) == rows_of(A.flatten_events(batch_objects))
     assert rows_of(spark.table("stream_test.counts")) == rows_of(A.access_by_principal_day(A.flatten_events(batch_objects)))
+
+
+def test_finished_streams_recover_their_tables_in_a_fresh_catalog(spark):
+    from phi_lakehouse.session import Lakehouse
+
+    source = data_dir("sf0.001")
+    lake = Lakehouse.for_source(spark, source)
+    cases = [
+        (S.access_by_principal_day_stream, "access_by_principal_day_stream"),
+        (S.audit_status_stream, "audit_status_stream"),
+        (S.erasure_requests_stream, "patients_erasure_stream"),
+        (S.readmission_summary_stream, "readmission_summary_stream"),
+    ]
+    for job, table in cases:
+        first = rows_of(job(spark, source))
+        # A new session's catalog knows nothing; dropping the external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {lake.table(table)}")
+        assert rows_of(job(spark, source)) == first, table
