@@ -19,11 +19,28 @@ from phi_lakehouse.sources.sinks import register_table
 RAW_TABLES = ("patient_extract", "encounter_extract")
 
 
+def _register_raw(spark: SparkSession, raw_name: str, source_dir: str, name: str, columns: list[str]) -> None:
+    """Registers the raw files: the Parquet table, or else the CSV export (header, all text)."""
+    try:
+        spark.read.parquet(table_path(source_dir, name))
+        register_table(spark, raw_name, table_path(source_dir, name))
+        return
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    cols = ", ".join(f"`{c}` STRING" for c in columns)
+    spark.sql(f"DROP TABLE IF EXISTS {raw_name}")
+    spark.sql(
+        f"CREATE TABLE {raw_name} ({cols}) USING csv OPTIONS (header 'true') "
+        f"LOCATION '{table_path(source_dir, name, 'csv')}'"
+    )
+
+
 def register_typed(spark: SparkSession, ctx: JobContext, name: str, inferred: list[tuple[str, str]]) -> str:
     """Registers the raw files and a typed view over them; returns the view's name."""
     ctx.lakehouse.ensure_database(spark)
     raw_name = ctx.lakehouse.table("raw_" + name)
-    register_table(spark, raw_name, table_path(ctx.source_dir, name))
+    _register_raw(spark, raw_name, ctx.source_dir, name, [c for c, _ in inferred])
     view = ctx.lakehouse.table(name)
     cols = ", ".join(typed_expression(c, t) for c, t in inferred)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {raw_name}")

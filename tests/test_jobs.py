@@ -133,3 +133,15 @@ def test_passing_gate_publishes_every_stage(spark, scratch):
     assert spark.table(lake.table(SILVER_TABLE)).count() == report["silver"]["row_count"] == report["consent"]["row_count"]
     assert spark.table(lake.table("readmission_summary")).count() == report["gold"]["row_count"]
     assert spark.table(lake.table("vw_patient_demographics")).columns[0] == "id"
+
+
+def test_registration_reads_csv_exports_too(spark, scratch):
+    source = data_dir("sf0.001")
+    folder = scratch + "/csv"
+    for name in ("patient_extract", "encounter_extract"):
+        spark.read.parquet(f"{source}/{name}.parquet").coalesce(1).write.option("header", True).csv(f"{folder}/{name}.csv")
+    from_csv = {(r["table_name"], r["column_name"]): r["inferred_type"] for r in registration.register_raw_tables(spark, folder).collect()}
+    from_parquet = {(r["table_name"], r["column_name"]): r["inferred_type"] for r in registration.register_raw_tables(spark, source).collect()}
+    assert from_csv == from_parquet
+    lake = Lakehouse.for_source(spark, folder)
+    assert spark.table(lake.table("encounter_extract")).count() == spark.read.parquet(f"{source}/encounter_extract.parquet").count()
