@@ -1,12 +1,14 @@
 """Writers for the lakehouse zones.
 
-* ``write_overwrite``  full refresh of a silver or gold folder as Snappy Parquet.
 * ``append_if_any``    append-only zones (quarantine, logs); writes nothing for no rows.
 * ``register_table``   points a catalog table at a folder, so readers use names.
 * ``publish_version``  writes a new version folder, checks it, then repoints the catalog
   table in one metadata operation; readers see the old or the new data, never a mix, and a
   failed check leaves the old version in place.
-* ``replace_table``    create-or-replace of a catalog table with table properties.
+* ``set_properties``   records table properties on a catalog table.
+
+Nothing here overwrites or deletes files: a full refresh is a new version folder plus a
+catalog repoint, and old versions are left for a retention process.
 """
 
 from __future__ import annotations
@@ -21,11 +23,6 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
-def write_overwrite(df: DataFrame, path: str) -> None:
-    """Replaces the folder's content with ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def append_if_any(df: DataFrame, path: str) -> bool:
     """Appends ``df`` to the folder when it has rows; earlier runs' rows stay."""
     if df.isEmpty():
@@ -85,7 +82,7 @@ def mark_published(spark: SparkSession, version_path: str) -> None:
     Readers skip folders starting with ``_``, so the marker never shows up as data.
     """
     marker = spark.createDataFrame([(version_path,)], "value string").coalesce(1)
-    marker.write.mode("overwrite").text(f"{version_path}/{PUBLISHED_MARKER}")
+    marker.write.mode("errorifexists").text(f"{version_path}/{PUBLISHED_MARKER}")
 
 
 def latest_published(spark: SparkSession, versions_dir: str) -> str | None:
@@ -117,15 +114,3 @@ def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -
     if properties:
         props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
-
-
-def replace_table(
-    spark: SparkSession, df: DataFrame, name: str, path: str, properties: dict[str, str] | None = None
-) -> None:
-    """Creates or replaces a catalog table stored as Parquet at ``path``.
-
-    On a catalog that supports transactional formats the same properties configure the
-    table format; with plain Parquet they are recorded as table properties.
-    """
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    set_properties(spark, name, properties or {})

@@ -11,9 +11,11 @@ a file.  Outputs use one of three exactly-once patterns:
   result as a new version folder and repoints a catalog table to it;
 * **re-sequencing with late lines** (encounter gaps, the readmission summary) keeps the
   encounters seen so far in a bronze folder partitioned by patient bucket and batch id.  A
-  batch rewrites only its own bronze partitions (so a replay is harmless), then recomputes the
-  buckets it touched and replaces just those output partitions.  A late line therefore lands
-  in its patient's order and revises the row after it.
+  batch appends its lines, recomputes the buckets it touched and appends a new version of
+  just those output buckets; readers take the newest version of each bucket (and the newest
+  attempt of each bronze batch), so a replay supersedes a failed attempt and nothing is ever
+  overwritten or deleted.  A late line lands in its patient's order and revises the row after
+  it.
 
 Queries default to ``trigger(availableNow=True)``: process everything that has arrived, then
 stop.  Pass ``trigger={"processingTime": "1 minute"}`` to run continuously.
@@ -22,6 +24,7 @@ stop.  Pass ``trigger={"processingTime": "1 minute"}`` to run continuously.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Callable
 
@@ -44,6 +47,7 @@ from phi_lakehouse.sources.sinks import ensure_registered, publish_version
 from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
+_VERSION = "_version"
 ERASURE_KEY = "erasure_key"
 
 
@@ -171,8 +175,9 @@ def run_erasure_stream(
     """Applies each micro-batch of requests to the silver table published as ``table``.
 
     A batch reads the current version, removes matching rows, writes a new version folder,
-    checks the counts and repoints the table.  Its log rows go to ``log_path/batch_id=N``, so
-    a replayed batch rewrites its own entry instead of adding one.
+    checks the counts and repoints the table.  Its log row is appended with the batch id and
+    an attempt stamp; ``erasure_stream_log`` keeps the latest attempt of each batch, so a
+    replayed batch supersedes its earlier entry.
     """
     key = ctx.require_key()
 
@@ -193,10 +198,11 @@ def run_erasure_stream(
         path = f"{base}/v/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         publish_version(spark, kept, table, path, check)
         log = spark.createDataFrame(
-            [("patients", requested, found, removed)],
-            "table_name string, subjects_requested bigint, subjects_found bigint, rows_removed bigint",
+            [("patients", requested, found, removed, batch_id, attempt_version())],
+            "table_name string, subjects_requested bigint, subjects_found bigint, rows_removed bigint, "
+            "batch_id bigint, attempt string",
         ).withColumn("erased_at", F.current_timestamp())
-        log.coalesce(1).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        log.coalesce(1).write.mode("append").parquet(log_path)
 
     return _writer(requests, checkpoint, trigger).foreachBatch(apply).start()
 
@@ -238,29 +244,50 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _write_buckets(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replaces exactly the partitions present in ``df``; other partitions stay.
+def attempt_version() -> str:
+    """A stamp that sorts later for every later attempt: nanosecond time plus a random part."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _append_version(df: DataFrame, path: str, *partition_cols: str, version: str) -> None:
+    """Appends ``df`` as version ``version`` of its partitions; nothing is overwritten.
 
     The rebalance hint clusters rows by partition, so a folder gets few files per batch, and
     lets adaptive execution split a partition that holds a hot patient's bucket.
     """
     (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        df.withColumn(_VERSION, F.lit(version))
+        .hint("rebalance", *partition_cols)
+        .write.mode("append")
+        .partitionBy(*partition_cols, _VERSION)
         .parquet(path)
     )
 
 
+def latest_versions(df: DataFrame, *group_cols: str) -> DataFrame:
+    """Rows of the newest ``_version`` within each group: later attempts supersede earlier ones."""
+    newest = df.groupBy(*group_cols).agg(F.max(_VERSION).alias(_VERSION))
+    return df.join(newest, [*group_cols, _VERSION], "left_semi").drop(_VERSION)
+
+
+def erasure_stream_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The erasure stream's log, one row per batch (its latest attempt)."""
+    log = spark.read.parquet(log_path).withColumnRenamed("attempt", _VERSION)
+    return latest_versions(log, "batch_id")
+
+
 def _land_encounters(batch: DataFrame, batch_id: int, bronze: str, buckets: int) -> tuple[DataFrame, list[int]]:
-    """Writes a batch into bronze (idempotently) and returns the history of touched buckets."""
+    """Appends a batch to bronze and returns the history of the buckets it touched.
+
+    Each attempt of a batch is its own version; history keeps, per batch, only the newest
+    attempt, so a replay after a failure supersedes whatever the failed attempt left.
+    """
     spark = batch.sparkSession
     rows = batch.withColumn("_bucket", patient_bucket("PATIENT", buckets)).withColumn("_batch", F.lit(batch_id))
-    _write_buckets(rows, bronze, "_bucket", "_batch")
+    _append_version(rows, bronze, "_bucket", "_batch", version=attempt_version())
     touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-    history = spark.read.parquet(bronze).where(F.col("_bucket").isin(touched))
-    return history, touched
+    landed = spark.read.parquet(bronze).where(F.col("_bucket").isin(touched))
+    return latest_versions(landed, "_batch"), touched
 
 
 def run_encounter_gaps_stream(
@@ -275,7 +302,7 @@ def run_encounter_gaps_stream(
         if not touched:
             return
         gaps = R.encounter_gaps(history.drop("_batch")).withColumn("_bucket", patient_bucket("patient", buckets))
-        _write_buckets(gaps, gaps_out, "_bucket")
+        _append_version(gaps, gaps_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
 
     return _writer(encounters, checkpoint, trigger).foreachBatch(apply).start()
 
@@ -295,7 +322,7 @@ def encounter_gaps_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         ]
     )
-    return spark.read.parquet(out).select(*R.GAP_COLUMNS)
+    return latest_versions(spark.read.parquet(out), "_bucket").select(*R.GAP_COLUMNS)
 
 
 PATIENT_COUNTS_SCHEMA = "patient string, encounters bigint, readmissions bigint, _bucket int"
@@ -322,8 +349,8 @@ def run_readmission_stream(
         counts = R.patient_counts(R.encounter_gaps(history.drop("_batch"))).withColumn(
             "_bucket", patient_bucket("patient", buckets)
         )
-        _write_buckets(counts, counts_out, "_bucket")
-        per_patient = spark.read.parquet(counts_out).select(
+        _append_version(counts, counts_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
+        per_patient = latest_versions(spark.read.parquet(counts_out), "_bucket").select(
             keyed_token("patient", key).alias("patient_token"), "encounters", "readmissions"
         )
         gold = R.cohort_summary(per_patient, silver)

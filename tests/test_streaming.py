@@ -39,7 +39,8 @@ def test_encounter_gaps_stream_places_late_lines(spark, scratch):
         stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet")
         S.await_all([S.run_encounter_gaps_stream(stream, bronze, out, ck, buckets=8)])
     expected = R.encounter_gaps(spark.read.parquet(SOURCE + "/encounter_extract.parquet"))
-    assert rows_of(spark.read.parquet(out).select(*R.GAP_COLUMNS)) == rows_of(expected)
+    got = S.latest_versions(spark.read.parquet(out), "_bucket").select(*R.GAP_COLUMNS)
+    assert rows_of(got) == rows_of(expected)
 
 
 def test_readmission_stream_ends_equal_to_the_batch_summary(spark, scratch):
@@ -91,7 +92,7 @@ def test_erasure_stream_ends_equal_to_erasing_all_requests(spark, scratch):
     expected = erase_by_key(deidentify(tagged, DeidPolicy(), ctx.require_key(), carry=("_raw",)), subjects, "_raw").drop("_raw")
     got = spark.table(table).drop(S.ERASURE_KEY)
     assert rows_of(got) == rows_of(expected)
-    assert spark.read.parquet(scratch + "/log").count() == 3
+    assert S.erasure_stream_log(spark, scratch + "/log").count() == 3
 
 
 def test_trail_streams_end_equal_to_the_batch_jobs(spark, scratch):
@@ -129,3 +130,13 @@ def test_finished_streams_recover_their_tables_in_a_fresh_catalog(spark):
         # A new session's catalog knows nothing; dropping the external table leaves its files.
         spark.sql(f"DROP TABLE IF EXISTS {lake.table(table)}")
         assert rows_of(job(spark, source)) == first, table
+
+
+def test_a_replayed_batch_supersedes_the_failed_attempt(spark, scratch):
+    # A first attempt of batch 0 that stopped after landing only half of its lines.
+    enc = spark.read.parquet(SOURCE + "/encounter_extract.parquet")
+    half = enc.limit(enc.count() // 2)
+    S._land_encounters(half, 0, scratch + "/bronze", 8)
+    history, _ = S._land_encounters(enc, 0, scratch + "/bronze", 8)
+    assert history.drop("_bucket", "_batch").count() == enc.count()
+    assert rows_of(history.drop("_bucket", "_batch")) == rows_of(enc)
