@@ -3,9 +3,9 @@
 Stages run in order: quarantine (appended first), silver (staged in a version folder that
 nothing reads yet), gate (the 8-rule suite on the staged data), then — only if the gate
 passed — publish silver by repointing its catalog table, replace consent, create both views
-and overwrite gold.  A failed gate publishes nothing, so silver, consent and gold keep their
-previous versions; a crash between stages leaves the staged folder unreferenced, never a
-half-written published table.
+and publish a new gold version.  A failed gate publishes nothing, so silver, consent and gold
+keep their previous versions; a crash between stages leaves the staged folder unreferenced,
+never a half-written published table.
 """
 
 from __future__ import annotations
