@@ -12,6 +12,7 @@ plans and event logs of tokenizing jobs as sensitive.
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 
 from pyspark.sql import Column, SparkSession
@@ -23,8 +24,6 @@ KEY_BYTES = 32
 
 def _pads(key: bytes) -> tuple[str, str]:
     if len(key) > BLOCK_SIZE:
-        import hashlib
-
         key = hashlib.sha256(key).digest()
     key = key.ljust(BLOCK_SIZE, b"\x00")
     inner = bytes(b ^ 0x36 for b in key)
