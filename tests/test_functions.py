@@ -86,3 +86,10 @@ def test_tokens_do_not_depend_on_partitioning(spark, key):
 def test_random_tokens_are_distinct(spark):
     got = [r[0] for r in spark.range(500).select(random_token()).collect()]
     assert len(set(got)) == 500 and all(t == t.lower() for t in got)
+
+
+def test_hmac_with_a_key_longer_than_a_block(spark):
+    long_key = bytes(range(100))  # made up for the test
+    values = ["a", "patient-1"]
+    got = [r[0] for r in one_column(spark, values).select(hmac_sha256_hex(F.col("v"), long_key)).collect()]
+    assert got == [hmac.new(long_key, v.encode("utf-8"), hashlib.sha256).hexdigest() for v in values]
