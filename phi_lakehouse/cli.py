@@ -78,6 +78,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line, runs the job and prints the first rows of its result."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="phi_lakehouse", description="Run one lakehouse job.")
     parser.add_argument("job", choices=sorted(known))

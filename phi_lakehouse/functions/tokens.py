@@ -62,6 +62,7 @@ def random_token() -> Column:
 
 
 def new_key() -> bytes:
+    """A fresh random tokenization key."""
     return secrets.token_bytes(KEY_BYTES)
 
 

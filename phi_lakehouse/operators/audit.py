@@ -22,6 +22,7 @@ FOLDER_DAY = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
 
 
 def is_log_object(key: str | Column = "object_key") -> Column:
+    """Whether an object is a log file (``*.json.gz``), not a partial upload or a note."""
     col = F.col(key) if isinstance(key, str) else key
     return col.endswith(LOG_SUFFIX)
 

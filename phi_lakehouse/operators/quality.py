@@ -43,38 +43,47 @@ class Check:
 
 
 def absent(column: str) -> Check:
+    """The column is absent (names compared case-insensitively)."""
     return Check("absent", f"column '{column}' absent", column)
 
 
 def max_length(column: str, n: int, name: str | None = None) -> Check:
+    """Non-null values are at most ``n`` characters long."""
     return Check("max_length", name or f"{column} values <= {n} chars", column, n)
 
 
 def not_null(column: str, name: str | None = None) -> Check:
+    """The column has no NULL."""
     return Check("not_null", name or f"{column} not null", column)
 
 
 def divisible(column: str, by: int, name: str | None = None) -> Check:
+    """Non-null values are multiples of ``by``."""
     return Check("divisible", name or f"{column} divisible by {by}", column, by)
 
 
 def matches(column: str, pattern: str, name: str | None = None) -> Check:
+    """Non-null values match ``pattern`` as a whole."""
     return Check("matches", name or f"{column} matches {pattern}", column, pattern)
 
 
 def row_count_positive(name: str = "row count > 0") -> Check:
+    """The table has at least one row."""
     return Check("row_count", name)
 
 
 def in_set(column: str, values: Sequence[str], name: str | None = None) -> Check:
+    """Non-null values are one of ``values``, compared exactly."""
     return Check("in_set", name or f"{column} in {list(values)}", column, tuple(values))
 
 
 def completeness_above(column: str, threshold: float, name: str | None = None) -> Check:
+    """The non-null share of the column is strictly above ``threshold``."""
     return Check("completeness", name or f"completeness {column} > {threshold}", column, threshold)
 
 
 def column_count(n: int, name: str | None = None) -> Check:
+    """The table has exactly ``n`` columns."""
     return Check("column_count", name or f"column count = {n}", None, n)
 
 

@@ -24,6 +24,7 @@ class UnknownRole(LookupError):
 
 
 def project(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Exactly ``columns``, in that order."""
     return df.select(*[F.col(c) for c in columns])
 
 

@@ -50,6 +50,7 @@ def quarantine_frame(ctx: JobContext) -> DataFrame:
 
 
 def empty_quarantine(spark: SparkSession) -> DataFrame:
+    """An empty table with the quarantine's columns, for runs that quarantine nothing."""
     schema = StructType(
         list(PATIENT_RAW_SCHEMA.fields)
         + [StructField("quarantine_reason", StringType()), StructField("quarantine_ts", TimestampType())]

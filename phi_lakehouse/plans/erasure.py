@@ -87,6 +87,7 @@ def erase_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def erase_encounters(ctx: JobContext, subjects: DataFrame) -> tuple[DataFrame, int, int]:
+    """Publishes raw encounters without the requesting subjects; returns (table, rows before, removed)."""
     enc = ctx.read("encounter_extract")
     before, removed = _before_and_removed(enc, subjects, "PATIENT")
     kept = E.erase_by_key(enc, subjects, "PATIENT")

@@ -33,6 +33,7 @@ ENCOUNTER_FIELDS = (
 
 
 def text_schema(names: tuple[str, ...] | list[str]) -> StructType:
+    """A schema of nullable text columns with the given names."""
     return StructType([StructField(n, StringType(), True) for n in names])
 
 

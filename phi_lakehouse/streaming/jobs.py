@@ -83,6 +83,7 @@ def stream_checkpoint(ctx: JobContext, name: str) -> str:
 
 
 def stream_output(ctx: JobContext, name: str, part: str) -> str:
+    """Folder of one part (bronze, output, log, …) of a stream's state in the lakehouse."""
     return ctx.lakehouse.path("streams", f"{name}/{part}")
 
 
@@ -232,6 +233,7 @@ def erasure_requests_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_bucket(patient: str, buckets: int) -> F.Column:
+    """Bucket of a patient value: a hash modulo the bucket count (NULL patients share one)."""
     return F.pmod(F.xxhash64(F.col(patient)), F.lit(buckets)).cast("int")
 
 
