@@ -48,6 +48,7 @@ from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
 _VERSION = "_version"
+_COMMITS = "_commits"
 ERASURE_KEY = "erasure_key"
 
 
@@ -252,10 +253,13 @@ def attempt_version() -> str:
 
 
 def _append_version(df: DataFrame, path: str, *partition_cols: str, version: str) -> None:
-    """Appends ``df`` as version ``version`` of its partitions; nothing is overwritten.
+    """Appends ``df`` as version ``version`` of its partitions, then records the version as
+    committed; nothing is overwritten.
 
     The rebalance hint clusters rows by partition, so a folder gets few files per batch, and
-    lets adaptive execution split a partition that holds a hot patient's bucket.
+    lets adaptive execution split a partition that holds a hot patient's bucket.  The commit
+    record is written only after every file of the version is in place, so readers never
+    take a version that a failed attempt left half-written.
     """
     (
         df.withColumn(_VERSION, F.lit(version))
@@ -264,10 +268,27 @@ def _append_version(df: DataFrame, path: str, *partition_cols: str, version: str
         .partitionBy(*partition_cols, _VERSION)
         .parquet(path)
     )
+    record = df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1)
+    record.write.mode("errorifexists").text(f"{path}/{_COMMITS}/{version}")
 
 
-def latest_versions(df: DataFrame, *group_cols: str) -> DataFrame:
-    """Rows of the newest ``_version`` within each group: later attempts supersede earlier ones."""
+def committed_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The versions recorded as committed under ``path`` (one small row each)."""
+    try:
+        return spark.read.text(f"{path}/{_COMMITS}/*").select(F.col("value").alias(_VERSION))
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], f"{_VERSION} string")
+        raise
+
+
+def latest_versions(df: DataFrame, *group_cols: str, committed_under: str | None = None) -> DataFrame:
+    """Rows of the newest ``_version`` within each group: later attempts supersede earlier ones.
+
+    With ``committed_under``, only versions recorded as committed there are considered.
+    """
+    if committed_under is not None:
+        df = df.join(committed_versions(df.sparkSession, committed_under), _VERSION, "left_semi")
     newest = df.groupBy(*group_cols).agg(F.max(_VERSION).alias(_VERSION))
     return df.join(newest, [*group_cols, _VERSION], "left_semi").drop(_VERSION)
 
@@ -289,7 +310,7 @@ def _land_encounters(batch: DataFrame, batch_id: int, bronze: str, buckets: int)
     _append_version(rows, bronze, "_bucket", "_batch", version=attempt_version())
     touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
     landed = spark.read.parquet(bronze).where(F.col("_bucket").isin(touched))
-    return latest_versions(landed, "_batch"), touched
+    return latest_versions(landed, "_batch", committed_under=bronze), touched
 
 
 def run_encounter_gaps_stream(
@@ -324,7 +345,7 @@ def encounter_gaps_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         ]
     )
-    return latest_versions(spark.read.parquet(out), "_bucket").select(*R.GAP_COLUMNS)
+    return latest_versions(spark.read.parquet(out), "_bucket", committed_under=out).select(*R.GAP_COLUMNS)
 
 
 PATIENT_COUNTS_SCHEMA = "patient string, encounters bigint, readmissions bigint, _bucket int"
@@ -352,7 +373,7 @@ def run_readmission_stream(
             "_bucket", patient_bucket("patient", buckets)
         )
         _append_version(counts, counts_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
-        per_patient = latest_versions(spark.read.parquet(counts_out), "_bucket").select(
+        per_patient = latest_versions(spark.read.parquet(counts_out), "_bucket", committed_under=counts_out).select(
             keyed_token("patient", key).alias("patient_token"), "encounters", "readmissions"
         )
         gold = R.cohort_summary(per_patient, silver)

@@ -39,7 +39,7 @@ def test_encounter_gaps_stream_places_late_lines(spark, scratch):
         stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet")
         S.await_all([S.run_encounter_gaps_stream(stream, bronze, out, ck, buckets=8)])
     expected = R.encounter_gaps(spark.read.parquet(SOURCE + "/encounter_extract.parquet"))
-    got = S.latest_versions(spark.read.parquet(out), "_bucket").select(*R.GAP_COLUMNS)
+    got = S.latest_versions(spark.read.parquet(out), "_bucket", committed_under=out).select(*R.GAP_COLUMNS)
     assert rows_of(got) == rows_of(expected)
 
 
@@ -140,3 +140,15 @@ def test_a_replayed_batch_supersedes_the_failed_attempt(spark, scratch):
     history, _ = S._land_encounters(enc, 0, scratch + "/bronze", 8)
     assert history.drop("_bucket", "_batch").count() == enc.count()
     assert rows_of(history.drop("_bucket", "_batch")) == rows_of(enc)
+
+
+def test_uncommitted_versions_are_never_read(spark, scratch):
+    # Data files of a version whose writer failed before recording its commit.
+    out = scratch + "/out"
+    good = spark.createDataFrame([(1, "a")], "_bucket int, v string")
+    S._append_version(good, out, "_bucket", version="000000000001-a")
+    spark.createDataFrame([(1, "partial", "000000000002-b")], "_bucket int, v string, _version string").write.mode(
+        "append"
+    ).partitionBy("_bucket", "_version").parquet(out)
+    got = S.latest_versions(spark.read.parquet(out), "_bucket", committed_under=out)
+    assert [r["v"] for r in got.collect()] == ["a"]
