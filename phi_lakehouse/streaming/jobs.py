@@ -11,8 +11,8 @@ a file.  Outputs use one of three exactly-once patterns:
   result as a new version folder and repoints a catalog table to it;
 * **re-sequencing with late lines** (encounter gaps, the readmission summary) keeps the
   encounters seen so far in a bronze folder partitioned by patient bucket and batch id.  A
-  batch appends its lines, recomputes the buckets it touched and appends a new version of
-  just those output buckets; readers take the newest version of each bucket (and the newest
+  batch appends its lines, re-sequences only the patients it touched, and appends a new
+  version of just their buckets (other patients' rows carried over unchanged); readers take the newest version of each bucket (and the newest
   attempt of each bronze batch), so a replay supersedes a failed attempt and nothing is ever
   overwritten or deleted.  A late line lands in its patient's order and revises the row after
   it.
@@ -313,19 +313,42 @@ def _land_encounters(batch: DataFrame, batch_id: int, bronze: str, buckets: int)
     return latest_versions(landed, "_batch", committed_under=bronze), touched
 
 
+def _carry_and_recompute(
+    spark: SparkSession, out: str, batch_id: int, touched_buckets: list[int], touched: DataFrame, recomputed: DataFrame
+) -> DataFrame:
+    """The new version of the touched buckets: recomputed rows of the touched patients plus,
+    unchanged, the other patients' rows from the newest committed version of earlier batches."""
+    try:
+        earlier = spark.read.parquet(out).where(
+            F.col("_bucket").isin(touched_buckets) & (F.col(_VERSION) < F.lit(f"{batch_id:012d}"))
+        )
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return recomputed
+    previous = latest_versions(earlier, "_bucket", committed_under=out)
+    kept = previous.join(touched, previous["patient"].eqNullSafe(touched["_touched"]), "left_anti")
+    return kept.unionByName(recomputed)
+
+
 def run_encounter_gaps_stream(
     encounters: DataFrame, bronze: str, gaps_out: str, checkpoint: str, buckets: int | None = None,
     trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Keeps per-encounter gaps current; touched buckets are re-sequenced each batch."""
+    """Keeps per-encounter gaps current.  Only patients with new lines are re-sequenced; the
+    other patients of their buckets are carried over from the previous version."""
     buckets = buckets or default_buckets(encounters.sparkSession)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history, touched = _land_encounters(batch, batch_id, bronze, buckets)
-        if not touched:
+        spark = batch.sparkSession
+        history, touched_buckets = _land_encounters(batch, batch_id, bronze, buckets)
+        if not touched_buckets:
             return
-        gaps = R.encounter_gaps(history.drop("_batch")).withColumn("_bucket", patient_bucket("patient", buckets))
-        _append_version(gaps, gaps_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
+        touched = batch.select(F.col("PATIENT").alias("_touched")).distinct()
+        mine = history.join(touched, history["PATIENT"].eqNullSafe(touched["_touched"]), "left_semi")
+        recomputed = R.encounter_gaps(mine.drop("_batch")).withColumn("_bucket", patient_bucket("patient", buckets))
+        new_version = _carry_and_recompute(spark, gaps_out, batch_id, touched_buckets, touched, recomputed)
+        _append_version(new_version, gaps_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
 
     return _writer(encounters, checkpoint, trigger).foreachBatch(apply).start()
 
@@ -359,20 +382,24 @@ def run_readmission_stream(
     ctx: JobContext, encounters: DataFrame, silver: DataFrame, bronze: str, counts_out: str, gold_table: str,
     gold_base: str, checkpoint: str, buckets: int | None = None, trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Keeps the gold summary current: touched buckets' per-patient counts are recomputed,
-    then gold is rebuilt from all per-patient counts (one row per patient) and silver."""
+    """Keeps the gold summary current: per-patient counts are recomputed for patients with new
+    lines (others are carried over), then gold is rebuilt from all per-patient counts (one row
+    per patient) and silver."""
     key = ctx.require_key()
     buckets = buckets or default_buckets(ctx.spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        history, touched = _land_encounters(batch, batch_id, bronze, buckets)
-        if not touched:
+        history, touched_buckets = _land_encounters(batch, batch_id, bronze, buckets)
+        if not touched_buckets:
             return
-        counts = R.patient_counts(R.encounter_gaps(history.drop("_batch"))).withColumn(
+        touched = batch.select(F.col("PATIENT").alias("_touched")).distinct()
+        mine = history.join(touched, history["PATIENT"].eqNullSafe(touched["_touched"]), "left_semi")
+        recomputed = R.patient_counts(R.encounter_gaps(mine.drop("_batch"))).withColumn(
             "_bucket", patient_bucket("patient", buckets)
         )
-        _append_version(counts, counts_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
+        new_version = _carry_and_recompute(spark, counts_out, batch_id, touched_buckets, touched, recomputed)
+        _append_version(new_version, counts_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
         per_patient = latest_versions(spark.read.parquet(counts_out), "_bucket", committed_under=counts_out).select(
             keyed_token("patient", key).alias("patient_token"), "encounters", "readmissions"
         )
