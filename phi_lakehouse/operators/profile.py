@@ -340,36 +340,44 @@ def identifier_candidates(
 ) -> DataFrame:
     """Per column: non-null values, distinct share, share of identifier-shaped values, flag.
 
-    A column is flagged when its name is a known identifier, when almost every value is
-    distinct, or when most values look like an identifier.
+    A column is flagged when its name is a known identifier, when most values look like an
+    identifier, or when almost every value is distinct and the values are mostly not numbers
+    (near-unique measurements such as money amounts are not identifiers by themselves).
     """
+    value = F.col("value")
     shape = F.lit(False)
     for s in shapes:
-        shape = shape | whole_match(F.col("value"), s)
+        shape = shape | whole_match(value, s)
     per_value = (
         long_form(df)
-        .where(F.col("value").isNotNull())
+        .where(value.isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .select("column_name", "_n", F.coalesce(shape, F.lit(False)).alias("_shape"))
+        .select(
+            "column_name",
+            "_n",
+            F.coalesce(shape, F.lit(False)).alias("_shape"),
+            strict_double(value).isNotNull().alias("_number"),
+        )
     )
     stats = per_value.groupBy("column_name").agg(
         F.sum("_n").alias("non_null"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(F.col("_shape"), F.col("_n")).otherwise(0)).alias("_shaped"),
+        F.sum(F.when(F.col("_number"), F.col("_n")).otherwise(0)).alias("_numbers"),
     )
     order = _all_columns(df, df.columns)
     joined = order.join(stats, "column_name", "left")
     non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint")
     distinct_share = F.when(non_null > 0, F.col("_distinct").cast("double") / non_null.cast("double"))
     pattern_share = F.when(non_null > 0, F.col("_shaped").cast("double") / non_null.cast("double"))
+    number_share = F.when(non_null > 0, F.col("_numbers").cast("double") / non_null.cast("double"))
     flagged = (
         F.lower(F.col("column_name")).isin(*[n.lower() for n in names])
-        | F.coalesce(distinct_share >= F.lit(distinct_threshold), F.lit(False))
         | F.coalesce(pattern_share >= F.lit(shape_threshold), F.lit(False))
+        | F.coalesce((distinct_share >= F.lit(distinct_threshold)) & (number_share < F.lit(0.5)), F.lit(False))
     )
     return joined.orderBy("ordinal").select(
         "column_name", non_null.alias("non_null"), distinct_share.alias("distinct_share"),
         pattern_share.alias("pattern_share"), flagged.alias("flagged"),
     )
-
