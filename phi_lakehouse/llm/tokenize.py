@@ -188,6 +188,7 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", into: str
     """
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
     kept = encoded.drop(into)
+    names = [*kept.columns, into]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
@@ -196,7 +197,7 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", into: str
                 None if packed is None else b"".join(map(token, np.frombuffer(packed, "<u4").tolist()))
                 for packed in batch.column(ids).to_pylist()
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*kept.columns, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
 
     return kept.mapInArrow(apply, StructType([*kept.schema, StructField(into, BinaryType())]))
 
