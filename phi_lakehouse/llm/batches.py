@@ -6,8 +6,11 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phi_lakehouse.session import checkpoint_root
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of an input folder."""
@@ -19,6 +22,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of one batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def with_results(
     rows: DataFrame,
     key: str,
@@ -35,9 +45,27 @@ def with_results(
     names = [field.name for field in results]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [value or "" for value in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *function(texts)], names=[key, *names])
 
     schema = StructType([rows.schema[key], *results])
     return pruned.mapInArrow(apply, schema)
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The same rows, written once to the session's checkpoint folder.
+
+    What follows reads the files, so it sees the same rows however often it runs, also after
+    an executor is lost.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """``rows`` with a hint to broadcast them if they are ``at_most`` so many, else as they are.
+
+    ``rows`` should be cheap to count, as saved rows are.
+    """
+    return F.broadcast(rows) if rows.limit(at_most + 1).count() <= at_most else rows
