@@ -154,12 +154,19 @@ def _send_triggers(buckets: int) -> Callable[[pa.Table], pa.Table]:
     return send
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted known ones; quickest for sorted values."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _find_shared(table: pa.Table) -> pa.Table:
     sent = [np.frombuffer(t, np.uint32) for t in table.column("triggers").to_pylist()]
     every = np.sort(np.concatenate(sent))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
     rows = [
-        {"bucket": bucket, "block": block, "triggers": np.unique(own[np.isin(own, shared)]).tobytes()}
+        {"bucket": bucket, "block": block, "triggers": np.unique(own[_among(own, shared)]).tobytes()}
         for bucket, block, own in zip(table.column("bucket").to_pylist(), table.column("block").to_pylist(), sent)
     ]
     return _packed([r for r in rows if r["triggers"]], _TRIGGERS)
@@ -171,11 +178,15 @@ def _send_phrases(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             return _packed([], _PHRASES)
         ids, _, parse = _read_block(table)
         block = table.column("block")[0].as_py()
-        of_bucket = dict(zip(shared.column("bucket").to_pylist(), shared.column("triggers").to_pylist()))
+        known = np.sort(np.concatenate([
+            np.frombuffer(t, np.uint32).astype(np.uint64) | np.uint64(b << 32)
+            for b, t in zip(shared.column("bucket").to_pylist(), shared.column("triggers").to_pylist())
+        ]))
+        told = (parse.trigger % np.uint64(buckets)) << np.uint64(32) | parse.trigger >> np.uint64(32)
+        matters = np.flatnonzero(_among(told, known))
         rows = []
-        for bucket, at in _by_bucket(parse.trigger, buckets):
-            known = np.frombuffer(of_bucket.get(bucket, b""), np.uint32)
-            chosen = at[np.isin((parse.trigger[at] >> np.uint64(32)).astype(np.uint32), known)]
+        for bucket, at in _by_bucket(parse.trigger[matters], buckets):
+            chosen = matters[at]
             smallest, phrases = _smallest_docs(parse, ids, chosen)
             if smallest:
                 trigger = dict(zip(phrases, parse.trigger[chosen].tolist()))
@@ -247,7 +258,7 @@ def _covered(parse: Parse, ids: np.ndarray, copies: pa.Table) -> np.ndarray:
         for name, kind in (("triggers", np.uint64), ("phrases", np.uint64), ("starts", np.int64), ("ends", np.int64))
     }
     values, several = _shared_in_block(parse.trigger, parse.doc)
-    chosen = np.flatnonzero(np.isin(parse.trigger, np.concatenate([values[several], told["triggers"]])))
+    chosen = np.flatnonzero(_among(parse.trigger, np.unique(np.concatenate([values[several], told["triggers"]]))))
     smallest, phrases = _smallest_docs(parse, ids, chosen)
     spans: dict[int, list[tuple[int, int]]] = {}
     for phrase, start, end in zip(told["phrases"].tolist(), told["starts"].tolist(), told["ends"].tolist()):
