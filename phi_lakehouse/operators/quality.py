@@ -292,7 +292,7 @@ def rule_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def gate(results: DataFrame) -> None:
     """Raises ``ValidationFailed`` when any result row has ``success`` false."""
     failed = results.where(~F.coalesce(F.col("success"), F.lit(False)))
-    names = [r[0] for r in failed.select(failed.columns[1]).limit(50).collect()]
+    names = [r[0] for r in failed.select(failed.columns[1]).collect()]
     if names:
         raise ValidationFailed("failed checks: " + ", ".join(names))
 

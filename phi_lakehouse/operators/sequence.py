@@ -9,15 +9,13 @@ One patient may hold a large share of all encounters, so that task would carry i
    spread over many contiguous segments.
 2. One window over ``(segment, key)`` gives every row its in-segment predecessor, its rank in
    the segment and the segment's last value.
-3. Only the first row of each (segment, key) lacks a predecessor there.  Those rows form a
-   table of at most one row per key and segment; ``lag`` of the segment's last value over it,
-   per key and ordered by segment, supplies the missing predecessor.  Even a hot key has only
-   as many rows there as it has segments.
-4. The first rows and the other rows are put back together with a union; nothing is joined.
-
-All steps are built-in operators.  The input is shuffled twice (range, then hash on
-(segment, key)); both union branches read that one hash shuffle (adaptive execution reuses
-it), and the first-row table is shuffled once more but is small.
+3. Only the first row of each (segment, key) lacks a predecessor there.  ``lag`` of the
+   segment's last value over these first rows, per key and ordered by segment, supplies it.
+   Even a hot key has only as many first rows as it has segments.
+
+All steps are built-in operators in one plan, so the sampled segments are made once and every
+row is seen in the segment that it is in.  The input is shuffled three times: by range, by
+(segment, key), and with the first rows of each key put together.
 """
 
 from __future__ import annotations
@@ -76,11 +74,10 @@ def previous_in_order(
         F.row_number().over(w_local).alias(_RN),
         F.last(value).over(w_whole).alias(_LAST),
     )
-    cols = [F.col(c) for c in df.columns]
-    rest = local.where(F.col(_RN) > 1).select(*cols, F.when(~no_key, F.col(_LOCAL)).alias(out))
-    carried = F.lag(_LAST).over(Window.partitionBy(key).orderBy(_SEG))
-    firsts = local.where(F.col(_RN) == 1).select(*cols, F.when(~no_key, carried).alias(out))
-    return rest.unionByName(firsts)
+    # First rows of all segments of a key stand together; every other row stays with its segment.
+    firsts = Window.partitionBy(key, F.when(F.col(_RN) > 1, F.col(_SEG))).orderBy(_SEG)
+    previous = F.when(F.col(_RN) > 1, F.col(_LOCAL)).otherwise(F.lag(_LAST).over(firsts))
+    return local.withColumn(_CARRY, previous).select(*[F.col(c) for c in df.columns], F.when(~no_key, F.col(_CARRY)).alias(out))
 
 
 def running_total(
@@ -98,20 +95,19 @@ def running_total(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(key).asc_nulls_first(), F.col(order_by).asc_nulls_first()]
     segmented = df.repartitionByRange(n, *order).withColumn(_SEG, F.spark_partition_id())
-    w_local = (
-        Window.partitionBy(_SEG, key)
-        .orderBy(F.col(order_by).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = segmented.withColumn(_RN, F.sum(weight).over(w_local))
-    before = Window.partitionBy(key).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        segmented.groupBy(_SEG, key)
-        .agg(F.sum(weight).alias("_seg_total"))
-        .select(_SEG, key, F.coalesce(F.sum("_seg_total").over(before), F.lit(0)).alias(_CARRY))
+    segment = Window.partitionBy(_SEG, key)
+    in_order = segment.orderBy(F.col(order_by).asc_nulls_first())
+    local = segmented.select(
+        "*",
+        F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(_LOCAL),
+        F.row_number().over(in_order).alias(_RN),
+        F.sum(weight).over(segment).alias(_LAST),
     )
-    joined = local.join(offsets, [_SEG, key], "left")
-    return joined.select(*[F.col(c) for c in df.columns], (F.col(_CARRY) + F.col(_RN)).alias(out))
+    # The first row of a segment gets the totals of the key's earlier segments and shares them.
+    firsts = Window.partitionBy(key, F.when(F.col(_RN) > 1, F.col(_SEG))).orderBy(_SEG)
+    earlier = F.when(F.col(_RN) == 1, F.sum(_LAST).over(firsts.rowsBetween(Window.unboundedPreceding, -1)))
+    shared = local.withColumn(_CARRY, earlier).withColumn(_CARRY, F.coalesce(F.max(_CARRY).over(segment), F.lit(0)))
+    return shared.select(*[F.col(c) for c in df.columns], (F.col(_CARRY) + F.col(_LOCAL)).alias(out))
 
 
 def rank_within(df: DataFrame, key: str, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -8,22 +8,27 @@ projections of the scan, so neither needs a shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from phi_lakehouse.functions.patterns import UUID_LOWER
 from phi_lakehouse.functions.tokens import keyed_token
 from phi_lakehouse.operators.deid import SILVER_COLUMNS, DeidPolicy, deidentify
 from phi_lakehouse.operators.ingest import drop_overflow, malformed_predicate, split_malformed, stamp_quarantine
 from phi_lakehouse.operators.quality import no_raw_ids
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_RAW_SCHEMA
-from phi_lakehouse.sources.sinks import append_if_any
+from phi_lakehouse.sources.sinks import append_if_any, set_properties, table_properties
 
 SILVER_TABLE = "patients"
 UNLINKED_EXPORT = "patients_unlinked"
+#: Table property that names the inputs a silver version was built from.
+BUILT_FROM = "phi_lakehouse.built_from"
+ERASED = "erased_subjects"
 
 
 @dataclass
@@ -43,6 +48,39 @@ def silver_frame(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DataFram
     return deidentify(drop_overflow(clean), policy, key)
 
 
+def silver_without_erased(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DataFrame:
+    """Silver patients without the subjects that earlier erasures recorded."""
+    clean, _ = split_malformed(ctx.read("patient_extract"))
+    token = keyed_token(F.lower(F.col("id")), ctx.require_key())
+    kept = drop_overflow(clean).join(erased_subjects(ctx), token == F.col(ERASED), "left_anti")
+    return deidentify(kept, policy, ctx.require_key() if policy.token == "keyed" else None)
+
+
+def erased_subjects(ctx: JobContext) -> DataFrame:
+    """Keyed tokens of all subjects that were ever erased; raw ids are not kept."""
+    try:
+        return ctx.spark.read.schema(f"{ERASED} string").parquet(ctx.lakehouse.path("logs", ERASED)).distinct()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return ctx.spark.createDataFrame([], f"{ERASED} string")
+
+
+def record_erased(ctx: JobContext, subjects: DataFrame, subject: str) -> None:
+    """Adds subjects (lower-case raw ids) to the register that later refreshes honour."""
+    tokens = subjects.select(keyed_token(subject, ctx.require_key()).alias(ERASED)).distinct()
+    append_if_any(tokens, ctx.lakehouse.path("logs", ERASED))
+
+
+def quarantine_without_erased(ctx: JobContext) -> DataFrame:
+    """This run's malformed lines that name no erased subject in any part of any field."""
+    bad = quarantine_frame(ctx)
+    line = F.lower(F.concat_ws(",", *[F.col(f.name) for f in PATIENT_RAW_SCHEMA]))
+    named = bad.select(F.sha2(line, 256).alias("_line"), F.explode(F.regexp_extract_all(line, F.lit(UUID_LOWER), F.lit(0))).alias("_id"))
+    hits = named.join(erased_subjects(ctx), keyed_token("_id", ctx.require_key()) == F.col(ERASED), "left_semi")
+    return bad.join(hits.select("_line").distinct(), F.sha2(line, 256) == F.col("_line"), "left_anti")
+
+
 def quarantine_frame(ctx: JobContext) -> DataFrame:
     """This run's malformed lines with reason and run time."""
     _, bad = split_malformed(ctx.read("patient_extract"))
@@ -58,10 +96,10 @@ def empty_quarantine(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append_quarantine(ctx: JobContext) -> DataFrame:
+def append_quarantine(ctx: JobContext, lines: DataFrame | None = None) -> DataFrame:
     """Appends this run's malformed lines to quarantine and returns exactly those rows."""
     path = ctx.lakehouse.quarantine_patients
-    wrote = append_if_any(quarantine_frame(ctx), path)
+    wrote = append_if_any(quarantine_frame(ctx) if lines is None else lines, path)
     if not wrote:
         return empty_quarantine(ctx.spark)
     return ctx.spark.read.parquet(path).where(F.col("quarantine_ts") == ctx.run_ts)
@@ -69,7 +107,32 @@ def append_quarantine(ctx: JobContext) -> DataFrame:
 
 def publish_silver(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DataFrame:
     """Publishes a new silver version, registered as the silver table, and returns the table."""
-    return ctx.publish(silver_frame(ctx, policy), "silver", SILVER_TABLE)
+    built_from = source_version(ctx, policy)
+    ctx.publish(silver_frame(ctx, policy), "silver", SILVER_TABLE)
+    set_properties(ctx.spark, ctx.lakehouse.table(SILVER_TABLE), {BUILT_FROM: built_from})
+    return ctx.spark.table(ctx.lakehouse.table(SILVER_TABLE))
+
+
+def source_version(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> str:
+    """A digest of what silver is made from: the extract's files, the policy and the key."""
+    meta = F.col("_metadata")
+    files = ctx.read("patient_extract").select(
+        F.xxhash64(meta["file_path"], meta["file_size"], meta["file_modification_time"]).alias("file")
+    )
+    total = files.distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    key = hashlib.sha256(ctx.require_key()).hexdigest()
+    return hashlib.sha256(f"{total} {policy} {key}".encode()).hexdigest()
+
+
+def current_silver(ctx: JobContext) -> DataFrame:
+    """The published silver table if it was built from today's inputs; else it is built now.
+
+    Readers use this, so they neither rewrite silver nor replace what an audit should judge.
+    """
+    name = ctx.lakehouse.table(SILVER_TABLE)
+    if ctx.spark.catalog.tableExists(name) and table_properties(ctx.spark, name).get(BUILT_FROM) == source_version(ctx):
+        return ctx.spark.table(name)
+    return publish_silver(ctx)
 
 
 def run_deidentification(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DeidRun:
@@ -111,7 +174,7 @@ def deidentified_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_no_raw_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """One result row: does any silver id equal a raw patient id (malformed lines included)?"""
     ctx = JobContext.open(spark, source_dir)
-    return no_raw_ids(silver_frame(ctx), ctx.read("patient_extract"), "id", "id")
+    return no_raw_ids(current_silver(ctx), ctx.read("patient_extract"), "id", "id")
 
 
 def ingest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,6 +199,7 @@ __all__ = [
     "DeidRun",
     "append_quarantine",
     "check_no_raw_ids",
+    "current_silver",
     "deidentified_encounters",
     "deidentify_patients",
     "deidentify_patients_unlinked",

@@ -17,9 +17,9 @@ from phi_lakehouse.operators import erasure as E
 from phi_lakehouse.operators.deid import DeidPolicy, deidentify
 from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import SILVER_TABLE
+from phi_lakehouse.plans.deidentify import BUILT_FROM, SILVER_TABLE, record_erased
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_FIELDS
-from phi_lakehouse.sources.sinks import append_if_any, publish_version
+from phi_lakehouse.sources.sinks import append_if_any, publish_version, set_properties
 
 RAW_ID = "_raw_id"
 
@@ -75,13 +75,18 @@ def erase_silver(ctx: JobContext, subjects: DataFrame) -> tuple[DataFrame, int,
         ctx.lakehouse.versioned("silver", "patients", ctx.run_id),
         _count_check(before, removed),
     )
+    set_properties(ctx.spark, ctx.lakehouse.table(SILVER_TABLE), {BUILT_FROM: "erasure"})
     return written, before, removed
 
 
 def erase_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver patients without any subject named in an erasure request."""
+    """Silver patients without any subject named in an erasure request.
+
+    The subjects are recorded first, so that scheduled refreshes leave them out from now on.
+    """
     ctx = JobContext.open(spark, source_dir)
     subjects = E.requested_subjects(ctx.read("erasure_requests"))
+    record_erased(ctx, subjects, E.SUBJECT)
     written, _, _ = erase_silver(ctx, subjects)
     return written
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from phi_lakehouse.operators import quality as Q
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import SILVER_TABLE, publish_silver
+from phi_lakehouse.plans.deidentify import SILVER_TABLE, current_silver
 from phi_lakehouse.sources.sinks import table_location
 
 
@@ -28,7 +28,7 @@ def _reported_suite(ctx: JobContext, checks: list[Q.Check], name: str) -> DataFr
 
     The rows are read back from the saved report, so the table is scanned once.
     """
-    silver = publish_silver(ctx)
+    silver = current_silver(ctx)
     source = table_location(ctx.spark, ctx.lakehouse.table(SILVER_TABLE))
     report = Q.audit_report(silver, Q.applicable(silver, checks), ctx.run_stamp, source)
     path = write_report(report, ctx.lakehouse.reports, f"{name}_{ctx.run_stamp}_{ctx.run_id[-8:]}")
@@ -57,14 +57,14 @@ def policy_audit_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_gate_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 8-rule gate over the silver table, read by name through the catalog."""
     ctx = JobContext.open(spark, source_dir)
-    silver = publish_silver(ctx)
+    silver = current_silver(ctx)
     return Q.rule_results(silver, Q.gate_checks())
 
 
 def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One report row for a PHI audit run, also saved as a JSON document."""
     ctx = JobContext.open(spark, source_dir)
-    silver = publish_silver(ctx)
+    silver = current_silver(ctx)
     source = table_location(spark, ctx.lakehouse.table(SILVER_TABLE))
     report = Q.audit_report(silver, Q.applicable(silver, Q.phi_audit_checks()), ctx.run_stamp, source)
     path = write_report(report, ctx.lakehouse.reports, f"validation_{ctx.run_stamp}_{ctx.run_id[-8:]}")
@@ -74,7 +74,7 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_job(spark: SparkSession, source_dir: str, policy: bool = False) -> DataFrame:
     """Runs an audit, saves its report, then raises ``ValidationFailed`` if any check failed."""
     ctx = JobContext.open(spark, source_dir)
-    silver = publish_silver(ctx)
+    silver = current_silver(ctx)
     checks = Q.policy_audit_checks() if policy else Q.phi_audit_checks()
     source = table_location(spark, ctx.lakehouse.table(SILVER_TABLE))
     report = Q.audit_report(silver, Q.applicable(silver, checks), ctx.run_stamp, source)
@@ -89,7 +89,7 @@ def audit_job(spark: SparkSession, source_dir: str, policy: bool = False) -> Dat
 def check_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns where the registered silver table and its data files disagree."""
     ctx = JobContext.open(spark, source_dir)
-    table = publish_silver(ctx)
+    table = current_silver(ctx)
     name = ctx.lakehouse.table(SILVER_TABLE)
     files = spark.read.parquet(table_location(spark, name))
     rows = Q.schema_drift(table.schema, files.schema)

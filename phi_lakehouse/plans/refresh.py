@@ -17,11 +17,13 @@ from phi_lakehouse.operators import quality as Q
 from phi_lakehouse.operators import readmission as R
 from phi_lakehouse.plans.consent import _replace_consent
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import SILVER_TABLE, append_quarantine, silver_frame
+from phi_lakehouse.plans.deidentify import (
+    BUILT_FROM, SILVER_TABLE, append_quarantine, quarantine_without_erased, silver_frame, silver_without_erased, source_version,
+)
 from phi_lakehouse.plans.views import create_views
 from phi_lakehouse.plans.quality import _SILVER_STATS
 from phi_lakehouse.plans.readmission import GOLD_TABLE, READMISSION_SUMMARY_SQL
-from phi_lakehouse.sources.sinks import register_table
+from phi_lakehouse.sources.sinks import register_table, set_properties
 
 STAGE_SCHEMA = "stage string, status string, row_count bigint"
 
@@ -30,16 +32,22 @@ class GateFailed(RuntimeError):
     """The gate rejected the staged silver table; nothing new was published."""
 
 
-def run_refresh(ctx: JobContext) -> tuple[DataFrame, bool]:
-    """Runs every stage and returns (stage report, gate passed)."""
+def run_refresh(ctx: JobContext, leave_out_erased: bool = False) -> tuple[DataFrame, bool]:
+    """Runs every stage and returns (stage report, gate passed).
+
+    With ``leave_out_erased``, subjects that were ever erased stay out of quarantine, silver
+    and all that is made from silver.
+    """
     spark = ctx.spark
     report: list[tuple[str, str, int | None]] = []
 
-    quarantined = append_quarantine(ctx).count()
+    quarantined = append_quarantine(ctx, quarantine_without_erased(ctx) if leave_out_erased else None).count()
     report.append(("quarantine", "written", quarantined))
 
     staged_path = ctx.lakehouse.versioned("silver", SILVER_TABLE, ctx.run_id)
-    silver_frame(ctx).write.mode("errorifexists").parquet(staged_path)
+    silver = silver_without_erased(ctx) if leave_out_erased else silver_frame(ctx)
+    built_from = "erasure" if leave_out_erased else source_version(ctx)
+    silver.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     silver_rows = staged.count()
 
@@ -52,6 +60,7 @@ def run_refresh(ctx: JobContext) -> tuple[DataFrame, bool]:
 
     ctx.lakehouse.ensure_database(spark)
     register_table(spark, ctx.lakehouse.table(SILVER_TABLE), staged_path)
+    set_properties(spark, ctx.lakehouse.table(SILVER_TABLE), {BUILT_FROM: built_from})
     silver = spark.table(ctx.lakehouse.table(SILVER_TABLE))
     report.append(("silver", "written", silver_rows))
     report.append(("gate", "passed", None))
@@ -85,9 +94,11 @@ def lakehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lakehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The refresh as a scheduled job: reports its stages, then fails if the gate failed."""
+    """The refresh as a scheduled job: reports its stages, then fails if the gate failed.
+
+    Subjects of earlier erasures do not come back."""
     ctx = JobContext.open(spark, source_dir)
-    report, passed = run_refresh(ctx)
+    report, passed = run_refresh(ctx, leave_out_erased=True)
     if not passed:
         raise GateFailed(f"gate failed in run {ctx.run_id}; nothing was published")
     return report

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phi_lakehouse.operators import views as V
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import SILVER_TABLE, publish_silver, silver_frame
+from phi_lakehouse.plans.deidentify import SILVER_TABLE, current_silver, silver_frame
 
 
 def create_views(ctx: JobContext) -> tuple[str, str]:
@@ -22,7 +22,7 @@ def create_views(ctx: JobContext) -> tuple[str, str]:
 def demographics_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Analyst view: id and the six demographic columns of silver patients."""
     ctx = JobContext.open(spark, source_dir)
-    publish_silver(ctx)
+    current_silver(ctx)
     demo, _ = create_views(ctx)
     return spark.table(demo)
 
@@ -30,7 +30,7 @@ def demographics_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def financials_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finance view: id, income and the two healthcare money columns."""
     ctx = JobContext.open(spark, source_dir)
-    publish_silver(ctx)
+    current_silver(ctx)
     _, fin = create_views(ctx)
     return spark.table(fin)
 

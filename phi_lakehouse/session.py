@@ -31,7 +31,9 @@ def warehouse_root(spark: SparkSession) -> str:
     root = _conf(spark, ROOT_CONF)
     if root:
         return root.rstrip("/")
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    warehouse = _conf(spark, "spark.sql.warehouse.dir")
+    if not warehouse:
+        raise ValueError(f"set {ROOT_CONF} or spark.sql.warehouse.dir to a folder that all machines share")
     return warehouse.rstrip("/") + "/phi_lakehouse"
 
 

@@ -90,6 +90,14 @@ def table_path(source_dir: str, name: str, extension: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{extension}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any file system that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
 
@@ -115,17 +123,15 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def scan_csv_lenient(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+def scan_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
     """The well-formed lines of a patient CSV export; malformed lines are skipped.
 
     Detection uses the overflow columns, so it holds whatever columns a later step selects.
-    ``limit`` optionally takes only the first lines, for a quick look; profiles run on all.
     """
     from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
 
     clean, _ = split_malformed(read_csv_with_overflow(spark, path))
-    clean = drop_overflow(clean)
-    return clean.limit(limit) if limit is not None else clean
+    return drop_overflow(clean)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -32,12 +32,26 @@ def append_if_any(df: DataFrame, path: str) -> bool:
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Registers (or repoints) an external Parquet catalog table at ``path``."""
-    if spark.catalog.tableExists(name):
+    """Registers (or repoints) an external Parquet catalog table at ``path``.
+
+    The table's columns are those of the files, so nothing in them stays out of sight.  When
+    they changed, the catalog entry is made anew with its properties; files are not touched.
+    """
+    create = f"CREATE TABLE {name} USING parquet LOCATION '{_quote(path)}'"
+    if not spark.catalog.tableExists(name):
+        spark.sql(create)
+    elif _columns(spark.table(name)) == _columns(spark.read.parquet(path)):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{_quote(path)}'")
+        properties = table_properties(spark, name)
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(create)
+        set_properties(spark, name, properties)
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema]
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -85,14 +99,17 @@ def mark_published(spark: SparkSession, version_path: str) -> None:
     marker.write.mode("errorifexists").text(f"{version_path}/{PUBLISHED_MARKER}")
 
 
-def latest_published(spark: SparkSession, versions_dir: str) -> str | None:
-    """The newest published version folder under ``versions_dir`` (names sort by age)."""
+def latest_published(spark: SparkSession, versions_dir: str, before: str | None = None) -> str | None:
+    """The newest published version folder under ``versions_dir`` (names sort by age), of
+    those whose name sorts before ``before`` if that is given."""
     try:
         markers = spark.read.text(f"{versions_dir.rstrip('/')}/*/{PUBLISHED_MARKER}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
+    if before is not None:
+        markers = markers.where(F.substring_index("value", "/", -1) < before)
     row = markers.agg(F.max("value")).first()
     return row[0] if row else None
 
@@ -109,6 +126,13 @@ def ensure_registered(spark: SparkSession, table: str, versions_dir: str) -> boo
     return True
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that jobs recorded on a catalog table, without the catalog's own."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    own = ("transient_lastDdlTime", "EXTERNAL", "numFiles", "totalSize")
+    return {r["key"]: r["value"] for r in rows if r["key"] not in own and not r["key"].startswith("spark.sql.")}
+
+
 def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
     """Records table properties (format version, target file size, …) on a catalog table."""
     if properties:

@@ -50,21 +50,14 @@ def read_trail_objects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRAIL_OBJECT_SCHEMA).parquet(path)
 
 
-# Folder levels between a trail's root and its day folders: logs prefix, account, service, region.
-DAY_PREFIX_GLOB = "*/*/*/*"
-
-
-def read_log_folder(
-    spark: SparkSession, root: str, day: _dt.date | None = None, prefix_glob: str = DAY_PREFIX_GLOB
-) -> DataFrame:
+def read_log_folder(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
     """Reads gzipped JSON log files under ``root`` as trail objects.
 
-    With ``day`` only that day's folders (``root/<prefix_glob>/yyyy/MM/dd/``) are listed, so
-    the listing itself is pruned to the day.  Only ``*.json.gz`` files are read, so partial
+    With ``day`` only files in that day's folders (``…/yyyy/MM/dd/``, however deep they lie)
+    are read; the condition is on the file's path, so Spark leaves the others out of the scan.  Only ``*.json.gz`` files are read, so partial
     uploads and notes in the same folders are skipped.  A missing day folder yields an empty
     table instead of an error.
     """
-    base = root.rstrip("/") + "/" + (f"{prefix_glob}/{day_folder(day)}" if day else "")
     reader = (
         spark.read.schema(LOG_DOCUMENT_SCHEMA)
         .option("multiLine", True)
@@ -73,9 +66,11 @@ def read_log_folder(
         .option("ignoreMissingFiles", True)
     )
     try:
-        docs = reader.json(base)
+        docs = reader.json(root)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], TRAIL_OBJECT_SCHEMA)
         raise
+    if day:
+        docs = docs.where(F.col("_metadata.file_path").contains("/" + day_folder(day)))
     return docs.select(F.col("_metadata.file_path").alias("object_key"), "Records")

@@ -42,8 +42,8 @@ from phi_lakehouse.operators.ingest import drop_overflow, split_malformed, stamp
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import silver_frame
 from phi_lakehouse.session import checkpoint_root, dataset_tag
-from phi_lakehouse.sources.raw import ENCOUNTER_RAW_SCHEMA, PATIENT_RAW_SCHEMA
-from phi_lakehouse.sources.sinks import ensure_registered, publish_version
+from phi_lakehouse.sources.raw import ENCOUNTER_RAW_SCHEMA, PATIENT_RAW_SCHEMA, is_folder, table_path
+from phi_lakehouse.sources.sinks import ensure_registered, latest_published, publish_version
 from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -55,8 +55,11 @@ ERASURE_KEY = "erasure_key"
 # --------------------------------------------------------------------------- sources
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str = "*", max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` whose names match ``name_glob``."""
+def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str = "*", max_files: int = 1000) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder`` whose names match ``name_glob``.
+
+    A micro-batch takes up to ``max_files`` of them; the rest follow in the next ones.
+    """
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", name_glob)
@@ -66,7 +69,13 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob:
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType) -> DataFrame:
-    """The input table ``name`` of a folder of Parquet tables, read as a stream of files."""
+    """The input table ``name`` of a folder of Parquet tables, read as a stream of files.
+
+    A table is a folder of files or a single file; a single one is picked from its folder by name.
+    """
+    path = table_path(source_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, "*.parquet")
     return file_stream(spark, source_dir, schema, f"{name}.parquet")
 
 
@@ -186,7 +195,9 @@ def run_erasure_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         subjects = requested_subjects(batch).select(keyed_token(F.col(SUBJECT), key).alias("_k")).distinct()
-        current = spark.table(table) if ensure_registered(spark, table, base + "/v") else silver_with_erasure_key(ctx)
+        # Counted against what earlier batches left, so a replayed batch logs what it removed.
+        earlier = latest_published(spark, base + "/v", before=f"{batch_id:012d}")
+        current = spark.read.parquet(earlier) if earlier else silver_with_erasure_key(ctx)
         hits = current.join(subjects, current[ERASURE_KEY] == subjects["_k"], "inner")
         removed, found = hits.agg(F.count(F.lit(1)), F.count_distinct("_k")).first()
         requested = subjects.count()
@@ -247,6 +258,23 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def kept_buckets(spark: SparkSession, bronze: str, buckets: int | None = None) -> int:
+    """The number of patient buckets of a stream, fixed by its first run.
+
+    It is stored beside the bronze copy, so a restart finds every patient in their bucket
+    whatever the session's settings are by then.
+    """
+    path = f"{bronze}/_buckets"
+    try:
+        return int(spark.read.text(path).first()[0])
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    chosen = buckets or default_buckets(spark)
+    spark.createDataFrame([(str(chosen),)], "value string").coalesce(1).write.text(path)
+    return chosen
+
+
 def attempt_version() -> str:
     """A stamp that sorts later for every later attempt: nanosecond time plus a random part."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -337,7 +365,7 @@ def run_encounter_gaps_stream(
 ) -> StreamingQuery:
     """Keeps per-encounter gaps current.  Only patients with new lines are re-sequenced; the
     other patients of their buckets are carried over from the previous version."""
-    buckets = buckets or default_buckets(encounters.sparkSession)
+    buckets = kept_buckets(encounters.sparkSession, bronze, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -386,7 +414,7 @@ def run_readmission_stream(
     lines (others are carried over), then gold is rebuilt from all per-patient counts (one row
     per patient) and silver."""
     key = ctx.require_key()
-    buckets = buckets or default_buckets(ctx.spark)
+    buckets = kept_buckets(ctx.spark, bronze, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

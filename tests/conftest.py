@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-# A fixed tokenization key, made up for the tests.
-TEST_KEY_HEX = "00112233445566778899aabbccddeeff00112233445566778899aabbccddeeff"
-
-
-def data_dir(name: str) -> str:
-    """A folder of the test tables: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from helpers import TEST_KEY_HEX
 
 
 @pytest.fixture(scope="session")

@@ -94,7 +94,7 @@ def test_events_are_dated_by_their_own_time(spark):
 def test_audit_jobs_read_log_folders_like_the_objects_table(spark, scratch):
     from phi_lakehouse.plans import audit as jobs
 
-    from conftest import data_dir
+    from helpers import data_dir
 
     # Write the trail objects of the smallest sample as gzipped JSON log files.
     source = data_dir("sf0.001")

@@ -11,7 +11,7 @@ import pandas as pd
 
 from phi_lakehouse.plans import audit, consent, deidentify
 
-from conftest import TEST_KEY_HEX, data_dir
+from helpers import TEST_KEY_HEX, data_dir
 
 KEY = bytes.fromhex(TEST_KEY_HEX)
 

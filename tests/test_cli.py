@@ -6,7 +6,7 @@ import pytest
 
 from phi_lakehouse.cli import jobs, main
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_every_job_takes_spark_and_a_folder():

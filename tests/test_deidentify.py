@@ -11,7 +11,7 @@ from phi_lakehouse.operators.ingest import QUARANTINE_REASON, split_malformed, s
 from phi_lakehouse.plans import deidentify as jobs
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_FIELDS, read_csv_with_overflow, read_patient_extract
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_zip_keeps_first_three_characters(spark):

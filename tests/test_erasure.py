@@ -9,7 +9,7 @@ from phi_lakehouse.operators.erasure import erase_by_key, erase_containing, requ
 from phi_lakehouse.plans import erasure as jobs
 from phi_lakehouse.sources.sinks import publish_version
 
-from conftest import data_dir
+from helpers import data_dir
 
 REQUESTS = "request_id bigint, patient_id string, requested_at timestamp, channel string, note string"
 

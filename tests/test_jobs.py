@@ -14,7 +14,7 @@ from phi_lakehouse.plans import consent, refresh, registration, views
 from phi_lakehouse.plans.deidentify import SILVER_TABLE, deidentify_patients
 from phi_lakehouse.session import Lakehouse
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_views_expose_only_their_columns(spark):

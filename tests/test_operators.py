@@ -14,7 +14,7 @@ from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
 from phi_lakehouse.sources.raw import read_encounter_extract, read_patient_extract, scan_csv_lenient
 from phi_lakehouse.sources.trail import read_trail_objects
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import rows_of
 
 
@@ -71,4 +71,3 @@ def test_storage_records_and_lenient_scan(spark, scratch):
     with open(path, "w") as f:
         f.write(",".join(PATIENT_FIELDS) + "\n" + ",".join(["a"] * 28) + "\n" + ",".join(["b"] * 36) + "\n")
     assert [r["id"] for r in scan_csv_lenient(spark, path).collect()] == ["a"]
-    assert scan_csv_lenient(spark, path, limit=0).count() == 0

@@ -7,7 +7,7 @@ import pytest
 from phi_lakehouse.plans import audit, deidentify, erasure, profiling, quality, readmission, refresh, registration
 from phi_lakehouse.streaming import jobs as streams
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import duck_rows, rows_of
 
 CASES = {

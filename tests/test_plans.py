@@ -13,7 +13,7 @@ from phi_lakehouse.operators.ingest import split_malformed
 from phi_lakehouse.sources.raw import read_encounter_extract, read_patient_extract
 from phi_lakehouse.sources.trail import read_trail_objects
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def plan_of(df) -> str:

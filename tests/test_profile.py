@@ -9,7 +9,7 @@ import pandas as pd
 from phi_lakehouse.operators import profile as P
 from phi_lakehouse.plans import profiling as jobs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_histogram_puts_everything_in_bin_one_for_a_constant_column(spark):

@@ -103,7 +103,7 @@ def test_late_lines_take_their_place(spark):
 
 def test_plan_has_no_python_and_prunes_the_scan(spark):
     from phi_lakehouse.sources.raw import read_encounter_extract
-    from conftest import data_dir
+    from helpers import data_dir
 
     enc = read_encounter_extract(spark, data_dir("sf0.01") + "/encounter_extract.parquet")
     plan = R.encounter_gaps(enc)._jdf.queryExecution().executedPlan().toString()

@@ -17,7 +17,7 @@ from phi_lakehouse.sources.raw import ENCOUNTER_RAW_SCHEMA, PATIENT_RAW_SCHEMA
 from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 from phi_lakehouse.streaming import jobs as S
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import rows_of
 
 SOURCE = data_dir("sf0.01")
@@ -36,7 +36,7 @@ def test_encounter_gaps_stream_places_late_lines(spark, scratch):
     landing, out, bronze, ck = (scratch + p for p in ("/in", "/gaps", "/bronze", "/ck"))
     for batch in (range(0, 3), range(3, 6)):  # stop after three files, restart for the rest
         land("encounter_extract", landing, 6, batch)
-        stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet")
+        stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet", max_files=1)
         S.await_all([S.run_encounter_gaps_stream(stream, bronze, out, ck, buckets=8)])
     expected = R.encounter_gaps(spark.read.parquet(SOURCE + "/encounter_extract.parquet"))
     got = S.latest_versions(spark.read.parquet(out), "_bucket", committed_under=out).select(*R.GAP_COLUMNS)
@@ -53,7 +53,7 @@ def test_readmission_stream_ends_equal_to_the_batch_summary(spark, scratch):
     landing = scratch + "/in"
     for batch in (range(0, 2), range(2, 5)):
         land("encounter_extract", landing, 5, batch)
-        stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet")
+        stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet", max_files=1)
         q = S.run_readmission_stream(ctx, stream, silver, scratch + "/bronze", scratch + "/counts", table,
                                      scratch + "/gold", scratch + "/ck", buckets=8)
         S.await_all([q])
@@ -66,7 +66,7 @@ def test_deidentify_stream_splits_every_line_exactly_once(spark, scratch):
     landing = scratch + "/in"
     for batch in (range(0, 2), range(2, 4)):
         land("patient_extract", landing, 4, batch)
-        stream = S.file_stream(spark, landing, PATIENT_RAW_SCHEMA, "*.parquet")
+        stream = S.file_stream(spark, landing, PATIENT_RAW_SCHEMA, "*.parquet", max_files=1)
         S.await_all(S.run_deidentify_stream(ctx, stream, scratch + "/silver", scratch + "/quarantine", scratch + "/ck"))
     raw = spark.read.parquet(SOURCE + "/patient_extract.parquet")
     clean, bad = split_malformed(raw)
@@ -83,7 +83,7 @@ def test_erasure_stream_ends_equal_to_erasing_all_requests(spark, scratch):
     landing = scratch + "/in"
     for batch in (range(0, 2), range(2, 3)):
         land("erasure_requests", landing, 3, batch)
-        stream = S.file_stream(spark, landing, schema, "*.parquet")
+        stream = S.file_stream(spark, landing, schema, "*.parquet", max_files=1)
         S.await_all([S.run_erasure_stream(ctx, stream, table, scratch + "/silver", scratch + "/log", scratch + "/ck")])
     raw = spark.read.parquet(SOURCE + "/patient_extract.parquet")
     clean, _ = split_malformed(raw)
@@ -100,7 +100,7 @@ def test_trail_streams_end_equal_to_the_batch_jobs(spark, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
     for batch in (range(0, 2), range(2, 4)):
         land("trail_files", landing, 4, batch)
-        objects = S.file_stream(spark, landing, TRAIL_OBJECT_SCHEMA, "*.parquet")
+        objects = S.file_stream(spark, landing, TRAIL_OBJECT_SCHEMA, "*.parquet", max_files=1)
         events_q = S._writer(A.flatten_events(objects), scratch + "/ck_events", S.AVAILABLE_NOW).format("parquet").start(scratch + "/events")
         counts_q = (
             S._writer(A.access_by_principal_day(A.flatten_events(objects)), scratch + "/ck_counts", S.AVAILABLE_NOW)
