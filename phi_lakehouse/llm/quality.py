@@ -196,7 +196,8 @@ class _Judge:
 
     def __init__(self, references: Reference, rules: Rules):
         self.references, self.rules = references, rules
-        self.common = {name: _Common(words) for name, words in COMMON_WORDS.items()}
+        # Only languages that the corpus has enough texts of can be held against a text.
+        self.common = {name: _Common(words) for name, words in COMMON_WORDS.items() if references[name][0].any()}
 
     def distances(self, chars: np.ndarray, hashes: np.ndarray, lang: str) -> tuple[float, float]:
         letters, words = self.references[lang]
@@ -213,7 +214,7 @@ class _Judge:
         near = self.distances(chars, hashes, lang) if lang in self.common else None
         if near is None or near[1] > rules.max_word_distance:
             # Without a known language, or with a wrong one, the nearest language counts.
-            near = min((self.distances(chars, hashes, name) for name in self.common), key=sum)
+            near = min((self.distances(chars, hashes, name) for name in self.common), key=sum, default=(0.0, 0.0))
         kept = not failed
         if chars.sum() >= rules.min_chars and near[0] > rules.max_char_distance:
             kept = False
@@ -247,8 +248,8 @@ def judge(
 ) -> DataFrame:
     """Measures and verdict of every row: ``key`` and the columns of ``RESULTS``.
 
-    A null text counts as empty and fails; a null or unknown language is held against the
-    nearest reference; repeated rows give repeated results; other columns are ignored.
+    A null text counts as empty and fails; a text of a null or unknown language is held against
+    the nearest reference, and passes if there is none; repeated rows give repeated results; other columns are ignored.
     """
     pruned = docs.select(
         docs[key].alias("key"), docs[text].cast("string").alias("text"), docs[lang].cast("string").alias("lang")
