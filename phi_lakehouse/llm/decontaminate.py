@@ -62,6 +62,18 @@ def fingerprints(words: Column, window: int) -> Column:
     return _let(smallest, lambda s: F.filter(s, lambda x, i: (i == 0) | (x["place"] != s[F.greatest(i - 1, F.lit(0))]["place"])))
 
 
+def _smallest_hashes(words: Column, window: int) -> Column:
+    """The distinct hashes of the fingerprints, without their places."""
+    group = _group_size(window)
+    hashes = F.transform(_upto(F.size(words) - group + 1), lambda i: F.xxhash64(F.slice(words, i + 1, group)))
+    return _let(
+        hashes,
+        lambda g: F.array_distinct(
+            F.transform(_upto(F.size(g) - (window - group)), lambda i: F.array_min(F.slice(g, i + 1, window - group + 1)))
+        ),
+    )
+
+
 def benchmark_windows(items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """Every distinct window of the items: its length, words, fingerprint and item ids.
 
@@ -97,8 +109,22 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     """
     windows = saved(benchmark_windows(items))
     lengths = lengths_of(windows) or [WINDOW]
-    pruned = docs.select(
-        docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), words_of(docs[text]).alias("words")
+    small = broadcast_if_small(windows, _BROADCAST_WINDOWS)
+    texts = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), docs[text].alias("text"))
+    told = texts.select("key", "digest", words_of(F.col("text")).alias("words"))
+    hashes = F.concat(*[
+        F.transform(_smallest_hashes(F.col("words"), n), lambda h: F.struct(F.lit(n).alias("length"), h.alias("hash")))
+        for n in lengths
+    ])
+    # Most documents share no fingerprint at all; only the others are looked at word by word.
+    suspects = saved(
+        told.select("key", "digest", F.explode(hashes).alias("mark")).select("key", "digest", "mark.*")
+        .join(small.select("length", "hash"), ["length", "hash"], "left_semi")
+        .select(F.col("key").alias("_key"), F.col("digest").alias("_digest")).distinct()
+    )
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))
+    pruned = texts.join(broadcast_if_small(suspects, _BROADCAST_WINDOWS), same, "left_semi").select(
+        "key", "digest", words_of(F.col("text")).alias("words")
     )
 
     def marks(words: Column, n: int) -> Column:
@@ -117,7 +143,7 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     found = (
         pruned.select("key", "digest", F.explode(marked).alias("mark"))
         .select("key", "digest", "mark.*")
-        .join(broadcast_if_small(windows, _BROADCAST_WINDOWS), ["length", "hash"])
+        .join(small, ["length", "hash"])
         .where(F.col("before") >= F.col("offset"))
         .where(F.slice("around", F.col("before") - F.col("offset") + 1, F.col("length")) == F.col("window"))
         .withColumn("start", F.col("place") - F.col("offset"))
