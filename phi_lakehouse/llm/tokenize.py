@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from phi_lakehouse.llm.batches import read_table
+from phi_lakehouse.llm.batches import read_table, slices
 
 #: How the public byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +53,7 @@ class Encoder:
     """Encodes pieces of text with a fixed list of tokens, where the rank is the id."""
 
     #: Encoded pieces that are kept for their next use; then the memory starts afresh.
-    REMEMBERED = 400_000
+    REMEMBERED = 200_000
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
@@ -67,7 +67,7 @@ class Encoder:
         #: The two tokens whose merge made a token, and the longest other token it begins with.
         self.halves = [self._halves(token) for token in tokens]
         self.shorter = [self._shorter(token) for token in tokens]
-        self.goes_with = lru_cache(maxsize=1_000_000)(self._goes_with)
+        self.goes_with = lru_cache(maxsize=250_000)(self._goes_with)
         self.known: dict[str, bytes] = {}
 
     def _shorter(self, token: bytes) -> int:
@@ -173,7 +173,7 @@ def encode(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder_of(shared)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(value or "") for value in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(ids, pa.binary())], names=[key, "ids"])
 
@@ -192,7 +192,7 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", into: str
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             texts = [
                 None if packed is None else b"".join(map(token, np.frombuffer(packed, "<u4").tolist()))
                 for packed in batch.column(ids).to_pylist()
