@@ -8,8 +8,9 @@ stay, unlike a ``!=`` filter, which would drop them.
 
 ``erase_containing`` covers raw lines where a subject's id was fused into another field: it
 removes every line in which any field contains a requested value.  It does this with equi-
-joins only: each field is cut into the substrings whose lengths occur among the requests, and
-those are joined to the requests.  No line is compared with every request.
+joins only: subjects are looked up by their first 32 characters (shorter ones by 16, 8, 4, 2 or
+1), and each field is cut once into pieces of the lengths that occur.  Where a piece is found,
+the whole subject is compared.  No line is compared with every request.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 SUBJECT = "subject"
 
+# Lengths of the beginnings that subjects are looked up by, longest first.
+SEED_LENGTHS = (32, 16, 8, 4, 2, 1)
+
 
 def normalized_subject(c: str | Column) -> Column:
     """A typed patient id with surrounding white space removed, lower-cased."""
@@ -52,37 +56,36 @@ def matched_by_key(df: DataFrame, subjects: DataFrame, key: str | Column) -> Dat
     return tagged.join(subjects, tagged["_erasure_key"] == subjects[SUBJECT], "left_semi").drop("_erasure_key")
 
 
-def subject_lengths(subjects: DataFrame) -> list[int]:
-    """The distinct lengths of the requested subjects (a short list of small integers)."""
-    return sorted(r[0] for r in subjects.select(F.length(SUBJECT).alias("n")).distinct().collect() if r[0])
+def _seed_length(subject: Column) -> Column:
+    """How long a beginning of the subject is looked up; NULL for an empty subject."""
+    return F.coalesce(*[F.when(F.length(subject) >= n, n) for n in SEED_LENGTHS])
 
 
 def erase_containing(df: DataFrame, subjects: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``df`` in which no field, lower-cased, contains a requested subject.
 
     A fused line hides the second record's id inside another field; matching substrings
-    catches it.  Each line gets a temporary id; the substrings of each field, of every length
-    that occurs among the subjects, are equi-joined to the subjects; matching line ids are
-    removed with an anti-join.
+    catches it.  Lines are told apart by a digest of their fields, since equal lines share the
+    same fate, so the result does not depend on how or how often ``df`` is computed.
     """
     cols = list(columns or df.columns)
-    lengths = subject_lengths(subjects)
+    length = _seed_length(F.col(SUBJECT))
+    seeded = subjects.select(SUBJECT, F.col(SUBJECT).substr(F.lit(1), length).alias("_seed")).where("_seed is not null")
+    lengths = [r[0] for r in subjects.select(length.alias("n")).where("n is not null").distinct().collect()]
     if not lengths:
         return df
-    lined = df.withColumn("_line", F.monotonically_increasing_id())
-    fields = lined.select("_line", F.explode(F.array(*[F.lower(F.col(c)) for c in cols])).alias("_v")).where(
-        F.length("_v") >= F.lit(min(lengths))
-    )
-    pieces = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.length("_v") - F.lit(n) + F.lit(1))
-        pieces.append(
-            fields.where(F.length("_v") >= F.lit(n))
-            .select("_line", "_v", F.explode(starts).alias("_pos"))
-            .select("_line", F.col("_v").substr(F.col("_pos"), F.lit(n)).alias("_piece"))
+    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    value = F.col("_value")
+    fields = df.select(
+        digest.alias("_digest"), F.explode(F.array(*[F.lower(F.col(c).cast("string")) for c in cols])).alias("_value")
+    ).where(F.length(value) >= min(lengths))
+    pieces = [
+        F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(value) - n + 1, F.lit(1))), lambda start: value.substr(start, F.lit(n))
         )
-    all_pieces = pieces[0]
-    for p in pieces[1:]:
-        all_pieces = all_pieces.unionByName(p)
-    hits = all_pieces.join(subjects, all_pieces["_piece"] == subjects[SUBJECT], "left_semi").select("_line")
-    return lined.join(hits, "_line", "left_anti").drop("_line")
+        for n in lengths
+    ]
+    found = fields.select("_digest", "_value", F.explode(F.array_distinct(F.concat(*pieces))).alias("_piece"))
+    named = (F.col("_piece") == F.col("_seed")) & F.contains(value, F.col(SUBJECT))
+    hits = found.join(seeded, named, "left_semi").select("_digest").distinct()
+    return df.join(hits, digest == F.col("_digest"), "left_anti")

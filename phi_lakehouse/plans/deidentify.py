@@ -22,7 +22,7 @@ from phi_lakehouse.operators.ingest import drop_overflow, malformed_predicate, s
 from phi_lakehouse.operators.quality import no_raw_ids
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_RAW_SCHEMA
-from phi_lakehouse.sources.sinks import append_if_any, set_properties, table_properties
+from phi_lakehouse.sources.sinks import append_if_any, latest_published, set_properties, table_properties
 
 SILVER_TABLE = "patients"
 UNLINKED_EXPORT = "patients_unlinked"
@@ -96,9 +96,15 @@ def empty_quarantine(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def quarantine_path(ctx: JobContext) -> str:
+    """Where quarantined lines are kept: what the latest erasure published, or the first folder."""
+    versions = ctx.lakehouse.path("quarantine", "patients__v")
+    return latest_published(ctx.spark, versions) or ctx.lakehouse.quarantine_patients
+
+
 def append_quarantine(ctx: JobContext, lines: DataFrame | None = None) -> DataFrame:
     """Appends this run's malformed lines to quarantine and returns exactly those rows."""
-    path = ctx.lakehouse.quarantine_patients
+    path = quarantine_path(ctx)
     wrote = append_if_any(quarantine_frame(ctx) if lines is None else lines, path)
     if not wrote:
         return empty_quarantine(ctx.spark)
@@ -139,7 +145,7 @@ def run_deidentification(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) ->
     """Quarantine first, then silver."""
     quarantined = append_quarantine(ctx)
     silver = publish_silver(ctx, policy)
-    return DeidRun(silver, quarantined, ctx.lakehouse.versioned("silver", SILVER_TABLE, ctx.run_id), ctx.lakehouse.quarantine_patients)
+    return DeidRun(silver, quarantined, ctx.lakehouse.versioned("silver", SILVER_TABLE, ctx.run_id), quarantine_path(ctx))
 
 
 def deidentify_patients(spark: SparkSession, source_dir: str) -> DataFrame:

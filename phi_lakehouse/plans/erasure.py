@@ -17,7 +17,7 @@ from phi_lakehouse.operators import erasure as E
 from phi_lakehouse.operators.deid import DeidPolicy, deidentify
 from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import BUILT_FROM, SILVER_TABLE, record_erased
+from phi_lakehouse.plans.deidentify import BUILT_FROM, SILVER_TABLE, quarantine_path, record_erased
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_FIELDS
 from phi_lakehouse.sources.sinks import append_if_any, publish_version, set_properties
 
@@ -116,7 +116,10 @@ def erase_subject_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def erase_raw_patient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw patient lines (and quarantine copies) in which no field contains a requested id."""
+    """Raw patient lines (and quarantine copies) in which no field contains a requested id.
+
+    Later runs add their malformed lines to the cleaned quarantine.
+    """
     ctx = JobContext.open(spark, source_dir, keyed=False)
     subjects = E.requested_subjects(ctx.read("erasure_requests"))
     text_fields = list(PATIENT_FIELDS + OVERFLOW_FIELDS)
@@ -126,7 +129,7 @@ def erase_raw_patient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     written = publish_version(
         spark, kept, ctx.lakehouse.table("patients_raw"), ctx.lakehouse.versioned("raw", "patients", ctx.run_id)
     )
-    quarantine = _existing(spark, ctx.lakehouse.quarantine_patients)
+    quarantine = _existing(spark, quarantine_path(ctx))
     if quarantine is not None:
         publish_version(
             spark,

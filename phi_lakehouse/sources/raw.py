@@ -21,6 +21,9 @@ PATIENT_FIELDS = (
     "healthcare_expenses", "healthcare_coverage", "income",
 )
 
+# The whole text of a line, while it is being parsed.
+WHOLE_LINE = "_whole_line"
+
 # Surplus fields of over-wide lines.
 OVERFLOW_COUNT = 8
 OVERFLOW_FIELDS = tuple(f"col{i}" for i in range(len(PATIENT_FIELDS), len(PATIENT_FIELDS) + OVERFLOW_COUNT))
@@ -48,17 +51,31 @@ def read_csv_with_overflow(
 
     The schema is every named field as text plus ``extra`` overflow columns named by their
     position (``col28`` for the 29th field).  Surplus fields land there instead of being
-    dropped, and that holds whatever columns a later step selects.
+    dropped, and that holds whatever columns a later step selects.  A line that is wider still
+    keeps the rest of its text, commas included, in the last of them.
     """
     names = tuple(fields) + tuple(f"col{i}" for i in range(len(fields), len(fields) + extra))
-    return (
-        spark.read.schema(text_schema(names))
+    parsed = (
+        spark.read.schema(text_schema((*names, WHOLE_LINE)))
+        .option("columnNameOfCorruptRecord", WHOLE_LINE)
+        .option("columnPruning", False)  # a pruned parser does not notice surplus fields
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", False)
         .option("enforceSchema", True)
         .csv(path)
     )
+    return parsed.select(*names[:-1], _with_rest_of_line(names))
+
+
+def _with_rest_of_line(names: tuple[str, ...]) -> Column:
+    """The last of ``names``, with all fields from there on if the line has more than ``names``."""
+    line = F.col(WHOLE_LINE)
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    fields = csv_fields(line)
+    rest = F.array_join(F.slice(fields, F.lit(len(names)), F.size(fields)), ",")
+    wider = (commas >= len(names)) & (F.size(fields) > len(names))
+    return F.when(wider, rest).otherwise(F.col(names[-1])).alias(names[-1])
 
 
 def read_csv_text(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
@@ -150,11 +167,16 @@ def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     return spark.read.table(f"{database}.{table}")
 
 
-# One CSV field: a quoted field (quotes doubled inside) or a run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: quoted (quotes doubled inside) or a run of non-comma characters.
+CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 FIELD_COUNT = "_field_count"
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as written, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+
+
 def read_csv_strict(spark: SparkSession, path: str, fields: tuple[str, ...] = PATIENT_FIELDS, extra: int = OVERFLOW_COUNT) -> DataFrame:
     """Reads a CSV export line by line and also reports how many fields each line has.
 
@@ -165,13 +187,15 @@ def read_csv_strict(spark: SparkSession, path: str, fields: tuple[str, ...] = PA
     """
     names = tuple(fields) + tuple(f"col{i}" for i in range(len(fields), len(fields) + extra))
     ddl = ", ".join(f"`{n}` STRING" for n in names)
+    last = _with_rest_of_line(names)
     header = ",".join(fields)
     lines = spark.read.text(path).where(F.col("value") != F.lit(header))
     parsed = lines.select(
         F.from_csv(F.col("value"), ddl, {"mode": "PERMISSIVE"}).alias("r"),
-        F.size(F.regexp_extract_all(F.col("value"), F.lit(CSV_FIELD), 1)).alias(FIELD_COUNT),
+        F.size(csv_fields(F.col("value"))).alias(FIELD_COUNT),
+        F.col("value").alias(WHOLE_LINE),
     )
-    return parsed.select("r.*", FIELD_COUNT)
+    return parsed.select("r.*", FIELD_COUNT, WHOLE_LINE).select(*names[:-1], last, FIELD_COUNT)
 
 
 def malformed_by_count(expected: int = len(PATIENT_FIELDS)) -> Column:

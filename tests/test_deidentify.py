@@ -83,9 +83,9 @@ def test_rerun_with_the_same_key_gives_the_same_rows(spark):
 def test_quarantine_appends_and_returns_only_this_run(spark):
     first = jobs.quarantine_patient_rows(spark, data_dir("sf0.001")).count()
     second = jobs.quarantine_patient_rows(spark, data_dir("sf0.001")).count()
-    from phi_lakehouse.session import Lakehouse
+    from phi_lakehouse.plans.context import JobContext
 
-    total = spark.read.parquet(Lakehouse.for_source(spark, data_dir("sf0.001")).quarantine_patients).count()
+    total = spark.read.parquet(jobs.quarantine_path(JobContext.open(spark, data_dir("sf0.001")))).count()
     assert first == second and total >= first + second
 
 
@@ -153,3 +153,17 @@ def test_without_overflow_columns_everything_is_clean_and_nothing_is_appended(sp
     assert clean.count() == 2 and bad.isEmpty()
     assert append_if_any(stamp_quarantine(bad), scratch + "/quarantine") is False
     assert not os.path.exists(scratch + "/quarantine")
+
+
+def test_lines_wider_than_all_overflow_columns_keep_their_whole_text(spark, scratch):
+    from phi_lakehouse.sources.raw import read_csv_strict
+
+    header = ",".join(PATIENT_FIELDS)
+    # Made-up lines: 41 fields, the first one or all overflow columns but the last ones empty.
+    wide = ["", *[f"f{i}" for i in range(1, 39)], '"a,b"', "last"]
+    sparse = [*[f"f{i}" for i in range(28)], *[""] * 12, "last"]
+    path = _write_csv(scratch, [header, ",".join(wide), ",".join(sparse), ",".join(f"f{i}" for i in range(28))])
+    for df in (read_csv_with_overflow(spark, path), read_csv_strict(spark, path)):
+        texts = [r[0] for r in df.select(OVERFLOW_FIELDS[-1]).collect()]
+        assert texts == ['f35,f36,f37,f38,"a,b",last', ",,,,,last", None]
+        assert df.where(f"{OVERFLOW_FIELDS[0]} = 'f28'").count() == 1

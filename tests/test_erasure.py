@@ -81,3 +81,37 @@ def test_erasure_log_counts_agree_with_the_erasures(spark):
     assert log["encounters"]["rows_removed"] == enc.count() - kept.count()
     assert log["patients"]["subjects_requested"] == log["encounters"]["subjects_requested"]
     assert log["patients"]["subjects_found"] <= log["patients"]["subjects_requested"]
+
+
+def test_erase_containing_scans_as_often_for_many_lengths_as_for_one(spark, scratch):
+    # Made-up ids of many lengths, hidden in longer texts.
+    ids = ["7", "ab", "q-3", "subject-12", "0123456789abcdef-0123456789abcdef-xyz"]
+    texts = ["x" + i.upper() + "y" for i in ids] + ["0123456789abcdef-0123456789abcdef-xy", "other", "", None]
+    spark.createDataFrame([(t, "r") for t in texts * 3], "a string, b string").repartition(5).write.parquet(scratch + "/lines")
+    df = spark.read.parquet(scratch + "/lines").repartition(7)
+
+    def scans(wanted):
+        plan = erase_containing(df, requested_subjects(requests(spark, wanted)))
+        return plan, plan._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    for wanted in (ids[-1:], ids[3:], ids):
+        kept, n = scans(wanted)
+        brute = [t for t in texts * 3 if not any(w in (t or "").lower() for w in wanted)]
+        assert sorted(map(str, brute)) == sorted(str(r[0]) for r in kept.collect())
+        assert n == 2
+
+
+def test_later_runs_add_to_the_cleaned_quarantine(spark):
+    from phi_lakehouse.plans.context import JobContext
+    from phi_lakehouse.plans.deidentify import quarantine_path, quarantine_patient_rows
+
+    source = data_dir("sf0.01")
+    bad = quarantine_patient_rows(spark, source).count()
+    jobs.erase_raw_patient_rows(spark, source)
+    cleaned = quarantine_path(JobContext.open(spark, source))
+    left = spark.read.parquet(cleaned)
+    subjects = requested_subjects(spark.read.parquet(source + "/erasure_requests.parquet"))
+    before = left.count()
+    assert erase_containing(left, subjects, left.columns[:-2]).count() == before
+    assert quarantine_patient_rows(spark, source).count() == bad
+    assert spark.read.parquet(cleaned).count() == before + bad
