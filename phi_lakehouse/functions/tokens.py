@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+import time
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -66,23 +67,38 @@ def new_key() -> bytes:
     return secrets.token_bytes(KEY_BYTES)
 
 
-def load_or_create_key(spark: SparkSession, key_path: str) -> bytes:
+def _stored_key(spark: SparkSession, key_path: str) -> bytes | None:
+    """The key kept at ``key_path`` (the smallest, should there be several), if there is one."""
+    try:
+        text = spark.read.text(key_path).agg(F.min(F.trim("value"))).first()[0]
+    except Exception as err:  # a missing key file is the first-use case
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+    return bytes.fromhex(text) if text else None
+
+
+def load_or_create_key(spark: SparkSession, key_path: str, patience: float = 30.0) -> bytes:
     """Reads the tokenization key kept at ``key_path``; creates it on first use.
 
     The key is one line of hex text stored through Spark's file system layer, so it lives on
     the same shared storage as the lakehouse and every job of that lakehouse tokenizes alike.
+    A folder without a key belongs to a job that is creating one, or that died while doing so:
+    after ``patience`` seconds the key is added to it.
     """
+    key = _stored_key(spark, key_path)
+    if key is not None:
+        return key
+    fresh = spark.createDataFrame([(new_key().hex(),)], "value string").coalesce(1)
     try:
-        rows = spark.read.text(key_path).collect()
-        if rows and rows[0][0]:
-            return bytes.fromhex(rows[0][0].strip())
-    except Exception as err:  # a missing key file is the first-use case
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    key = new_key()
-    try:
-        spark.createDataFrame([(key.hex(),)], "value string").coalesce(1).write.mode("errorifexists").text(key_path)
-    except Exception as err:  # another job created the key first; use that one
+        fresh.write.mode("errorifexists").text(key_path)
+    except Exception as err:
         if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
             raise
-    return bytes.fromhex(spark.read.text(key_path).collect()[0][0].strip())
+        until = time.monotonic() + patience
+        while _stored_key(spark, key_path) is None:
+            if time.monotonic() >= until:
+                fresh.write.mode("append").text(key_path)
+                break
+            time.sleep(1)
+    return _stored_key(spark, key_path)

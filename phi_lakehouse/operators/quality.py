@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from phi_lakehouse.functions.parsing import whole_match
 from phi_lakehouse.functions.patterns import UUID_LOWER, UUID_LOWER_ANCHORED, ZIP3
+from phi_lakehouse.operators.deid import DeidPolicy
 
 RESULT_FIELDS = "seq int, check string, success boolean, element_count bigint, missing_count bigint, unexpected_count bigint, observed_value bigint"
 RULE_FIELDS = "seq int, rule string, success boolean, observed_value double"
@@ -90,12 +91,6 @@ def column_count(n: int, name: str | None = None) -> Check:
 # Columns the 17-check audit requires to be absent, in its order.
 AUDIT_ABSENT = ("first", "middle", "last", "ssn", "passport", "prefix", "suffix", "lat", "lon", "birthdate", "deathdate")
 
-# Columns the de-identification policy removes, in its order.
-POLICY_ABSENT = (
-    "first", "middle", "last", "maiden", "ssn", "passport", "drivers", "prefix", "suffix",
-    "address", "lat", "lon", "birthdate", "deathdate",
-)
-
 
 def value_checks() -> list[Check]:
     """The six value checks shared by the PHI and policy audits, in order."""
@@ -114,9 +109,9 @@ def phi_audit_checks() -> list[Check]:
     return [absent(c) for c in AUDIT_ABSENT] + value_checks()
 
 
-def policy_audit_checks(removed: Sequence[str] = POLICY_ABSENT) -> list[Check]:
+def policy_audit_checks(policy: DeidPolicy = DeidPolicy()) -> list[Check]:
     """Absence of every column the policy removes, then the six value checks."""
-    return [absent(c) for c in removed] + value_checks()
+    return [absent(c) for c in policy.removed_columns] + value_checks()
 
 
 def gate_checks() -> list[Check]:

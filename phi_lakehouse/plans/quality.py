@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phi_lakehouse.operators import quality as Q
+from phi_lakehouse.operators.deid import DeidPolicy
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import SILVER_TABLE, current_silver
 from phi_lakehouse.sources.sinks import table_location
@@ -142,7 +143,7 @@ def _audit_sql(absent_columns: tuple[str, ...]) -> str:
 
 
 PHI_AUDIT_SUITE_SQL = _audit_sql(Q.AUDIT_ABSENT)
-POLICY_AUDIT_SUITE_SQL = _audit_sql(Q.POLICY_ABSENT)
+POLICY_AUDIT_SUITE_SQL = _audit_sql(DeidPolicy().removed_columns)
 
 SILVER_GATE_SUITE_SQL = _SILVER_STATS + """
 SELECT 1 AS seq, 'RowCount > 0' AS rule, n > 0 AS success, CAST(n AS DOUBLE) AS observed_value FROM st

@@ -93,3 +93,13 @@ def test_hmac_with_a_key_longer_than_a_block(spark):
     values = ["a", "patient-1"]
     got = [r[0] for r in one_column(spark, values).select(hmac_sha256_hex(F.col("v"), long_key)).collect()]
     assert got == [hmac.new(long_key, v.encode("utf-8"), hashlib.sha256).hexdigest() for v in values]
+
+
+def test_a_half_created_key_folder_gets_a_key(spark, scratch):
+    import os
+
+    from phi_lakehouse.functions.tokens import load_or_create_key
+
+    os.makedirs(scratch + "/token_key/_temporary")
+    key = load_or_create_key(spark, scratch + "/token_key", patience=0)
+    assert len(key) == 32 and load_or_create_key(spark, scratch + "/token_key") == key

@@ -120,3 +120,12 @@ def test_a_missing_checked_column_fails_its_checks(spark):
     assert got["birth_year_bucket not null"]["success"] is False
     assert got["birth_year_bucket divisible by 5"]["success"] is False
     assert got["id not null"]["success"] is True
+
+
+def test_a_stricter_policy_is_audited_for_its_own_columns(spark):
+    from phi_lakehouse.operators.deid import DeidPolicy
+
+    checks = Q.policy_audit_checks(DeidPolicy(extra_drops=("city",)))
+    df = spark.createDataFrame([("x", "y")], "id string, city string")
+    failed = {r["check"] for r in Q.audit_results(df, Q.applicable(df, checks)).where("not success").collect()}
+    assert "column 'city' absent" in failed and "column 'ssn' absent" not in failed
