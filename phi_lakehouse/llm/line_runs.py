@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from phi_lakehouse.llm.batches import read_table, saved
 
 MIN_WORDS = 50
+#: How many of the most common lines are told to every task.
+_COMMON = 1000
 
 
 def _doc(key: Column, text: Column) -> Column:
@@ -51,6 +53,20 @@ def _with_shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _only_repeated(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The lines whose id is in ``repeated`` (id, count).
+
+    The most common ids are broadcast, so their lines need not meet in one task and are spread
+    evenly.  Every other id has less than one in ``_COMMON`` of all lines.
+    """
+    common = repeated.orderBy(F.desc("count"), "id").limit(_COMMON).select(F.col("id").alias("common"))
+    marked = lines.join(F.broadcast(common), F.col("id") == F.col("common"), "left")
+    meet = F.when(F.col("common").isNull(), F.col("id")).otherwise(F.xxhash64("doc", "at"))
+    others = repeated.select(F.col("id").alias("other"))
+    found = marked.withColumn("meet", meet).join(others, F.col("meet") == F.col("other"), "left")
+    return found.where("common is not null or other is not null").select(lines.columns)
+
+
 def _doubled(ranked: DataFrame, h: int) -> DataFrame:
     """Ranks by ``2 * h`` lines from ranks by ``h`` lines, for suffixes that have an equal."""
     there = Window.partitionBy("doc").orderBy("at").rangeBetween(h, h)
@@ -66,8 +82,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_i
     Rows with one key and one text are one document.  Null texts have no lines.
     """
     lines = _lines(docs, key, text).repartition("doc").dropDuplicates(["doc", "at"])
-    repeated = _lines(docs, key, text).groupBy("id").count().where("count > 1").select("id")
-    active = saved(_with_shortest_runs(lines, min_words).join(repeated, "id"))
+    repeated = _lines(docs, key, text).groupBy("id").count().where("count > 1")
+    active = saved(_only_repeated(_with_shortest_runs(lines, min_words), repeated))
     runs = saved(
         active.select("doc", F.col("at").alias("start"), F.col("ahead").alias("lines"))
         .union(active.select("doc", F.col("at") - F.col("back") + 1, "back"))
