@@ -1,35 +1,41 @@
 """Quality rules: how far a text's letters and words lie from its language.
 
-A reference is learned for every language from the whole corpus: the usual share of each
-class of characters (small and capital letters, digits, spaces, punctuation, symbols) and of
-each of the language's most common words.  A document whose own shares lie far from the reference,
+A reference is learned for every language from the whole corpus: its most common words, and the
+usual share of each of them and of each class of characters (small and capital letters, digits,
+spaces, punctuation, symbols).  A document whose own shares lie far from the reference,
 measured as Jensen-Shannon distance, is markup, a table, shouting or word salad rather than
 prose.  Short texts have unsteady shares, so each comparison asks for a minimum length.
 
 Plain rules come first: a text of too few words, or one that mostly repeats itself, fails
-whatever its distance.
+whatever its distance.  They are all that a text is held to if its language is not given or has
+too few texts to learn from.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from phi_lakehouse.llm.batches import read_table, utf8
 
-#: The most common words of each language that has a reference.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "en": "the of and to in a is that for it as was with be by on not he his from are this an",
-    "es": "de la que el en y a los se del las un por con no una su para es al",
-    "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur",
-}
+#: How many of a language's most common words are compared.
+_COMMON_WORDS = 20
+#: A word's share of a text is counted in these parts.
+_PARTS = 1_000_000
+#: Words with less than one in this many of a task's words are not passed on.
+_RARE = 2000
+#: How many different words a task holds before it passes on the common ones.
+_HELD_WORDS = 300_000
+#: What can be a common word: letters only, so no table bars, numbers or ends of sentences.
+_LETTERS = re.compile(rb"[A-Za-z\x80-\xff]{1,64}")
 
 #: Classes of bytes: small letter, capital letter, digit, space, punctuation, symbol, and the
 #: first byte of a character beyond ASCII.  Later bytes of a character are not counted.
@@ -59,6 +65,7 @@ class Rules:
     max_char_distance: float = 0.19
     min_compared_words: int = 60  # shorter texts are not compared by common words
     max_word_distance: float = 0.3
+    min_texts: int = 20  # languages with fewer texts to learn from have no reference
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -72,15 +79,15 @@ def _char_counts(text: bytes) -> np.ndarray:
 class _Common:
     """Counts the common words of a language among hashed words; the rest goes to one bin."""
 
-    def __init__(self, words: str):
-        hashes = _word_hashes([w.encode() for w in words.split()])
+    def __init__(self, words: list[bytes]):
+        hashes = _word_hashes(words)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         found = at[self.hashes[at] == hashes]
-        bins = np.zeros(len(self.hashes) + 1, np.int64)
+        bins = np.zeros(_COMMON_WORDS + 1, np.int64)
         bins[self.order] = np.bincount(found, minlength=len(self.hashes))
         bins[-1] = len(hashes) - len(found)
         return bins
@@ -117,12 +124,18 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return max(0.0, (part(p) + part(q)) / 2) ** 0.5
 
 
-Reference = dict[str, tuple[np.ndarray, np.ndarray]]
+#: Of each language: the usual shares of characters and of common words, and those words.  Shares
+#: that too few texts tell of are all 0.
+Reference = dict[str, tuple[np.ndarray, np.ndarray, list[bytes]]]
 
 #: Shares are counted in this many steps of their square root, so small ones stay apart.
 _STEPS = 200
 
 
+def _no_shares() -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros((_CLASSES, _STEPS + 1), np.int64), np.zeros((_COMMON_WORDS + 1, _STEPS + 1), np.int64)
+
+
 def _steps(counts: np.ndarray) -> np.ndarray:
     return np.rint(np.sqrt(counts / max(1, counts.sum())) * _STEPS).astype(np.int64)
 
@@ -130,44 +143,89 @@ def _steps(counts: np.ndarray) -> np.ndarray:
 class _Shares:
     """Counts, for each language, how many texts have how large a share in each bin."""
 
-    def __init__(self, rules: Rules):
+    def __init__(self, common: dict[str, list[bytes]], rules: Rules):
         self.rules = rules
-        self.common = {name: _Common(words) for name, words in COMMON_WORDS.items()}
-        self.seen = {
-            name: (np.zeros((_CLASSES, _STEPS + 1), np.int64), np.zeros((len(c.hashes) + 1, _STEPS + 1), np.int64))
-            for name, c in self.common.items()
-        }
+        self.common = {name: _Common(words) for name, words in common.items()}
+        self.seen = defaultdict(_no_shares)
 
     def add(self, value: bytes, lang: str | None) -> None:
-        if lang not in self.common:
-            return
-        words = value.split()
-        if len(words) < self.rules.min_compared_words:
+        if lang is None:
             return
-        for seen, counts in zip(self.seen[lang], (_char_counts(value), self.common[lang].counts(_word_hashes(words)))):
-            seen[np.arange(len(counts)), _steps(counts)] += 1
+        chars, words = _char_counts(value), value.split()
+        if chars.sum() >= self.rules.min_chars:
+            self.seen[lang][0][np.arange(len(chars)), _steps(chars)] += 1
+        if len(words) >= self.rules.min_compared_words and lang in self.common:
+            counts = self.common[lang].counts(_word_hashes(words))
+            self.seen[lang][1][np.arange(len(counts)), _steps(counts)] += 1
 
 
-def _median_shares(seen: np.ndarray) -> np.ndarray:
-    """The median share of each bin, scaled to a sum of 1 (all 0 if no text was seen)."""
-    if not seen.sum():
+def _median_shares(seen: np.ndarray, min_texts: int) -> np.ndarray:
+    """The median share of each bin, scaled to a sum of 1 (all 0 if too few texts were seen)."""
+    if seen[0].sum() < max(1, min_texts):
         return np.zeros(len(seen))
     middle = (np.cumsum(seen, axis=1) * 2 >= seen.sum(axis=1, keepdims=True)).argmax(axis=1)
     shares = (middle / _STEPS) ** 2
     return shares / max(shares.sum(), 1e-9)
 
 
+def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[bytes]]:
+    """The most common words of each language, by their mean share of its texts.
+
+    By shares, a long text tells no more than a short one.  A task passes on the words that make
+    up at least one in ``_RARE`` of what it holds of a language, so at most that many words; this
+    lowers no mean share by more than one in ``_RARE``, far below that of a common word.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares: dict[str, dict[bytes, int]] = defaultdict(dict)
+        held = 0
+
+        def passed_on() -> pa.RecordBatch:
+            rows = []
+            for name, parts in shares.items():
+                least = sum(parts.values()) / _RARE
+                rows += [(name, word, n) for word, n in parts.items() if n >= least and _LETTERS.fullmatch(word)]
+            columns = list(zip(*rows)) or [[]] * 3
+            types = (pa.string(), pa.binary(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "word", "parts"])
+
+        for batch in batches:
+            for name, value in zip(batch.column("lang").to_pylist(), utf8(batch.column("text"))):
+                words = value.split()
+                if name is None or len(words) < rules.min_compared_words:
+                    continue
+                parts = shares[name]
+                held -= len(parts)
+                for word, n in Counter(words).items():
+                    parts[word] = parts.get(word, 0) + n * _PARTS // len(words)
+                held += len(parts)
+                if held > _HELD_WORDS:
+                    yield passed_on()
+                    shares.clear()
+                    held = 0
+        yield passed_on()
+
+    counted = docs.mapInArrow(count, "lang string, word binary, parts long").groupBy("lang", "word").agg(F.sum("parts").alias("parts"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("parts"), "word"))
+    common: dict[str, list[bytes]] = defaultdict(list)
+    for row in counted.withColumn("place", place).where(F.col("place") <= _COMMON_WORDS).collect():
+        common[row["lang"]].append(bytes(row["word"]))
+    return dict(common)
+
+
 def learn_references(docs: DataFrame, rules: Rules = Rules(), text: str = "text", lang: str = "lang") -> Reference:
-    """The typical histograms of characters and common words of each known language.
+    """The typical histograms of characters and common words of every language in ``lang``.
 
     Each bin holds the median of its share over all documents of the language that are long
     enough to compare, so that even many bad texts do not move it.  Every task adds up its own
     counts, so the shuffle and the driver see a few thousand numbers a language at most,
     however large the corpus is.
     """
+    found = docs.select(docs[lang].cast("string").alias("lang"), docs[text].cast("string").alias("text"))
+    common = _common_words(found, rules)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = _Shares(rules)
+        shares = _Shares(common, rules)
         for batch in batches:
             for name, value in zip(batch.column("lang").to_pylist(), utf8(batch.column("text"))):
                 shares.add(value, name)
@@ -183,12 +241,14 @@ def learn_references(docs: DataFrame, rules: Rules = Rules(), text: str = "text"
             pa.schema(list(zip(names, (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int64())))),
         )
 
-    found = docs.select(docs[lang].cast("string").alias("lang"), docs[text].cast("string").alias("text"))
     counted = found.mapInArrow(count, "lang string, kind int, bin int, step int, n long")
-    total = _Shares(rules).seen
+    total = defaultdict(_no_shares)
     for row in counted.groupBy("lang", "kind", "bin", "step").agg(F.sum("n").alias("n")).collect():
         total[row["lang"]][row["kind"]][row["bin"], row["step"]] = row["n"]
-    return {name: (_median_shares(chars), _median_shares(words)) for name, (chars, words) in total.items()}
+    return {
+        name: (_median_shares(chars, rules.min_texts), _median_shares(words, rules.min_texts), common.get(name, []))
+        for name, (chars, words) in total.items()
+    }
 
 
 class _Judge:
@@ -196,12 +256,17 @@ class _Judge:
 
     def __init__(self, references: Reference, rules: Rules):
         self.references, self.rules = references, rules
-        # Only languages that the corpus has enough texts of can be held against a text.
-        self.common = {name: _Common(words) for name, words in COMMON_WORDS.items() if references[name][0].any()}
-
-    def distances(self, chars: np.ndarray, hashes: np.ndarray, lang: str) -> tuple[float, float]:
-        letters, words = self.references[lang]
-        return distance(chars, letters), distance(self.common[lang].counts(hashes), words)
+        self.common = {name: _Common(words) for name, (_, usual, words) in references.items() if usual.any()}
+        # Languages that a text without any of their common words would not pass for.
+        none = np.eye(_COMMON_WORDS + 1)[-1]
+        self.telling = [name for name in self.common if distance(none, references[name][1]) > rules.max_word_distance]
+
+    def distances(self, chars: np.ndarray, hashes: np.ndarray, lang: str | None) -> tuple[float, float]:
+        """How far letters and words lie from a language; 0 for what it has no reference of."""
+        if lang not in self.references:
+            return 0.0, 0.0
+        letters, words, _ = self.references[lang]
+        return distance(chars, letters), distance(self.common[lang].counts(hashes), words) if lang in self.common else 0.0
 
     def measure(self, value: bytes, lang: str | None) -> tuple:
         rules = self.rules
@@ -211,10 +276,10 @@ class _Judge:
         chars = _char_counts(value)
         repeated = repeated_words(hashes)
         failed = len(words) < rules.min_words or 100 * repeated > rules.max_repeated * len(words)
-        near = self.distances(chars, hashes, lang) if lang in self.common else None
-        if near is None or near[1] > rules.max_word_distance:
-            # Without a known language, or with a wrong one, the nearest language counts.
-            near = min((self.distances(chars, hashes, name) for name in self.common), key=sum, default=(0.0, 0.0))
+        near = self.distances(chars, hashes, lang)
+        if near[1] > rules.max_word_distance:
+            # The language may be given wrong, so the nearest one counts.
+            near = min([near, *(self.distances(chars, hashes, name) for name in self.telling)], key=sum)
         kept = not failed
         if chars.sum() >= rules.min_chars and near[0] > rules.max_char_distance:
             kept = False
@@ -248,8 +313,9 @@ def judge(
 ) -> DataFrame:
     """Measures and verdict of every row: ``key`` and the columns of ``RESULTS``.
 
-    A null text counts as empty and fails; a text of a null or unknown language is held against
-    the nearest reference, and passes if there is none; repeated rows give repeated results; other columns are ignored.
+    A null text counts as empty and fails; a text whose language is null or has no reference is
+    held to the plain rules only, with distances of 0; repeated rows give repeated results; other
+    columns are ignored.
     """
     pruned = docs.select(
         docs[key].alias("key"), docs[text].cast("string").alias("text"), docs[lang].cast("string").alias("lang")

@@ -47,6 +47,23 @@ def test_markup_is_rejected_and_rows_stay_whole(spark):
     assert sorted(quality.keep_good(docs).collect()) == sorted(docs.where("doc_id < 99").collect())
 
 
+def test_every_language_has_its_own_reference(spark):
+    # The texts are made up: letters and common words of three languages, in no real order.
+    common = {"ru": "и в не на я что он с как это", "fi": "ja on ei se että oli hän mutta kun niin", "zh": "的 是 了 在 我 有 他 这 们 中"}
+    letters = {"ru": "оеаинтсрвл", "fi": "aitneslokä", "zh": "一不人大上国个来地到"}
+
+    def written(name, seed):
+        rng = random.Random(seed)
+        words = common[name].split()
+        return " ".join(rng.choice(words) if rng.random() < 0.4 else "".join(rng.choices(letters[name], k=6)) for _ in range(200))
+
+    good = [(i, prose(i), "en") for i in range(30)] + [(100 + i, written(n, i), n) for i, n in enumerate(["ru", "fi", "zh"] * 30)]
+    few = [(300, written("ru", 300), "xx"), (301, written("fi", 301), None)]
+    bad = [(400, " ".join(f"w{i}ord*** %%% |" for i in range(200)), "ru")]
+    docs = spark.createDataFrame(good + few + bad, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in quality.keep_good(docs).collect()) == [i for i, _, _ in good + few]
+
+
 # All credentials below are made up for the test.
 def test_pattern_spans():
     text = "é API_KEY = 'abc/def' passwd:12345 token: token : abcdefgh AKIA" + "Z9" * 8 + " " + "0af1" * 6 + " AKIA" + "Z" * 15
