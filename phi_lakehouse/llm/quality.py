@@ -13,6 +13,7 @@ too few texts to learn from.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -64,7 +65,7 @@ class Rules:
     min_chars: int = 450  # shorter texts are not compared by character class
     max_char_distance: float = 0.19
     min_compared_words: int = 60  # shorter texts are not compared by common words
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.3  # for a long text; see word_limit
     min_texts: int = 20  # languages with fewer texts to learn from have no reference
 
 
@@ -124,6 +125,15 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return max(0.0, (part(p) + part(q)) / 2) ** 0.5
 
 
+def word_limit(n_words: int, rules: Rules) -> float:
+    """How far the common words of a text of so many words may lie from their reference.
+
+    Words drawn at random from the reference itself lie off it by a squared distance of about
+    bins / (8 ln 2 n), which the limit allows for on top of what a long text may differ.
+    """
+    return math.sqrt(rules.max_word_distance**2 + _COMMON_WORDS / (8 * math.log(2) * max(1, n_words)))
+
+
 #: Of each language: the usual shares of characters and of common words, and those words.  Shares
 #: that too few texts tell of are all 0.
 Reference = dict[str, tuple[np.ndarray, np.ndarray, list[bytes]]]
@@ -277,13 +287,14 @@ class _Judge:
         repeated = repeated_words(hashes)
         failed = len(words) < rules.min_words or 100 * repeated > rules.max_repeated * len(words)
         near = self.distances(chars, hashes, lang)
-        if near[1] > rules.max_word_distance:
+        limit = word_limit(len(words), rules)
+        if near[1] > limit:
             # The language may be given wrong, so the nearest one counts.
             near = min([near, *(self.distances(chars, hashes, name) for name in self.telling)], key=sum)
         kept = not failed
         if chars.sum() >= rules.min_chars and near[0] > rules.max_char_distance:
             kept = False
-        if len(words) >= rules.min_compared_words and near[1] > rules.max_word_distance:
+        if len(words) >= rules.min_compared_words and near[1] > limit:
             kept = False
         return (
             len(words),

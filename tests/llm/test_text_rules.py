@@ -64,6 +64,17 @@ def test_every_language_has_its_own_reference(spark):
     assert sorted(r["doc_id"] for r in quality.keep_good(docs).collect()) == [i for i, _, _ in good + few]
 
 
+def test_short_texts_may_stray_by_chance(spark):
+    rng = random.Random(3)
+    # Made-up texts, all drawn from the same shares of words as common English ones.
+    weights = [6, 3, 3, 2.5, 2, 2, 1, 1, 1, 0.9, 0.8, 0.8, 0.7, 0.6, 0.6, 0.5, 75]
+    drawn = lambda n: " ".join(w or "".join(rng.choices("aeinorstl", k=6)) for w in rng.choices([*COMMON, ""], weights, k=n))
+    docs = spark.createDataFrame([(i, drawn(60 if i % 2 else 600), "en") for i in range(1200)], "doc_id long, text string, lang string")
+    assert quality.keep_good(docs).count() >= 1194
+    none = (2000, " ".join("".join(rng.choices("aeinorstl", k=6)) for _ in range(2000)), "en")
+    assert quality.keep_good(docs.union(spark.createDataFrame([none], docs.schema))).where("doc_id = 2000").count() == 0
+
+
 # All credentials below are made up for the test.
 def test_pattern_spans():
     text = "é API_KEY = 'abc/def' passwd:12345 token: token : abcdefgh AKIA" + "Z9" * 8 + " " + "0af1" * 6 + " AKIA" + "Z" * 15
