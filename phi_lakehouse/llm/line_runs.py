@@ -10,6 +10,9 @@ run, of which the first in document order stays.
 A run counts from fifty words on.  A line is deleted exactly if it lies in a run of whole
 lines, of at least that many words together, that the corpus holds at an earlier place too.
 Each such run is covered by its shortest parts of fifty words, so only those are looked up.
+
+Words are parted by any white space.  Lines without words are layout: they are not compared, and
+those that follow a deleted line go with it.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 from phi_lakehouse.llm.batches import read_table, saved
 
 MIN_WORDS = 50
+#: A word: characters other than ASCII white space.
+_WORD = r"[^\x20\x09-\x0D]+"
 #: How many of the most common lines are told to every task.
 _COMMON = 1000
 
@@ -29,12 +34,21 @@ def _doc(key: Column, text: Column) -> Column:
     return F.struct(key.isNull().alias("missing"), key.alias("key"), F.xxhash64(text).alias("digest"))
 
 
+def _n_words(line: Column) -> Column:
+    """The number of words of a line that has any."""
+    # Most lines have single spaces between words only, and counting those is much faster.
+    odd = line.startswith(" ") | line.endswith(" ") | line.contains("  ")
+    for space in "\t\v\f\r":
+        odd = odd | line.contains(space)
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(odd, F.regexp_count(line, F.lit(_WORD))).otherwise(spaces + 1)
+
+
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line: its document, place, id and number of words (at least one)."""
-    line = F.col("line")
-    return docs.select(_doc(docs[key], docs[text]).alias("doc"), F.posexplode(F.split(docs[text], "\n", -1)).alias("at", "line")).select(
-        "doc", "at", F.xxhash64("line").alias("id"),
-        (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
+    """Every line that has words: its document, place among such lines, id and number of words."""
+    worded = F.filter(F.split(docs[text], "\n", -1), lambda line: line.rlike(_WORD))
+    return docs.select(_doc(docs[key], docs[text]).alias("doc"), F.posexplode(worded).alias("at", "line")).select(
+        "doc", "at", F.xxhash64("line").alias("id"), _n_words(F.col("line")).alias("words")
     )
 
 
@@ -79,6 +93,7 @@ def _doubled(ranked: DataFrame, h: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Later copies of repeated runs: ``doc`` and its merged ``spans`` of lines (start, end).
 
+    Only lines that have words are numbered.
     Rows with one key and one text are one document.  Null texts have no lines.
     """
     lines = _lines(docs, key, text).repartition("doc").dropDuplicates(["doc", "at"])
@@ -146,10 +161,15 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str
     """
     runs = repeated_runs(docs, min_words, key, text).select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
     joined = docs.join(runs, _doc(docs[key], docs[text]) == F.col("_doc"), "left")
-    left = F.filter(
-        F.split(docs[text], "\n", -1),
-        lambda line, i: ~F.exists("_spans", lambda s: (i >= s["start"]) & (i < s["end"])),
-    )
+    lines = F.split(docs[text], "\n", -1)
+    places = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(_WORD), i)), lambda i: i.isNotNull())
+    # From a span's first line, or the start of the text, to the next line with words that stays.
+    whole = F.transform("_spans", lambda s: F.struct(
+        F.when(s["start"] == 0, 0).otherwise(F.get("_places", s["start"])).alias("start"),
+        F.coalesce(F.get("_places", s["end"]), F.size(lines)).alias("end"),
+    ))
+    joined = joined.withColumn("_places", F.when(F.col("_spans").isNotNull(), places)).withColumn("_spans", whole)
+    left = F.filter(lines, lambda line, i: ~F.exists("_spans", lambda s: (i >= s["start"]) & (i < s["end"])))
     deleted = F.aggregate("_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     cut = F.when(F.col("_spans").isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
     return joined.select(

@@ -6,21 +6,26 @@ from phi_lakehouse.llm import line_runs
 
 
 def expected(docs, least):
-    """Lines in a run of enough words that also starts at an earlier place."""
+    """Lines in a run of enough words that also starts at an earlier place.
+
+    Lines without words are skipped, and go with a deleted line before them.
+    """
     order = sorted({(k is None, k or 0, t) for k, t in docs if t is not None})
     texts = {(k, t): t.split("\n") for _, k, t in order}
     places, gone = {}, {}
     for doc in texts:
-        lines = texts[doc]
+        places_of_lines = [i for i, line in enumerate(texts[doc]) if line.split()]
+        lines = [texts[doc][i] for i in places_of_lines]
+        next_line = [*places_of_lines[1:], len(texts[doc])]
         gone[doc] = set()
         for start in range(len(lines)):
             words = 0
             for end in range(start + 1, len(lines) + 1):
-                words += lines[end - 1].count(" ") + 1
+                words += len(lines[end - 1].split())
                 run = tuple(lines[start:end])
                 if words >= least:
                     if run in places:
-                        gone[doc] |= set(range(start, end))
+                        gone[doc] |= set(range(places_of_lines[start] if start else 0, next_line[end - 1]))
                     else:
                         places[run] = (doc, start)
     for key, text in docs:
@@ -40,7 +45,7 @@ def check(spark, docs, least):
 
 def test_deleted_lines_match_a_plain_search(spark):
     rng = random.Random(5)
-    pool = ["a", "b c", "d e f", "", "g", "h i j k l m n", "é ü"]
+    pool = ["a", "b c", "d e f", "", "g", "h i j k l m n", "é ü", " \t", "  o   p ", "q\tr\ts\r"]
     docs = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randint(0, 14)))) for i in range(60)]
     docs += [(100, None), (101, ""), (102, docs[5][1]), (102, docs[5][1]), (None, docs[7][1]), (103, "x\n" * 40)]
     check(spark, docs, 7)
@@ -57,3 +62,16 @@ def test_clashing_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c", "x", 5)], "doc_id long, text string, at string, rank int")
     assert line_runs.delete_repeated_lines(docs).drop("_deleted_lines").collect() == docs.collect()
     assert line_runs.delete_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_white_space_is_no_word(spark):
+    code = "\n".join(" " * 12 + f"call_{i}()" for i in range(5))
+    row = "\t".join(f"cell{i}" for i in range(60))
+    texts = [f"{own}\n\n{' ' * 49}end\n{code}\n{chr(10) * 60}{row}\n\n{own} last" for own in ("one", "two")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_runs.delete_repeated_lines(docs).collect()}
+    assert got[0] == texts[0]
+    assert line_runs.delete_repeated_lines(docs.selectExpr("doc_id", f"replace(text, '{row}', 'x') as text")).where("_deleted_lines > 0").count() == 0
+    assert got[1] == "two\n\ntwo last"
+    copy = spark.createDataFrame([(1, f"{row}\n"), (2, f"\n\n{row}\n\n")], "doc_id long, text string")
+    assert [r["text"] for r in line_runs.delete_repeated_lines(copy).orderBy("doc_id").collect()] == [f"{row}\n", ""]
