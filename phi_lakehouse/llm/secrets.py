@@ -35,21 +35,26 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings that may be secrets: long runs of the characters of encoded keys.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
-#: Character classes with the least entropy, in bits a character, that counts as random.
+#: Character classes with the least entropy, in bits a character, that counts as random: about one
+#: in a hundred windows of random characters has less.
 WINDOW = 20
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),  # numbers are ids or amounts
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[0-9a-z_-]+|[0-9A-Z_-]+"), 3.7),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(r"[0-9a-fA-F]+"), 2.9),
+    (re.compile(r"[0-9a-z_-]+|[0-9A-Z_-]+"), 3.38),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.64),
 )
 
-#: Random strings that are no secrets: UUIDs, labelled content digests, data and page links.
+#: Random strings that are no secrets: UUIDs and labelled content digests.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"(?:sha|SHA)(?:1|256|384|512)[-_=].*"),
-    re.compile(r"/.*|.*//.*|(?:[A-Za-z]+[/_-])+[A-Za-z]+"),
 )
+#: What stands before the content of a data link.
+_DATA_LINK = ";base64,"
+
+#: Where letters, capitals and digits change within a string, other than after a first capital.
+_CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 
 
 def _step(count: int) -> float:
@@ -81,6 +86,17 @@ def random_windows(text: str, window: int, least: float) -> list[tuple[int, int]
     return spans
 
 
+def is_path(word: str) -> bool:
+    """Whether a string is a path or a page link, of which no part between slashes looks random."""
+    if not word.startswith("/") and "//" not in word:
+        return False
+    for part in word.split("/"):
+        changes = len(_CHANGE.findall(part))
+        if changes >= 3 and 4 * changes >= len(part) and not any(rule.fullmatch(part) for rule in ALLOWED):
+            return False
+    return True
+
+
 def entropy_spans(text: str) -> list[tuple[int, int]]:
     """Spans of random-looking strings that mix letters and digits and are not allowed."""
     found = []
@@ -88,7 +104,7 @@ def entropy_spans(text: str) -> list[tuple[int, int]]:
         word = match[0]
         if word.isalpha() or not any(c.isdigit() for c in word) or not any(c.isalpha() for c in word):
             continue
-        if any(rule.fullmatch(word) for rule in ALLOWED):
+        if any(rule.fullmatch(word) for rule in ALLOWED) or is_path(word) or text.endswith(_DATA_LINK, 0, match.start()):
             continue
         least = next(bits for kind, bits in CLASSES if kind.fullmatch(word))
         found += [(match.start() + a, match.start() + b) for a, b in random_windows(word, WINDOW, least)]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 from phi_lakehouse.llm import quality, secrets
 
@@ -89,6 +90,21 @@ def test_entropy_spans():
         assert not [s for s in secrets.find_secrets(harmless) if s[0] == "entropy"], harmless
 
 
+def test_random_keys_of_any_length_are_found():
+    rng = random.Random(11)
+    small, mixed = string.ascii_lowercase + string.digits, string.ascii_letters + string.digits
+    for letters in (small, mixed, mixed + "+/"):
+        for length in (20, 24, 40, 64):
+            keys = ["".join(rng.choices(letters, k=length)) for _ in range(2000)]
+            keys = [k for k in keys if re.search("[0-9]", k)]
+            assert sum(not secrets.entropy_spans(k) for k in keys) < 0.02 * len(keys), (letters, length)
+    assert secrets.entropy_spans("/q7Rt2ZpX9vLm4KcW8sBd1NfY6hJg3")
+    uuid = "3f2b8c1e-9d47-4a6b-8e15-7c0d2f9a1b3e"
+    for harmless in ("/usr/lib/python3/dist-packages/numpy2", f"/api/v2/users/{uuid}", "https://host/Archive2023/Report-Part2/page17"):
+        assert not secrets.entropy_spans(harmless), harmless
+    assert not secrets.entropy_spans("data:image/png;base64," + "q7Rt2ZpX9vLm4KcW8sBd1NfY6hJg3" * 3)
+
+
 def test_secret_digests(spark, scratch):
     rows = [(1, "token=abcdef"), (1, None), (None, "")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
