@@ -3,13 +3,15 @@
 Texts are cut by prefix-free parsing.  A rolling hash runs over them, and where its smallest
 value within 50 bytes changes, a phrase ends and the next one begins.  Phrases overlap by 49
 bytes, so every 50-byte string lies within exactly one phrase, and equal strings lie in
-phrases with the same trigger.  The sorted suffixes of the distinct phrases therefore stand
-for those of the whole corpus, as far as 50 bytes reach, and repeated text is sorted once.
+phrases with the same trigger.  The 50-byte strings of the distinct phrases therefore stand
+for those of the whole corpus, and repeated text is looked at once.  They are grouped by a hash
+instead of by suffix arrays of phrases and parse: only equality over 50 bytes matters here, not
+the order of suffixes, and phrases with one trigger can be grouped apart from all others.
 
 Three steps work on blocks of documents, which have a fixed size in bytes.  First, blocks
 tell which triggers they have; only those that two documents share matter further.  Next,
-each block sends its distinct phrases with such triggers, and the suffixes of phrases with
-one trigger are sorted together to find the smallest document of each 50-byte string.  Last,
+each block sends its distinct phrases with such triggers, and the strings of phrases with
+one trigger are grouped by their hashes to find the smallest document of each 50-byte string.  Last,
 each block deletes what it has from smaller documents.  However often the corpus repeats a
 passage, a block sends it once.
 """
