@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from phi_lakehouse.llm.batches import read_table, slices
 
@@ -53,7 +54,7 @@ class Encoder:
     """Encodes pieces of text with a fixed list of tokens, where the rank is the id."""
 
     #: Encoded pieces that are kept for their next use; then the memory starts afresh.
-    REMEMBERED = 200_000
+    REMEMBERED = 60_000
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
@@ -67,7 +68,7 @@ class Encoder:
         #: The two tokens whose merge made a token, and the longest other token it begins with.
         self.halves = [self._halves(token) for token in tokens]
         self.shorter = [self._shorter(token) for token in tokens]
-        self.goes_with = lru_cache(maxsize=250_000)(self._goes_with)
+        self.goes_with = lru_cache(maxsize=60_000)(self._goes_with)
         self.known: dict[str, bytes] = {}
 
     def _shorter(self, token: bytes) -> int:
@@ -161,24 +162,34 @@ def _encoder_of(shared) -> Encoder:
     return _encoder[1]
 
 
-def encode(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text", digest: str | None = None) -> DataFrame:
     """``key`` and ``ids`` of every row: its token ids, packed as little-endian 32-bit integers.
 
-    The packed form is what training jobs map into memory.  No special tokens are made: their
-    strings are ordinary text.  A null or empty text has no tokens; repeated rows give
-    repeated results; other columns are ignored.  The vocabulary is sent to every executor;
-    its size does not depend on the data.
+    The packed form is what training jobs map into memory.  With ``digest``, a column of that
+    name holds the SHA-256 of the bytes that the ids decode to, to compare with the text.
+    No special tokens are made: their strings are ordinary text.  A null or empty text has no
+    tokens; repeated rows give repeated results; other columns are ignored.  The vocabulary is
+    sent to every executor; its size does not depend on the data.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder_of(shared)
-        for batch in slices(batches):
+        for batch in slices(batches, 100):
             ids = [encoder.encode(value or "") for value in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(ids, pa.binary())], names=[key, "ids"])
+            columns = {key: batch.column("key"), "ids": pa.array(ids, pa.binary())}
+            if digest:
+                columns[digest] = pa.array([sha256(decoded(packed, encoder.tokens)).hexdigest() for packed in ids], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     pruned = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-    return pruned.mapInArrow(apply, StructType([docs.schema[key], StructField("ids", BinaryType())]))
+    added = [StructField("ids", BinaryType())] + ([StructField(digest, StringType())] if digest else [])
+    return pruned.mapInArrow(apply, StructType([docs.schema[key], *added]))
+
+
+def decoded(packed: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", into: str = "bytes") -> DataFrame:
@@ -191,12 +202,8 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", into: str
     names = [*kept.columns, into]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for batch in slices(batches):
-            texts = [
-                None if packed is None else b"".join(map(token, np.frombuffer(packed, "<u4").tolist()))
-                for packed in batch.column(ids).to_pylist()
-            ]
+            texts = [None if packed is None else decoded(packed, shared.value) for packed in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
 
     return kept.mapInArrow(apply, StructType([*kept.schema, StructField(into, BinaryType())]))
@@ -204,11 +211,8 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", into: str
 
 def token_digests(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Encodes every document and decodes the ids again: counts and digests of both."""
-    return decode(encode(docs, tokens), tokens).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+    return encode(docs, tokens, digest="decoded_sha256").select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256"
     )
 
 

@@ -80,10 +80,11 @@ class Index:
             at, weights = self._vector(w)
             row[at] = weights
         # Examples with one main word stand together, which keeps the bounds of blocks low.
-        order = np.lexsort((ids, labels, vectors.argmax(axis=1))) if len(self.terms) and len(ids) else np.arange(len(ids))
+        order = np.lexsort((ids, labels, vectors.argmax(axis=1))) if len(self.terms) else np.arange(len(ids))
         pad = -len(ids) % _BLOCK
-        self.weights = np.pad(vectors[order], ((0, pad), (0, 0))).T.reshape(len(self.terms), -1, _BLOCK)
-        self.largest = self.weights.max(axis=2) if len(ids) else np.zeros((len(self.terms), 0), np.float32)
+        blocks = (len(ids) + pad) // _BLOCK
+        self.weights = np.pad(vectors[order], ((0, pad), (0, 0))).T.reshape(len(self.terms), blocks, _BLOCK)
+        self.largest = self.weights.max(axis=2)
         self.ids = np.pad(np.array(ids, np.int64)[order], (0, pad), constant_values=-1)
         self.toxic = np.pad(labels[order], (0, pad))
         n = np.maximum(np.bincount(labels, minlength=2), 1)
@@ -133,7 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     """An index of labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Takes up to ``settings.examples`` of each label.  Null labels and texts are left out, and
-    of a repeated document one copy counts.
+    of a repeated document one copy counts.  Without examples, or if no word tells the labels
+    apart, every text gets the share of toxic texts among the labelled ones (0 without any).
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}

@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 
+import pytest
 import tiktoken
 
 import corpus_pipeline
@@ -51,6 +52,16 @@ def test_toxicity_of_held_out_texts(spark, scratch):
     assert {r["predicted"] for r in got if r["doc_id"] in (900, 901)} == {0}
 
 
+@pytest.mark.parametrize("marks", [[], [0] * 40, [1] * 40, [0, 1] * 20])
+def test_labels_without_telling_words_give_the_base_rate(spark, scratch, marks):
+    rows = [(i, "the same words in every text") for i in range(len(marks))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    got = toxicity.document_toxicity(spark, scratch).collect()
+    learned = [marks[r["doc_id"]] for r in got if not r["held_out"]]
+    assert len(got) == len(marks) and all(abs(r["score"] - sum(learned) / len(learned)) < 1e-9 for r in got)
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(40)]
