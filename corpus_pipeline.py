@@ -40,8 +40,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, with their number and a digest of what they decode to."""
     tokens = tokenize.read_ranks(tokenize.default_ranks())
-    return tokenize.decode(tokenize.encode(docs, tokens), tokens).select(
-        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("bytes", 256).alias("text_sha256")
+    return tokenize.encode(docs, tokens, digest="text_sha256").select(
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "text_sha256"
     )
 
 
