@@ -169,10 +169,15 @@ def covered(spans: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of an item, with all their columns."""
-    found = find_passages(docs, items, key, text).select(F.col(key).alias("_key"), F.col("digest").alias("_digest"))
-    same = docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_digest"))
-    return docs.join(found, same, "left_anti")
+    """The rows of ``docs`` whose text holds no window of an item, with all their columns.
+
+    A null or empty text holds none; repeated rows stay or go together.
+    """
+    found = find_passages(docs, items, key, text).select(F.col(key).alias("found_key"), F.col("digest").alias("found_digest"))
+    # Rows travel as one column, so the names of their columns can't clash.
+    rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), F.struct("*").alias("row"))
+    same = F.col("key").eqNullSafe(F.col("found_key")) & (F.col("digest") == F.col("found_digest"))
+    return rows.join(found, same, "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

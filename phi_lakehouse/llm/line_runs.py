@@ -156,24 +156,29 @@ def _merged(spans: Column) -> Column:
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated runs cut from ``text``, and ``_deleted_lines``.
 
-    All other columns stay.  A document that is a later copy as a whole is left with an empty
-    text; a null text stays null.  Repeated rows come out alike.
+    All other columns stay; one that is named ``_deleted_lines`` already is replaced.  A document
+    that is a later copy as a whole is left with an empty text; a null text stays null.  Repeated
+    rows come out alike.
     """
-    runs = repeated_runs(docs, min_words, key, text).select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(runs, _doc(docs[key], docs[text]) == F.col("_doc"), "left")
-    lines = F.split(docs[text], "\n", -1)
+    docs = docs.drop("_deleted_lines")
+    runs = repeated_runs(docs, min_words, key, text)
+    # Rows travel as one column, so the names of their columns can't clash.
+    rows = docs.select(_doc(docs[key], docs[text]).alias("of"), F.struct("*").alias("row"))
+    joined = rows.join(runs, F.col("of") == F.col("doc"), "left")
+    whole_text = F.col("row")[text]
+    lines = F.split(whole_text, "\n", -1)
     places = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(_WORD), i)), lambda i: i.isNotNull())
     # From a span's first line, or the start of the text, to the next line with words that stays.
-    whole = F.transform("_spans", lambda s: F.struct(
-        F.when(s["start"] == 0, 0).otherwise(F.get("_places", s["start"])).alias("start"),
-        F.coalesce(F.get("_places", s["end"]), F.size(lines)).alias("end"),
+    whole = F.transform("spans", lambda s: F.struct(
+        F.when(s["start"] == 0, 0).otherwise(F.get("places", s["start"])).alias("start"),
+        F.coalesce(F.get("places", s["end"]), F.size(lines)).alias("end"),
     ))
-    joined = joined.withColumn("_places", F.when(F.col("_spans").isNotNull(), places)).withColumn("_spans", whole)
-    left = F.filter(lines, lambda line, i: ~F.exists("_spans", lambda s: (i >= s["start"]) & (i < s["end"])))
-    deleted = F.aggregate("_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    cut = F.when(F.col("_spans").isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
+    joined = joined.withColumn("places", F.when(F.col("spans").isNotNull(), places)).withColumn("spans", whole)
+    left = F.filter(lines, lambda line, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["end"])))
+    deleted = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    cut = F.when(F.col("spans").isNull(), whole_text).otherwise(F.array_join(left, "\n"))
     return joined.select(
-        *[cut.alias(c) if c == text else docs[c] for c in docs.columns],
+        *[cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns],
         F.coalesce(deleted, F.lit(0)).cast("long").alias("_deleted_lines"),
     )
 

@@ -2,9 +2,9 @@
 
 Shingles are 64-bit hashes, and equal sets count as one text.  Two sets that are similar
 enough have one of their smallest shingles in common, so texts meet in tiles, one for each
-such shingle.  A tile is ordered by set size, since similar sets are of similar size, and
-every text has a bitmap of its hashed shingles: bits that one text has and another lacks bound
-their overlap from above.  Texts whose bound allows a link form candidate groups.  Within
+such shingle and band of set sizes: similar sets are of similar size, so a band meets only
+itself and the next one.  Every text has a bitmap of its hashed shingles: bits that one text has
+and another lacks bound their overlap from above.  Texts whose bound allows a link form candidate groups.  Within
 those, the sorted shingles themselves are intersected, which decides every link exactly.
 
 Only whether texts are connected matters, so texts that are connected already are not compared
@@ -13,6 +13,7 @@ again.  That makes a large group of copies cheap: its members all match the firs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,8 +32,12 @@ PERCENT = 75
 #: their 24 smallest with a probability below 0.25 ** 24, less than that of equal hashes.
 _KEYS = 24
 _BITS = 1024
+#: Two sets of similar size lie in one band or in neighbouring ones: 100 / 75 is below this ratio.
+_BAND = 1.35
 #: Texts of one side of a tile; larger groups are cut into tiles that pair up all their parts.
 _TILE = 4000
+#: Shingles that count as one text of a tile, so that tiles of long texts hold fewer of them.
+_LONG = 2000
 
 _PLACES = np.array([int(x) | 1 for x in np.random.default_rng(5).integers(1, 2**62, 2 * SHINGLE)], np.uint64)
 
@@ -54,9 +59,9 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def _bitmap(found: np.ndarray) -> bytes:
-    bits = np.zeros(_BITS, np.uint8)
-    bits[(found >> np.uint64(20)) % np.uint64(_BITS)] = 1
+def _bitmap(found: np.ndarray, width: int = _BITS) -> bytes:
+    bits = np.zeros(width, np.uint8)
+    bits[(found >> np.uint64(20)) % np.uint64(width)] = 1
     return np.packbits(bits).tobytes()
 
 
@@ -123,21 +128,38 @@ def _by_shingles(sets: list[np.ndarray], bits: np.ndarray, sizes: np.ndarray) ->
     return overlap
 
 
-def _in_tiles(rows: DataFrame, group: str, links: Callable[[dict[str, list]], Iterator[tuple[int, int]]]) -> DataFrame:
+def _in_tiles(
+    rows: DataFrame, group: str, links: Callable[[dict[str, list]], Iterator[tuple[int, int]]], long: int | None = None
+) -> DataFrame:
     """Runs ``links`` on every tile of the rows that share ``group``; gives links of nodes.
 
-    A group of more than ``_TILE`` rows is cut into parts by hash, and every two parts make
-    a tile, so that no task holds a whole large group.
+    A tile holds one band of set sizes and the next larger one.  If they have more than ``_TILE``
+    rows, they are cut into parts by hash, and every two parts make a tile, so that no task holds
+    a whole large group.  With ``long``, a set counts as one row for every so many shingles.
     """
-    parts = rows.groupBy(group).count().where("count > 1").select(group, F.ceil(F.col("count") / _TILE).cast("int").alias("parts"))
+    shared = rows.groupBy(group).count().where("count > 1").select(group)
+    band = F.floor(F.log("size") / math.log(_BAND)).cast("int")
+    banded = (
+        saved(rows.join(shared, group))
+        .withColumn("band", band)
+        .withColumn("lower", F.explode(F.array(F.col("band"), F.col("band") - 1)))
+    )
+    weight = F.greatest(F.lit(1.0), F.col("size") / long) if long else F.lit(1.0)
+    parts = (
+        banded.groupBy(group, "lower")
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("n"), F.count_if(F.col("band") == F.col("lower")).alias("own"))
+        .where("n > 1 and own > 0")
+        .select(group, "lower", F.ceil(F.col("weight") / _TILE).cast("int").alias("parts"))
+    )
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     tiled = (
-        rows.join(parts, group)
+        banded.join(parts, [group, "lower"])
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("tile", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")))
-        .drop(group, "part", "other", "parts")
-        .repartition("tile")
+        .withColumn("tile", F.xxhash64(group, "lower", F.least("part", "other"), F.greatest("part", "other")))
+        .drop(group, "band", "lower", "part", "other", "parts")
+        # A fixed number, since tiles are few bytes but much work.
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
         .sortWithinPartitions("tile", "size", "node")
     )
     names = tiled.columns
@@ -171,7 +193,8 @@ def _candidate_links(tile: dict[str, list]) -> Iterator[tuple[int, int]]:
 def _exact_links(tile: dict[str, list]) -> Iterator[tuple[int, int]]:
     sets = [shingles(text.encode("utf-8")) for text in tile["text"]]
     sizes = np.array([len(s) for s in sets], np.int64)
-    bits = np.frombuffer(b"".join(map(_bitmap, sets)), np.uint64).reshape(len(sizes), -1)
+    width = max(_BITS, 2 << int(sizes.max()).bit_length())  # wide enough to tell the largest sets apart
+    bits = np.frombuffer(b"".join(_bitmap(s, width) for s in sets), np.uint64).reshape(len(sizes), -1)
     return _linked(sizes, _by_shingles(sets, bits, sizes))
 
 
@@ -192,7 +215,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     # One text of each set that may have a link, to compare its shingles themselves.
     chosen = sets.join(candidates, "node").select("node", "component", "size", "digest")
     distinct = texts.join(chosen, "digest").groupBy("node", "component", "size").agg(F.min("text").alias("text"))
-    links = _in_tiles(distinct, "component", _exact_links)
+    links = _in_tiles(distinct, "component", _exact_links, _LONG)
     found = connected_components(links).withColumnRenamed("component", "root")
     rooted = rows.select("key", "digest", "node", "size").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.where("size > 0").groupBy("root").agg(F.min("key").alias("component"))
@@ -210,10 +233,11 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "digest")
     first = groups.where("size > 0").groupBy("component").agg(F.min(order).alias("first")).select("first.key", "first.digest")
     empty = groups.where("size = 0").select(F.col(key).alias("key"), "digest").distinct()
-    kept = first.union(empty).select(F.col("key").alias("_key"), F.col("digest").alias("_digest"))
-    digest = F.xxhash64(docs[text])
-    same = docs[key].eqNullSafe(F.col("_key")) & (digest == F.col("_digest"))
-    return docs.join(kept, same).dropDuplicates(["_key", "_digest"]).select(*[docs[c] for c in docs.columns])
+    kept = first.union(empty).withColumnsRenamed({"key": "kept_key", "digest": "kept_digest"})
+    # Rows travel as one column, so the names of their columns can't clash.
+    rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), F.struct("*").alias("row"))
+    same = F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("digest") == F.col("kept_digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["key", "digest"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

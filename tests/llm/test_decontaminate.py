@@ -58,6 +58,6 @@ def test_empty_tables(spark, scratch):
 
 def test_contaminated_rows_go_and_others_keep_their_columns(spark):
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
-    rows = [(1, "say One, two three four!", "x"), (2, "one two three", "y"), (None, None, "z")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    rows = [(1, "say One, two three four!", "x", 1, 1), (2, "one two three", "y", 2, 2), (None, None, "z", 3, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string, _key int, _digest int")
     assert sorted(d.drop_contaminated(docs, items).collect(), key=str) == sorted(docs.where("digest != 'x'").collect(), key=str)

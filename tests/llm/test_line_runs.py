@@ -59,8 +59,10 @@ def test_long_copy_and_single_long_line(spark):
 
 
 def test_clashing_columns_and_empty_table(spark):
-    docs = spark.createDataFrame([(1, "a b c", "x", 5)], "doc_id long, text string, at string, rank int")
-    assert line_runs.delete_repeated_lines(docs).drop("_deleted_lines").collect() == docs.collect()
+    schema = "doc_id long, text string, at string, _doc int, _spans int, _places int, spans int, _deleted_lines int"
+    docs = spark.createDataFrame([(1, "a b c", "x", 5, 6, 7, 8, 9)], schema)
+    cut = line_runs.delete_repeated_lines(docs)
+    assert cut.columns == docs.columns and cut.drop("_deleted_lines").collect() == docs.drop("_deleted_lines").collect()
     assert line_runs.delete_repeated_lines(docs.limit(0)).collect() == []
 
 

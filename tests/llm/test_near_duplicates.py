@@ -56,6 +56,17 @@ def test_one_of_each_group_stays(spark):
     assert nd.keep_one_of_each(docs.limit(0)).collect() == []
 
 
+def test_long_texts_and_clashing_columns(spark):
+    rng = random.Random(2)
+    words = [f"w{rng.randrange(5000)}" for _ in range(30000)]
+    near = words[:100] + ["other"] + words[101:]
+    half = words[:15000] + [f"v{i}" for i in range(15000)]
+    rows = [(i, " ".join(t), i, "x") for i, t in enumerate([words, near, half, words[:20000], words[:14000]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key long, _digest string")
+    firsts = {c for _, _, c in expected([(r[0], r[1]) for r in rows])}
+    assert {r["_key"] for r in nd.keep_one_of_each(docs).collect()} == firsts and len(firsts) == 4
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
