@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from phi_lakehouse.functions.patterns import UUID_LOWER
 from phi_lakehouse.functions.tokens import keyed_token
 from phi_lakehouse.operators.deid import SILVER_COLUMNS, DeidPolicy, deidentify
+from phi_lakehouse.operators.erasure import SUBJECT, erase_by_key, erase_containing
 from phi_lakehouse.operators.ingest import drop_overflow, malformed_predicate, split_malformed, stamp_quarantine
 from phi_lakehouse.operators.quality import no_raw_ids
 from phi_lakehouse.plans.context import JobContext
@@ -29,6 +29,10 @@ UNLINKED_EXPORT = "patients_unlinked"
 #: Table property that names the inputs a silver version was built from.
 BUILT_FROM = "phi_lakehouse.built_from"
 ERASED = "erased_subjects"
+#: What ``BUILT_FROM`` says of a silver table that must not be made anew from the extract.
+ERASURE = "erasure"
+RECOVERY = "recovered lines"
+RELEASE = "rows that pass the gate"
 
 
 @dataclass
@@ -51,34 +55,32 @@ def silver_frame(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DataFram
 def silver_without_erased(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DataFrame:
     """Silver patients without the subjects that earlier erasures recorded."""
     clean, _ = split_malformed(ctx.read("patient_extract"))
-    token = keyed_token(F.lower(F.col("id")), ctx.require_key())
-    kept = drop_overflow(clean).join(erased_subjects(ctx), token == F.col(ERASED), "left_anti")
+    kept = erase_by_key(drop_overflow(clean), erased_subjects(ctx), "id")
     return deidentify(kept, policy, ctx.require_key() if policy.token == "keyed" else None)
 
 
 def erased_subjects(ctx: JobContext) -> DataFrame:
-    """Keyed tokens of all subjects that were ever erased; raw ids are not kept."""
+    """All subjects that were ever erased, as normalized ids.
+
+    The list lies in the raw zone, beside the requests themselves: without the ids, a later run
+    could not find them inside the fields of malformed lines.
+    """
     try:
-        return ctx.spark.read.schema(f"{ERASED} string").parquet(ctx.lakehouse.path("logs", ERASED)).distinct()
+        return ctx.spark.read.schema(f"{SUBJECT} string").parquet(ctx.lakehouse.path("raw", ERASED)).distinct()
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return ctx.spark.createDataFrame([], f"{ERASED} string")
+        return ctx.spark.createDataFrame([], f"{SUBJECT} string")
 
 
-def record_erased(ctx: JobContext, subjects: DataFrame, subject: str) -> None:
-    """Adds subjects (lower-case raw ids) to the register that later refreshes honour."""
-    tokens = subjects.select(keyed_token(subject, ctx.require_key()).alias(ERASED)).distinct()
-    append_if_any(tokens, ctx.lakehouse.path("logs", ERASED))
+def record_erased(ctx: JobContext, subjects: DataFrame) -> None:
+    """Adds subjects to the list that later runs honour, if they are not on it."""
+    append_if_any(subjects.join(erased_subjects(ctx), SUBJECT, "left_anti"), ctx.lakehouse.path("raw", ERASED))
 
 
 def quarantine_without_erased(ctx: JobContext) -> DataFrame:
     """This run's malformed lines that name no erased subject in any part of any field."""
-    bad = quarantine_frame(ctx)
-    line = F.lower(F.concat_ws(",", *[F.col(f.name) for f in PATIENT_RAW_SCHEMA]))
-    named = bad.select(F.sha2(line, 256).alias("_line"), F.explode(F.regexp_extract_all(line, F.lit(UUID_LOWER), F.lit(0))).alias("_id"))
-    hits = named.join(erased_subjects(ctx), keyed_token("_id", ctx.require_key()) == F.col(ERASED), "left_semi")
-    return bad.join(hits.select("_line").distinct(), F.sha2(line, 256) == F.col("_line"), "left_anti")
+    return erase_containing(quarantine_frame(ctx), erased_subjects(ctx), PATIENT_RAW_SCHEMA.names)
 
 
 def quarantine_frame(ctx: JobContext) -> DataFrame:
@@ -131,16 +133,28 @@ def source_version(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> str:
 
 
 def current_silver(ctx: JobContext) -> DataFrame:
-    """The published silver table if it was built from today's inputs; else it is built now.
+    """Silver as today's inputs make it.
 
-    Readers use this, so they neither rewrite silver nor replace what an audit should judge.
+    That is the published table if it was built from them.  A table that an erasure, a recovery
+    or a release left stays as it is: silver is then only planned, not published, so nobody who
+    was erased returns to the table.  In all other cases it is published now.
     """
     name = ctx.lakehouse.table(SILVER_TABLE)
-    if ctx.spark.catalog.tableExists(name) and table_properties(ctx.spark, name).get(BUILT_FROM) == source_version(ctx):
-        return ctx.spark.table(name)
+    if ctx.spark.catalog.tableExists(name):
+        built_from = table_properties(ctx.spark, name).get(BUILT_FROM)
+        if built_from in (ERASURE, RECOVERY, RELEASE):
+            return silver_frame(ctx)
+        if built_from == source_version(ctx):
+            return ctx.spark.table(name)
     return publish_silver(ctx)
 
 
+def published_silver(ctx: JobContext) -> DataFrame:
+    """The silver table as it is published, whatever it was built from."""
+    name = ctx.lakehouse.table(SILVER_TABLE)
+    return ctx.spark.table(name) if ctx.spark.catalog.tableExists(name) else publish_silver(ctx)
+
+
 def run_deidentification(ctx: JobContext, policy: DeidPolicy = DeidPolicy()) -> DeidRun:
     """Quarantine first, then silver."""
     quarantined = append_quarantine(ctx)

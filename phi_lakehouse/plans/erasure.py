@@ -17,7 +17,7 @@ from phi_lakehouse.operators import erasure as E
 from phi_lakehouse.operators.deid import DeidPolicy, deidentify
 from phi_lakehouse.operators.ingest import drop_overflow, split_malformed
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import BUILT_FROM, SILVER_TABLE, quarantine_path, record_erased
+from phi_lakehouse.plans.deidentify import BUILT_FROM, ERASURE, SILVER_TABLE, quarantine_path, record_erased
 from phi_lakehouse.sources.raw import OVERFLOW_FIELDS, PATIENT_FIELDS
 from phi_lakehouse.sources.sinks import append_if_any, publish_version, set_properties
 
@@ -75,7 +75,7 @@ def erase_silver(ctx: JobContext, subjects: DataFrame) -> tuple[DataFrame, int,
         ctx.lakehouse.versioned("silver", "patients", ctx.run_id),
         _count_check(before, removed),
     )
-    set_properties(ctx.spark, ctx.lakehouse.table(SILVER_TABLE), {BUILT_FROM: "erasure"})
+    set_properties(ctx.spark, ctx.lakehouse.table(SILVER_TABLE), {BUILT_FROM: ERASURE})
     return written, before, removed
 
 
@@ -86,7 +86,7 @@ def erase_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = JobContext.open(spark, source_dir)
     subjects = E.requested_subjects(ctx.read("erasure_requests"))
-    record_erased(ctx, subjects, E.SUBJECT)
+    record_erased(ctx, subjects)
     written, _, _ = erase_silver(ctx, subjects)
     return written
 
@@ -129,7 +129,7 @@ def erase_raw_patient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     written = publish_version(
         spark, kept, ctx.lakehouse.table("patients_raw"), ctx.lakehouse.versioned("raw", "patients", ctx.run_id)
     )
-    quarantine = _existing(spark, quarantine_path(ctx))
+    quarantine = existing_rows(spark, quarantine_path(ctx))
     if quarantine is not None:
         publish_version(
             spark,
@@ -140,7 +140,8 @@ def erase_raw_patient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return written
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def existing_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a Parquet folder, or None if it does not exist or is empty."""
     try:
         return spark.read.parquet(path)
     except Exception as err:

@@ -90,8 +90,9 @@ def audit_job(spark: SparkSession, source_dir: str, policy: bool = False) -> Dat
 def check_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns where the registered silver table and its data files disagree."""
     ctx = JobContext.open(spark, source_dir)
-    table = current_silver(ctx)
+    current_silver(ctx)
     name = ctx.lakehouse.table(SILVER_TABLE)
+    table = spark.table(name)
     files = spark.read.parquet(table_location(spark, name))
     rows = Q.schema_drift(table.schema, files.schema)
     return spark.createDataFrame(rows, Q.DRIFT_SCHEMA)

@@ -18,7 +18,7 @@ from phi_lakehouse.operators import readmission as R
 from phi_lakehouse.plans.consent import _replace_consent
 from phi_lakehouse.plans.context import JobContext
 from phi_lakehouse.plans.deidentify import (
-    BUILT_FROM, SILVER_TABLE, append_quarantine, quarantine_without_erased, silver_frame, silver_without_erased, source_version,
+    BUILT_FROM, ERASURE, SILVER_TABLE, append_quarantine, quarantine_without_erased, silver_frame, silver_without_erased, source_version,
 )
 from phi_lakehouse.plans.views import create_views
 from phi_lakehouse.plans.quality import _SILVER_STATS
@@ -46,7 +46,7 @@ def run_refresh(ctx: JobContext, leave_out_erased: bool = False) -> tuple[DataFr
 
     staged_path = ctx.lakehouse.versioned("silver", SILVER_TABLE, ctx.run_id)
     silver = silver_without_erased(ctx) if leave_out_erased else silver_frame(ctx)
-    built_from = "erasure" if leave_out_erased else source_version(ctx)
+    built_from = ERASURE if leave_out_erased else source_version(ctx)
     silver.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     silver_rows = staged.count()

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phi_lakehouse.operators.inference import infer_types, typed_expression
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.sources.raw import ENCOUNTER_FIELDS, OVERFLOW_FIELDS, PATIENT_FIELDS, table_path
+from phi_lakehouse.sources.raw import ENCOUNTER_FIELDS, OVERFLOW_FIELDS, PATIENT_FIELDS, scan_catalog_table, table_path
 from phi_lakehouse.sources.sinks import register_table
 
 RAW_TABLES = ("patient_extract", "encounter_extract")
 
 
-def _register_raw(spark: SparkSession, raw_name: str, source_dir: str, name: str, columns: list[str]) -> None:
+def register_raw(spark: SparkSession, raw_name: str, source_dir: str, name: str, columns: list[str]) -> None:
     """Registers the raw files: the Parquet table, or else the CSV export (header, all text)."""
     try:
         spark.read.parquet(table_path(source_dir, name))
@@ -40,13 +40,21 @@ def register_typed(spark: SparkSession, ctx: JobContext, name: str, inferred: li
     """Registers the raw files and a typed view over them; returns the view's name."""
     ctx.lakehouse.ensure_database(spark)
     raw_name = ctx.lakehouse.table("raw_" + name)
-    _register_raw(spark, raw_name, ctx.source_dir, name, [c for c, _ in inferred])
+    register_raw(spark, raw_name, ctx.source_dir, name, [c for c, _ in inferred])
     view = ctx.lakehouse.table(name)
     cols = ", ".join(typed_expression(c, t) for c, t in inferred)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {raw_name}")
     return view
 
 
+def raw_table(ctx: JobContext, name: str) -> DataFrame:
+    """An extract read by its catalog name ``raw_<name>``, which is registered first."""
+    ctx.lakehouse.ensure_database(ctx.spark)
+    columns = {"patient_extract": PATIENT_FIELDS + OVERFLOW_FIELDS, "encounter_extract": ENCOUNTER_FIELDS}[name]
+    register_raw(ctx.spark, ctx.lakehouse.table("raw_" + name), ctx.source_dir, name, list(columns))
+    return scan_catalog_table(ctx.spark, ctx.lakehouse.database, "raw_" + name)
+
+
 def register_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inferred type of every raw column; each extract is registered with those types."""
     ctx = JobContext.open(spark, source_dir, keyed=False)

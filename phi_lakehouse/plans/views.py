@@ -19,20 +19,24 @@ def create_views(ctx: JobContext) -> tuple[str, str]:
     return demo, fin
 
 
+def _view(ctx: JobContext, columns: tuple[str, ...]) -> DataFrame:
+    """The view's columns of today's silver; both views are made anew over the published table.
+
+    After an erasure the views show what it left, and the rows returned are not published.
+    """
+    silver = current_silver(ctx)
+    create_views(ctx)
+    return V.project(silver, columns)
+
+
 def demographics_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Analyst view: id and the six demographic columns of silver patients."""
-    ctx = JobContext.open(spark, source_dir)
-    current_silver(ctx)
-    demo, _ = create_views(ctx)
-    return spark.table(demo)
+    return _view(JobContext.open(spark, source_dir), V.DEMOGRAPHIC_COLUMNS)
 
 
 def financials_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finance view: id, income and the two healthcare money columns."""
-    ctx = JobContext.open(spark, source_dir)
-    current_silver(ctx)
-    _, fin = create_views(ctx)
-    return spark.table(fin)
+    return _view(JobContext.open(spark, source_dir), V.FINANCIAL_COLUMNS)
 
 
 def project_for_role(spark: SparkSession, source_dir: str, role: str = "finance") -> DataFrame:

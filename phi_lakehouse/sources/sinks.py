@@ -5,6 +5,7 @@
 * ``publish_version``  writes a new version folder, checks it, then repoints the catalog
   table in one metadata operation; readers see the old or the new data, never a mix, and a
   failed check leaves the old version in place.
+* ``switch_tables``    repoints several tables at new versions, or none of them.
 * ``set_properties``   records table properties on a catalog table.
 
 Nothing here overwrites or deletes files: a full refresh is a new version folder plus a
@@ -31,35 +32,72 @@ def append_if_any(df: DataFrame, path: str) -> bool:
     return True
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Registers (or repoints) an external Parquet catalog table at ``path``.
+def register_table(spark: SparkSession, name: str, path: str, table_format: str = "parquet") -> None:
+    """Registers (or repoints) an external catalog table at ``path``.
 
     The table's columns are those of the files, so nothing in them stays out of sight.  When
-    they changed, the catalog entry is made anew with its properties; files are not touched.
+    they or the format changed, the catalog entry is made anew with its properties; if that
+    fails, the old entry comes back.  Files are not touched.
     """
-    create = f"CREATE TABLE {name} USING parquet LOCATION '{_quote(path)}'"
     if not spark.catalog.tableExists(name):
-        spark.sql(create)
-    elif _columns(spark.table(name)) == _columns(spark.read.parquet(path)):
+        _create_table(spark, name, path, table_format)
+        return
+    old_path, old_format = table_location(spark, name), _detail(spark, name, "Provider")
+    same = old_format == table_format and _columns(spark.table(name)) == _columns(spark.read.format(table_format).load(path))
+    if same:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
         spark.sql(f"REFRESH TABLE {name}")
-    else:
-        properties = table_properties(spark, name)
-        spark.sql(f"DROP TABLE {name}")
-        spark.sql(create)
+        return
+    properties = table_properties(spark, name)
+    spark.sql(f"DROP TABLE {name}")
+    try:
+        _create_table(spark, name, path, table_format)
+    except Exception:
+        _create_table(spark, name, old_path, old_format)
+        raise
+    finally:
         set_properties(spark, name, properties)
 
 
+def _create_table(spark: SparkSession, name: str, path: str, table_format: str) -> None:
+    spark.sql(f"CREATE TABLE {name} USING {table_format} LOCATION '{_quote(path)}'")
+
+
+def switch_tables(spark: SparkSession, versions: dict[str, str], table_format: str = "parquet") -> None:
+    """Points every table at its new version folder, or leaves all of them as they were.
+
+    If one table can't be switched, those before it go back to their old folders, and tables
+    that did not exist before are taken out of the catalog again.
+    """
+    old = {name: (table_location(spark, name), _detail(spark, name, "Provider")) for name in versions if spark.catalog.tableExists(name)}
+    switched = []
+    try:
+        for name, path in versions.items():
+            register_table(spark, name, path, table_format)
+            switched.append(name)
+    except Exception:
+        for name in switched:
+            if name in old:
+                register_table(spark, name, *old[name])
+            else:
+                spark.sql(f"DROP TABLE {name}")
+        raise
+    for path in versions.values():
+        mark_published(spark, path)
+
+
 def _columns(df: DataFrame) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in df.schema]
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The folder a catalog table currently points at, or None if it is not registered."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+    return _detail(spark, name, "Location") if spark.catalog.tableExists(name) else None
+
+
+def _detail(spark: SparkSession, name: str, detail: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == detail).collect()
+    return rows[-1]["data_type"] if rows else None
 
 
 def publish_version(
