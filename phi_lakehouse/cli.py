@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phi_lakehouse.plans import audit, consent, deidentify, erasure, profiling, quality, readmission, refresh, registration, views
+from phi_lakehouse.plans import audit, consent, deidentify, erasure, everywhere, profiling, quality, readmission, refresh, registration, repair, retention, views
 from phi_lakehouse.streaming import jobs as streams
 
 
@@ -40,6 +40,14 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "erase_subject_encounters": erasure.erase_subject_encounters,
         "erase_raw_patient_rows": erasure.erase_raw_patient_rows,
         "erasure_log": erasure.erasure_log,
+        "erase_everywhere": everywhere.erase_everywhere,
+        "rebuild_from_silver": everywhere.rebuild_from_silver,
+        "trace_erased_subjects": retention.trace_erased_subjects,
+        "recover_fused_patients": repair.recover_fused_patients,
+        "hold_back_invalid_patients": repair.hold_back_invalid_patients,
+        "reidentification_risk": views.reidentification_risk,
+        "identified_data_access": audit.identified_data_access,
+        "care_episodes": readmission.care_episodes,
         "demographics_view": views.demographics_view,
         "financials_view": views.financials_view,
         "project_for_role": views.project_for_role,

@@ -9,6 +9,7 @@ missing time or action stays NULL.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from phi_lakehouse.sources.trail import LOG_SUFFIX, day_folder
 
 STORAGE_SOURCE = "s3.amazonaws.com"
 EVENT_COLUMNS = ("time", "event", "bucket", "principal")
-FOLDER_DAY = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
+FOLDER_DAY = r"(?:\A|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/"
 
 
 def is_log_object(key: str | Column = "object_key") -> Column:
@@ -144,6 +145,31 @@ def distinct_principals_approx(events: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+def access_by_zone(objects: DataFrame, zones: Sequence[str]) -> DataFrame:
+    """Who touched each of the storage zones, how, how often and when, and how often in vain.
+
+    A zone is the first folder of the object that a storage record names, in any bucket.  Records
+    that were delivered repeatedly count once by their id, those without an id each.  Times that
+    are not UTC timestamps are ignored.
+    """
+    records = storage_events(objects).select(
+        F.regexp_extract("requestParameters.key", r"\A([^/]*)/", 1).alias("zone"),
+        F.coalesce("userIdentity.arn", F.lit("")).alias("principal"), F.col("eventName").alias("event"), "eventID",
+        F.coalesce(F.col("errorCode") == "AccessDenied", F.lit(False)).alias("refused"), strict_utc_timestamp("eventTime").alias("time"),
+    ).where(F.col("zone").isin(*zones))
+    # First one row per id, so that a principal with most of the records is spread.
+    group = ["zone", "principal", "event"]
+    without = F.col("eventID").isNull()
+    each = records.groupBy(*group, "eventID").agg(
+        F.count("*").alias("rows"), F.count_if("refused").alias("refusals"), F.min("time").alias("first"), F.max("time").alias("last")
+    )
+    return each.groupBy(*group).agg(
+        F.sum(F.when(without, F.col("rows")).otherwise(1)).alias("events"),
+        F.sum(F.when(without, F.col("refusals")).otherwise(F.least("refusals", F.lit(1)))).alias("denied"),
+        F.min("first").alias("first_time"), F.max("last").alias("last_time"),
+    )
+
+
 def _non_empty(c: str) -> Column:
     return F.when(F.col(c) != F.lit(""), F.col(c))
 

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phi_lakehouse.sources.raw import FIELD_COUNT, OVERFLOW_FIELDS, malformed_by_count
+from phi_lakehouse.functions.patterns import UUID_LOWER
+from phi_lakehouse.sources.raw import FIELD_COUNT, OVERFLOW_FIELDS, PATIENT_FIELDS, malformed_by_count
 
 QUARANTINE_REASON = "malformed_row_extra_fields"
 
@@ -43,6 +44,20 @@ def split_malformed_strict(df: DataFrame, expected: int) -> tuple[DataFrame, Dat
     return df.where(~bad).drop(FIELD_COUNT), df.where(bad).drop(FIELD_COUNT)
 
 
+def recover_fused(lines: DataFrame) -> DataFrame:
+    """The complete second record of every fused line: the 28 named fields, unchanged.
+
+    Where a line break was lost, the ninth field ends with the second record's id, and its other
+    27 fields follow.  Lines that are well-formed or hold no such id give no row; repeats stay.
+    The first record lost fields and is not recovered.
+    """
+    fields = PATIENT_FIELDS + OVERFLOW_FIELDS
+    joint = fields[len(fields) - len(PATIENT_FIELDS)]
+    whole = lines.where(malformed_predicate() & F.col(joint).rlike(rf"(?:{UUID_LOWER})\z"))
+    rest = fields[len(fields) - len(PATIENT_FIELDS) + 1 :]
+    return whole.select(F.right(joint, F.lit(36)).alias("id"), *[F.col(old).alias(new) for old, new in zip(rest, PATIENT_FIELDS[1:])])
+
+
 def stamp_quarantine(bad: DataFrame, run_ts: Column | None = None, reason: str = QUARANTINE_REASON) -> DataFrame:
     """Adds ``quarantine_reason`` and ``quarantine_ts`` (one time for the whole run)."""
     ts = run_ts if run_ts is not None else F.current_timestamp()

@@ -158,6 +158,20 @@ def _offending(df: DataFrame, check: Check) -> Column | None:
     return None
 
 
+def broken_rules(df: DataFrame, checks: Sequence[Check]) -> Column:
+    """The names of the checks that a row breaks, in the order of ``checks``.
+
+    Only checks that judge single rows take part; those of counts, shares and columns don't.
+    """
+    names = []
+    for check in checks:
+        if check.kind not in ("max_length", "not_null", "divisible", "matches", "in_set") or not _present(df, check.column):
+            continue
+        bad = _resolve(df, check.column).isNull() if check.kind == "not_null" else F.coalesce(_offending(df, check), F.lit(False))
+        names.append(F.when(bad, F.lit(check.name)))
+    return F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+
+
 def _aggregates(df: DataFrame, checks: Sequence[Check]) -> list[Column]:
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, ch in enumerate(checks):

@@ -80,6 +80,35 @@ def previous_in_order(
     return local.withColumn(_CARRY, previous).select(*[F.col(c) for c in df.columns], F.when(~no_key, F.col(_CARRY)).alias(out))
 
 
+def running_max(
+    df: DataFrame, key: str, order_by: Sequence[str], value: str, out: str, inclusive: bool = False, partitions: int | None = None
+) -> DataFrame:
+    """Adds ``out``: the largest ``value`` of the rows before each row within its ``key``.
+
+    With ``inclusive`` the row itself counts too.  Rows are ordered by ``order_by``, every
+    column ascending with NULLs first; ties stand in any order.  The first row of a key has no
+    rows before it and gets NULL.  Works in range-partitioned segments like
+    ``previous_in_order``, so a hot key is spread over many tasks.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*[F.col(c).asc_nulls_first() for c in order_by], F.col(_TIE).asc()]
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    segmented = tied.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(_SEG, F.spark_partition_id())
+    segment = Window.partitionBy(_SEG, key)
+    in_order = segment.orderBy(*order)
+    local = segmented.select(
+        "*",
+        F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)).alias(_LOCAL),
+        F.row_number().over(in_order).alias(_RN),
+        F.max(value).over(segment).alias(_LAST),
+    )
+    # The first row of a segment gets the maximum of the key's earlier segments and shares it.
+    firsts = Window.partitionBy(key, F.when(F.col(_RN) > 1, F.col(_SEG))).orderBy(_SEG)
+    earlier = F.when(F.col(_RN) == 1, F.max(_LAST).over(firsts.rowsBetween(Window.unboundedPreceding, -1)))
+    shared = local.withColumn(_CARRY, earlier).withColumn(_CARRY, F.max(_CARRY).over(segment))
+    return shared.select(*[F.col(c) for c in df.columns], F.greatest(_CARRY, _LOCAL).alias(out))
+
+
 def running_total(
     df: DataFrame, key: str, order_by: str, weight: str, out: str = "running_total", partitions: int | None = None
 ) -> DataFrame:

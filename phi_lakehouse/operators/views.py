@@ -34,6 +34,20 @@ def create_view(spark: SparkSession, view: str, table: str, columns: tuple[str,
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {table}")
 
 
+def rare_groups(df: DataFrame, columns: tuple[str, ...] | list[str], k: int, subject: str = "id") -> DataFrame:
+    """Combinations of ``columns`` that fewer than ``k`` distinct subjects share, with their number
+    as ``patients``.  NULL is a value of its own; text is compared exactly."""
+    return df.groupBy(*columns).agg(F.count_distinct(subject).alias("patients")).where(F.col("patients") < k)
+
+
+def without_groups(df: DataFrame, groups: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Rows of ``df`` whose combination of ``columns`` is not in ``groups``."""
+    # As JSON with its nulls, a combination is one value that joins like any other.
+    combination = lambda: F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
+    left_out = groups.select(combination().alias("left_out"))
+    return df.withColumn("combination", combination()).join(left_out, F.col("combination") == F.col("left_out"), "left_anti").select(df.columns)
+
+
 def granted_columns(grants: DataFrame, role: str) -> list[str]:
     """The role's columns in grant order.  Grants are a short allow-list, read on the driver."""
     rows = (

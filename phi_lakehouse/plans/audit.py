@@ -58,6 +58,11 @@ def distinct_principals_approx(spark: SparkSession, source_dir: str) -> DataFram
     return A.distinct_principals_approx(A.flatten_events(trail_objects(spark, source_dir)))
 
 
+def identified_data_access(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Access to the zones that still hold direct identifiers, by principal and action."""
+    return A.access_by_zone(trail_objects(spark, source_dir), ("raw", "quarantine"))
+
+
 # DuckDB statements of what the audit jobs return, over the input tables registered as views
 # under their own names.
 _UTC_TS_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
@@ -132,3 +137,18 @@ dated AS (
 SELECT event_date, principal, event, CAST(count(*) AS BIGINT) AS events
 FROM dated WHERE event_date IS NOT NULL GROUP BY event_date, principal, event
 """
+
+
+IDENTIFIED_DATA_ACCESS_SQL = f"""
+WITH r AS (
+  SELECT split_part(r.requestParameters.key, '/', 1) AS zone, coalesce(r.userIdentity.arn, '') AS principal, r.eventName AS event,
+    r.eventID AS id, coalesce(r.errorCode = 'AccessDenied', false) AS refused,
+    CASE WHEN regexp_full_match(r.eventTime, '{_UTC_TS_TEXT}') THEN try_strptime(r.eventTime, '%Y-%m-%dT%H:%M:%SZ') END AS t
+  FROM (SELECT unnest(Records) AS r FROM trail_files WHERE object_key LIKE '%.json.gz')
+  WHERE r.eventSource = 's3.amazonaws.com' AND (r.requestParameters.key LIKE 'raw/%' OR r.requestParameters.key LIKE 'quarantine/%')
+)
+SELECT zone, principal, event, count(DISTINCT id) + count(*) FILTER (WHERE id IS NULL) AS events,
+  count(DISTINCT id) FILTER (WHERE refused) + count(*) FILTER (WHERE refused AND id IS NULL) AS denied,
+  min(t) AS first_time, max(t) AS last_time
+FROM r GROUP BY zone, principal, event
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phi_lakehouse.functions.parsing import is_blank
 from phi_lakehouse.operators import readmission as R
+from phi_lakehouse.operators import episodes
 from phi_lakehouse.operators.deid import DeidPolicy, deidentify
 from phi_lakehouse.operators.erasure import erase_by_key, requested_subjects
 from phi_lakehouse.operators.ingest import drop_overflow, malformed_predicate, split_malformed
@@ -35,6 +36,12 @@ def readmission_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_gold(ctx, summary)
 
 
+def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous episodes of care per patient, so that overlaps don't pass for readmissions."""
+    ctx = JobContext.open(spark, source_dir, keyed=False)
+    return ctx.publish(episodes.care_episodes(ctx.read("encounter_extract")), "raw", "care_episodes")
+
+
 def readmission_by_encounter_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """30-day readmission counts and rate per encounter class, over de-identified patients."""
     ctx = JobContext.open(spark, source_dir)
@@ -317,3 +324,23 @@ g AS (
 )
 SELECT * FROM g
 """
+
+
+CARE_EPISODES_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT Id, PATIENT AS patient, s, CASE WHEN t > s THEN t ELSE s END AS e
+  FROM (SELECT Id, PATIENT, CASE WHEN regexp_full_match(START, '{_UTC_TS_TEXT}') THEN try_strptime(START, '%Y-%m-%dT%H:%M:%SZ') END AS s, CASE WHEN regexp_full_match(STOP, '{_UTC_TS_TEXT}') THEN try_strptime(STOP, '%Y-%m-%dT%H:%M:%SZ') END AS t FROM encounter_extract)
+  WHERE s IS NOT NULL AND regexp_matches(PATIENT, '[^\\s]')
+),
+o AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY patient ORDER BY s, e, Id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens FROM e
+),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY patient ORDER BY s, e, Id) AS episode FROM o),
+g AS (
+  SELECT patient, min(s) AS episode_start, max(e) AS episode_end, count(DISTINCT Id) AS encounters FROM n GROUP BY patient, episode
+),
+d AS (SELECT *, episode_start::DATE - (lag(episode_end) OVER (PARTITION BY patient ORDER BY episode_start))::DATE AS days_since_last FROM g)
+SELECT patient, episode_start, episode_end, encounters, days_since_last::INT AS days_since_last,
+  CASE WHEN days_since_last <= 30 THEN 1 ELSE 0 END AS is_readmission
+FROM d
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phi_lakehouse.operators import views as V
 from phi_lakehouse.plans.context import JobContext
-from phi_lakehouse.plans.deidentify import SILVER_TABLE, current_silver, silver_frame
+from phi_lakehouse.plans.deidentify import SILVER_TABLE, current_silver, silver_frame, silver_without_erased
 
 
 def create_views(ctx: JobContext) -> tuple[str, str]:
@@ -39,6 +39,22 @@ def financials_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return _view(JobContext.open(spark, source_dir), V.FINANCIAL_COLUMNS)
 
 
+def reidentification_risk(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Combinations of demographic columns that fewer than ``k`` patients share.
+
+    A release of the analyst view without their rows is published as ``patient_demographics``: in
+    it, every patient shares all columns with at least ``k - 1`` others.
+    """
+    ctx = JobContext.open(spark, source_dir)
+    view = V.project(silver_frame(ctx), V.DEMOGRAPHIC_COLUMNS)
+    shared = [c for c in V.DEMOGRAPHIC_COLUMNS if c != "id"]
+    risky = ctx.publish(V.rare_groups(view, shared, k), "logs", "reidentification_risk")
+    # Erased subjects are not released, so groups are judged as they are without them.
+    left = V.project(silver_without_erased(ctx), V.DEMOGRAPHIC_COLUMNS)
+    ctx.publish(V.without_groups(left, V.rare_groups(left, shared, k), shared), "exports", "patient_demographics")
+    return risky
+
+
 def project_for_role(spark: SparkSession, source_dir: str, role: str = "finance") -> DataFrame:
     """Silver columns granted to ``role`` in the role grants table, in grant order."""
     ctx = JobContext.open(spark, source_dir)

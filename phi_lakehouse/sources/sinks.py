@@ -152,6 +152,16 @@ def latest_published(spark: SparkSession, versions_dir: str, before: str | None
     return row[0] if row else None
 
 
+def published_versions(spark: SparkSession, versions_dir: str) -> list[str]:
+    """All published version folders under ``versions_dir``, oldest first."""
+    try:
+        return sorted(r[0] for r in spark.read.text(f"{versions_dir.rstrip('/')}/*/{PUBLISHED_MARKER}").distinct().collect())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
 def ensure_registered(spark: SparkSession, table: str, versions_dir: str) -> bool:
     """Registers ``table`` at its newest published version if the catalog does not know it
     (for example in a new session).  Returns whether the table is now registered."""

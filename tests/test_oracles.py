@@ -28,6 +28,8 @@ CASES = {
         readmission.READMISSION_BY_ENCOUNTER_CLASS_SQL,
     ),
     "claim_cost_by_cohort": (readmission.claim_cost_by_cohort, readmission.CLAIM_COST_BY_COHORT_SQL),
+    "care_episodes": (readmission.care_episodes, readmission.CARE_EPISODES_SQL),
+    "identified_data_access": (audit.identified_data_access, audit.IDENTIFIED_DATA_ACCESS_SQL),
     "check_no_raw_ids": (deidentify.check_no_raw_ids, deidentify.CHECK_NO_RAW_IDS_SQL),
     "ingest_reconciliation": (deidentify.ingest_reconciliation, deidentify.INGEST_RECONCILIATION_SQL),
     "register_raw_tables": (registration.register_raw_tables, registration.REGISTER_RAW_TABLES_SQL),
