@@ -205,7 +205,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows = list(_parse(stream))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return listed.repartition("file").mapInArrow(read, _RECORD)
+    # Names are few bytes but much work, so their number of tasks is set and not left to their size.
+    return listed.repartition(max(1, listed.count()), "file").mapInArrow(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
