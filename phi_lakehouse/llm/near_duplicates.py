@@ -137,13 +137,8 @@ def _in_tiles(
     rows, they are cut into parts by hash, and every two parts make a tile, so that no task holds
     a whole large group.  With ``long``, a set counts as one row for every so many shingles.
     """
-    shared = rows.groupBy(group).count().where("count > 1").select(group)
     band = F.floor(F.log("size") / math.log(_BAND)).cast("int")
-    banded = (
-        saved(rows.join(shared, group))
-        .withColumn("band", band)
-        .withColumn("lower", F.explode(F.array(F.col("band"), F.col("band") - 1)))
-    )
+    banded = rows.withColumn("band", band).withColumn("lower", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     weight = F.greatest(F.lit(1.0), F.col("size") / long) if long else F.lit(1.0)
     parts = (
         banded.groupBy(group, "lower")
@@ -210,7 +205,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     sets = rows.where("size > 0").groupBy("node").agg(
         F.first("size").alias("size"), F.first("keys").alias("keys"), F.first("bits").alias("bits"), F.min("digest").alias("digest")
     )
-    met = sets.select("node", "size", "bits", F.explode("keys").alias("shingle"))
+    # Most shingles are in one set only, so just the others are sent on with sizes and bitmaps.
+    keys = sets.select("node", F.explode("keys").alias("shingle"))
+    shared = keys.groupBy("shingle").count().where("count > 1").select("shingle")
+    met = saved(keys.join(shared, "shingle").join(sets.select("node", "size", "bits"), "node"))
     candidates = connected_components(_in_tiles(met, "shingle", _candidate_links))
     # One text of each set that may have a link, to compare its shingles themselves.
     chosen = sets.join(candidates, "node").select("node", "component", "size", "digest")
