@@ -5,8 +5,8 @@ holds, one word shorter, are common, so each pass counts only what the pass befo
 possible.  What is common is told by a bitmap of fixed size; a false hit in it costs a needless
 count and changes no result.
 
-Within a task, a burstable trie counts: phrases are packed word ids, held in hash tables that
-fall apart by the next digits of the ids once they grow large.  When the trie is full, its largest
+Within a task, a burstable trie counts: phrases are packed word ids, held in tables that fall
+apart by the next digits of the ids once they grow large.  When the trie is full, its largest
 subtrees are written out as sorted runs.  The runs of all tasks are merged by phrase, since one
 first word may begin a large share of all phrases.
 """
@@ -48,63 +48,77 @@ class Settings:
     least: int = 10  # occurrences of a phrase
     hidden_percent: int = 50  # a phrase is dropped if a longer one makes up this share of it
     top: int = 2000  # of each language
-    burst: int = 50_000  # phrases in one hash table before it falls apart
-    held: int = 1_000_000  # phrases that a task holds before it writes some out
+    burst: int = 100_000  # phrases in one table before it falls apart
+    held: int = 3_000_000  # phrases that a task holds before it writes some out
+
+
+Run = tuple[np.ndarray, np.ndarray]
+
+
+def _merged(runs: list[Run]) -> Run:
+    """One sorted run of distinct phrases with their counts."""
+    phrases, counts = (np.concatenate(columns) for columns in zip(*runs))
+    order = np.argsort(phrases, kind="stable")
+    phrases, counts = phrases[order], counts[order]
+    starts = np.flatnonzero(np.diff(phrases, prepend=-1))
+    return phrases[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
 class PhraseTrie:
-    """Counts of packed phrases, in hash tables under a trie of their word ids' digits."""
+    """Counts of packed phrases, in tables under a trie of their word ids' digits.
+
+    A table is a list of sorted runs.  When it fills up, its runs are merged, and if it is still
+    too large, it falls apart by the next digit.
+    """
 
     def __init__(self, burst: int = Settings.burst) -> None:
         self.burst = burst
-        self.root: Counter | dict = Counter()
+        self.root: list[Run] | dict = []
         self.size = 0
 
     def add(self, phrases: np.ndarray) -> None:
-        """Counts every phrase of a sorted array."""
+        """Counts every phrase of an array."""
         if len(phrases):
-            self.root = self._add(self.root, phrases, 3 * _ID_BITS - _DIGIT_BITS)
-
-    def _add(self, node: Counter | dict, phrases: np.ndarray, shift: int) -> Counter | dict:
-        if isinstance(node, Counter):
-            self.size -= len(node)
-            node.update(phrases.tolist())
-            self.size += len(node)
-            if len(node) <= self.burst or shift < 0:
-                return node
-            children: dict[int, Counter] = defaultdict(Counter)
-            for phrase, n in node.items():
-                children[phrase >> shift][phrase] = n
-            return dict(children)
+            self.root = self._add(self.root, np.unique(phrases, return_counts=True), 3 * _ID_BITS - _DIGIT_BITS)
+
+    def _add(self, node: list[Run] | dict, run: Run, shift: int) -> list[Run] | dict:
+        if isinstance(node, dict):
+            return self._dealt(node, run, shift)
+        node.append(run)
+        self.size += len(run[0])
+        held = sum(len(phrases) for phrases, _ in node)
+        if held <= 2 * self.burst:
+            return node
+        whole = _merged(node)
+        if len(whole[0]) <= self.burst or shift < 0:
+            self.size += len(whole[0]) - held
+            return [whole]
+        self.size -= held
+        return self._dealt({}, whole, shift)
+
+    def _dealt(self, children: dict, run: Run, shift: int) -> dict:
+        phrases, counts = run
         prefix = phrases >> shift
         starts = np.flatnonzero(np.diff(prefix, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(phrases)]):
             child = int(prefix[start])
-            node[child] = self._add(node.get(child, Counter()), phrases[start:end], shift - _DIGIT_BITS)
-        return node
-
-    def _tables(self, node: Counter | dict) -> Iterator[Counter]:
-        if isinstance(node, Counter):
-            yield node
-        else:
-            for child in node.values():
-                yield from self._tables(child)
-
-    def take_largest(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Removes the largest subtrees until ``keep`` phrases are left at most; gives each one's
-        phrases, sorted, and their counts."""
-        subtrees = {0: self.root} if isinstance(self.root, Counter) else self.root
-        sizes = {child: sum(map(len, self._tables(node))) for child, node in subtrees.items()}
+            children[child] = self._add(children.get(child, []), (phrases[start:end], counts[start:end]), shift - _DIGIT_BITS)
+        return children
+
+    def _runs(self, node: list[Run] | dict) -> list[Run]:
+        return node if isinstance(node, list) else [run for child in node.values() for run in self._runs(child)]
+
+    def take_largest(self, keep: int) -> Iterator[Run]:
+        """Removes the largest subtrees until ``keep`` phrases are left at most; gives each one as
+        a sorted run."""
+        subtrees = self.root if isinstance(self.root, dict) else {0: self.root}
+        sizes = {child: sum(len(phrases) for phrases, _ in self._runs(node)) for child, node in subtrees.items()}
         for child in sorted(sizes, key=lambda c: -sizes[c]):
             if self.size <= keep:
                 return
-            tables = list(self._tables(subtrees.pop(child)))
             self.size -= sizes[child]
-            phrases = np.fromiter((p for t in tables for p in t), np.int64, sizes[child])
-            counts = np.fromiter((n for t in tables for n in t.values()), np.int64, sizes[child])
-            order = np.argsort(phrases)
-            yield phrases[order], counts[order]
-        self.root = Counter()
+            yield _merged(self._runs(subtrees.pop(child)))
+        self.root = []
 
 
 class _Words(dict):
@@ -123,6 +137,7 @@ class _Words(dict):
         return found
 
     def ids(self, texts: list[bytes]) -> np.ndarray:
+        """The ids of all words of the texts and of the ends of their pieces, in order."""
         words = b".".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
         ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         self.codes = np.concatenate([self.codes, np.fromiter(map(crc32, self.new), np.int64, len(self.new))])
@@ -166,7 +181,7 @@ def _count_length(texts: DataFrame, length: int, shorter: DataFrame | None, sett
                 code = (code * _MIX + codes[i : i + n + 1]) % _BITS
             known = np.frombuffer(common.value, np.uint8)[code >> 3] >> (code & 7).astype(np.uint8) & 1
             whole &= (known[:-1] & known[1:]).astype(bool)
-        return np.sort(packed[whole])
+        return packed[whole]
 
     def run(lang: str, words: _Words, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         listed = pa.array(list(words), pa.binary())
@@ -186,7 +201,7 @@ def _count_length(texts: DataFrame, length: int, shorter: DataFrame | None, sett
                 for phrases, counts in tries[lang].take_largest(max(keep - others, 0)):
                     yield from run(lang, words, phrases, counts)
 
-        for batch in slices(batches):
+        for batch in slices(batches, 1000):
             by_lang = defaultdict(list)
             for lang, text in zip(batch.column("lang").to_pylist(), utf8(batch.column("text"))):
                 by_lang[lang].append(text)

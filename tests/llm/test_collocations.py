@@ -51,7 +51,7 @@ def test_trie_keeps_all_counts():
         phrases = np.sort(rng.integers(0, 40, 50) << 42 | rng.integers(0, 4, 50) << 21)
         plain.update(phrases.tolist())
         trie.add(phrases)
-        if trie.size > 90:
+        if trie.size > 200:
             for found, counts in trie.take_largest(45):
                 assert (np.diff(found) > 0).all()
                 taken.update(dict(zip(found.tolist(), counts.tolist())))
