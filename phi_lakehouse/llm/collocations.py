@@ -35,6 +35,8 @@ _WORD_BYTES = 1 << 26
 _BITS = 1 << 27
 _BUCKET = 1 << 15
 _MIX = 1_000_003
+#: Shares that a language's phrases are ranked in.
+_SHARES = 256
 
 #: Lower-cases A-Z; ends of pieces become a full stop, which no word can hold, and tabs a space.
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
@@ -272,16 +274,20 @@ def collocations(docs: DataFrame, settings: Settings = Settings(), text: str = "
     inner = F.array(_part(F.col("split"), 1, 2), _part(F.col("split"), 2, 2))
     longer = phrases.where("words = 3").select("lang", F.explode(inner).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     hidden = F.coalesce(100 * F.col("longer") >= settings.hidden_percent * F.col("a"), F.lit(False))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = [F.desc("score"), F.desc("a"), "phrase"]
     totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
     return (
         scored.join(longer, ["lang", "phrase"], "left")
         .where(~hidden)
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(order).cast("long"))
+        # First the best of every share of a language, so that no task ranks all of its phrases.
+        .withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(_SHARES)))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*best)))
+        .where(F.col("rank") <= settings.top)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
         .where(F.col("rank") <= settings.top)
         .join(totals, "lang")
-        .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
     )
 
 
