@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phi_lakehouse.plans import audit, consent, deidentify, erasure, everywhere, profiling, quality, readmission, refresh, registration, repair, retention, views
+from phi_lakehouse.plans import audit, consent, consistency, deidentify, erasure, everywhere, profiling, quality, readmission, refresh, registration, release, repair, retention, views
 from phi_lakehouse.streaming import jobs as streams
 
 
@@ -48,6 +48,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "reidentification_risk": views.reidentification_risk,
         "identified_data_access": audit.identified_data_access,
         "care_episodes": readmission.care_episodes,
+        "inpatient_census": release.inpatient_census,
+        "release_encounters": release.release_encounters,
+        "find_leaked_identifiers": consistency.find_leaked_identifiers,
+        "audit_published_tables": consistency.audit_published_tables,
         "demographics_view": views.demographics_view,
         "financials_view": views.financials_view,
         "project_for_role": views.project_for_role,

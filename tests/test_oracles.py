@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from phi_lakehouse.plans import audit, deidentify, erasure, profiling, quality, readmission, refresh, registration
+from phi_lakehouse.plans import audit, deidentify, erasure, profiling, quality, readmission, refresh, registration, release
 from phi_lakehouse.streaming import jobs as streams
 
 from helpers import data_dir
@@ -29,6 +29,7 @@ CASES = {
     ),
     "claim_cost_by_cohort": (readmission.claim_cost_by_cohort, readmission.CLAIM_COST_BY_COHORT_SQL),
     "care_episodes": (readmission.care_episodes, readmission.CARE_EPISODES_SQL),
+    "inpatient_census": (release.inpatient_census, release.INPATIENT_CENSUS_SQL),
     "identified_data_access": (audit.identified_data_access, audit.IDENTIFIED_DATA_ACCESS_SQL),
     "check_no_raw_ids": (deidentify.check_no_raw_ids, deidentify.CHECK_NO_RAW_IDS_SQL),
     "ingest_reconciliation": (deidentify.ingest_reconciliation, deidentify.INGEST_RECONCILIATION_SQL),
