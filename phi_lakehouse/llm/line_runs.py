@@ -67,18 +67,20 @@ def _with_shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _only_repeated(lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The lines whose id is in ``repeated`` (id, count).
+def _looked_up(rows: DataFrame, table: DataFrame, on: list[str], value: str) -> DataFrame:
+    """``rows`` (of lines: ``doc`` and one place) that ``table`` knows, with its ``value``.
 
-    The most common ids are broadcast, so their lines need not meet in one task and are spread
-    evenly.  Every other id has less than one in ``_COMMON`` of all lines.
+    ``table`` has one row for each ``on``, and its ``count``.  The most common ones are broadcast,
+    so their rows need not meet in one task and are spread evenly.  Every other one has less than
+    one in ``_COMMON`` of all rows.
     """
-    common = repeated.orderBy(F.desc("count"), "id").limit(_COMMON).select(F.col("id").alias("common"))
-    marked = lines.join(F.broadcast(common), F.col("id") == F.col("common"), "left")
-    meet = F.when(F.col("common").isNull(), F.col("id")).otherwise(F.xxhash64("doc", "at"))
-    others = repeated.select(F.col("id").alias("other"))
-    found = marked.withColumn("meet", meet).join(others, F.col("meet") == F.col("other"), "left")
-    return found.where("common is not null or other is not null").select(lines.columns)
+    common = table.orderBy(F.desc("count"), *on).limit(_COMMON).select(*on, F.col(value).alias("common"))
+    marked = rows.join(F.broadcast(common), on, "left")
+    place = "at" if "at" in rows.columns else "start"
+    spread = F.when(F.col("common").isNotNull(), F.xxhash64("doc", place))
+    others = table.select(*on, F.lit(0).cast("long").alias("spread"), F.col(value).alias("other"))
+    found = marked.withColumn("spread", F.coalesce(spread, F.lit(0))).join(others, [*on, "spread"], "left")
+    return found.withColumn(value, F.coalesce("common", "other")).where(F.col(value).isNotNull()).drop("common", "other", "spread")
 
 
 def _doubled(ranked: DataFrame, h: int) -> DataFrame:
@@ -86,8 +88,9 @@ def _doubled(ranked: DataFrame, h: int) -> DataFrame:
     there = Window.partitionBy("doc").orderBy("at").rangeBetween(h, h)
     pairs = ranked.select("doc", "at", "rank", F.first("rank").over(there).alias("next")).where("next is not null")
     ordered = pairs.groupBy("rank", "next").count().where("count > 1").orderBy("rank", "next")
-    names = ordered.select("rank", "next", F.monotonically_increasing_id().alias("name"))
-    return saved(pairs.join(names, ["rank", "next"]).select("doc", "at", F.col("name").alias("rank")))
+    # Numbered once, since two plans could number them differently.
+    names = saved(ordered.select("rank", "next", "count", F.monotonically_increasing_id().alias("name")))
+    return saved(_looked_up(pairs, names, ["rank", "next"], "name").select("doc", "at", F.col("name").alias("rank")))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,7 +101,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_i
     """
     lines = _lines(docs, key, text).repartition("doc").dropDuplicates(["doc", "at"])
     repeated = _lines(docs, key, text).groupBy("id").count().where("count > 1")
-    active = saved(_only_repeated(_with_shortest_runs(lines, min_words), repeated))
+    known = repeated.withColumn("known", F.lit(True))
+    active = saved(_looked_up(_with_shortest_runs(lines, min_words), known, ["id"], "known").drop("known"))
     runs = saved(
         active.select("doc", F.col("at").alias("start"), F.col("ahead").alias("lines"))
         .union(active.select("doc", F.col("at") - F.col("back") + 1, "back"))
@@ -120,8 +124,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_i
         )
         same = ["lines", "first", "last"]
         place = F.struct("doc", "start")
-        origin = told.groupBy(*same).agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-        found = told.join(origin, same).where(place > F.col("origin")).select(
+        origin = told.groupBy(*same).agg(F.min(place).alias("origin"), F.count("*").alias("count")).where("count > 1")
+        found = _looked_up(told, origin, same, "origin").where(place > F.col("origin")).select(
             "doc", "start", (F.col("start") + F.col("lines")).alias("end")
         )
         copies = found if copies is None else copies.union(found)
