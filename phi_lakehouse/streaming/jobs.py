@@ -11,11 +11,12 @@ a file.  Outputs use one of three exactly-once patterns:
   result as a new version folder and repoints a catalog table to it;
 * **re-sequencing with late lines** (encounter gaps, the readmission summary) keeps the
   encounters seen so far in a bronze folder partitioned by patient bucket and batch id.  A
-  batch appends its lines, re-sequences only the patients it touched, and appends a new
-  version of just their buckets (other patients' rows carried over unchanged); readers take the newest version of each bucket (and the newest
+  batch appends its lines, re-sequences only the patients it touched, and appends a new version
+  of just these patients; readers take the newest version of each patient (and the newest
   attempt of each bronze batch), so a replay supersedes a failed attempt and nothing is ever
-  overwritten or deleted.  A late line lands in its patient's order and revises the row after
-  it.
+  overwritten or deleted.  Every so many batches the touched buckets are written whole, so a
+  reader never has to look through more than the versions since.  A late line lands in its
+  patient's order and revises the row after it.
 
 Queries default to ``trigger(availableNow=True)``: process everything that has arrived, then
 stop.  Pass ``trigger={"processingTime": "1 minute"}`` to run continuously.
@@ -49,6 +50,10 @@ from phi_lakehouse.sources.trail import TRAIL_OBJECT_SCHEMA
 AVAILABLE_NOW = {"availableNow": True}
 _VERSION = "_version"
 _COMMITS = "_commits"
+#: Ends the name of a version that holds every patient of its buckets.
+_WHOLE = "-whole"
+#: One batch in so many writes the buckets it touches whole.
+MERGE_EVERY = 16
 ERASURE_KEY = "erasure_key"
 
 
@@ -321,6 +326,24 @@ def latest_versions(df: DataFrame, *group_cols: str, committed_under: str | None
     return df.join(newest, [*group_cols, _VERSION], "left_semi").drop(_VERSION)
 
 
+def latest_patients(df: DataFrame, committed_under: str) -> DataFrame:
+    """Every patient's rows from the newest committed version that has the patient.
+
+    Versions older than a bucket's newest whole one are not looked at.  Only patients that
+    several of the others hold are matched again, so rows are not shuffled while there are none.
+    """
+    df = df.join(committed_versions(df.sparkSession, committed_under), _VERSION, "left_semi")
+    whole = df.where(F.col(_VERSION).endswith(_WHOLE)).groupBy("_bucket").agg(F.max(_VERSION).alias("_since"))
+    recent = df.join(F.broadcast(whole), "_bucket", "left").where(f"_since is null or {_VERSION} >= _since").drop("_since")
+    several = (
+        recent.groupBy(F.col("patient").alias("_patient"))
+        .agg(F.min(_VERSION).alias("_oldest"), F.max(_VERSION).alias("_newest"))
+        .where("_oldest < _newest")
+    )
+    superseded = F.col("patient").eqNullSafe(F.col("_patient")) & (F.col(_VERSION) < F.col("_newest"))
+    return recent.join(several, superseded, "left_anti").drop(_VERSION)
+
+
 def erasure_stream_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The erasure stream's log, one row per batch (its latest attempt)."""
     log = spark.read.parquet(log_path).withColumnRenamed("attempt", _VERSION)
@@ -341,42 +364,47 @@ def _land_encounters(batch: DataFrame, batch_id: int, bronze: str, buckets: int)
     return latest_versions(landed, "_batch", committed_under=bronze), touched
 
 
-def _carry_and_recompute(
-    spark: SparkSession, out: str, batch_id: int, touched_buckets: list[int], touched: DataFrame, recomputed: DataFrame
-) -> DataFrame:
-    """The new version of the touched buckets: recomputed rows of the touched patients plus,
-    unchanged, the other patients' rows from the newest committed version of earlier batches."""
-    try:
-        earlier = spark.read.parquet(out).where(
-            F.col("_bucket").isin(touched_buckets) & (F.col(_VERSION) < F.lit(f"{batch_id:012d}"))
-        )
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return recomputed
-    previous = latest_versions(earlier, "_bucket", committed_under=out)
-    kept = previous.join(touched, previous["patient"].eqNullSafe(touched["_touched"]), "left_anti")
-    return kept.unionByName(recomputed)
+def _append_patients(
+    out: str, batch_id: int, touched_buckets: list[int], touched: DataFrame, recomputed: DataFrame, merge_every: int
+) -> None:
+    """Appends the recomputed rows of the touched patients as a new version.
+
+    One batch in ``merge_every`` adds the other patients of the touched buckets, unchanged from
+    earlier batches, which makes that version whole.
+    """
+    version = f"{batch_id:012d}-{attempt_version()}"
+    if batch_id % merge_every == merge_every - 1:
+        try:
+            earlier = recomputed.sparkSession.read.parquet(out).where(
+                F.col("_bucket").isin(touched_buckets) & (F.col(_VERSION) < F.lit(f"{batch_id:012d}"))
+            )
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+        else:
+            previous = latest_patients(earlier, out)
+            others = previous.join(touched, previous["patient"].eqNullSafe(touched["_touched"]), "left_anti")
+            recomputed = others.unionByName(recomputed)
+        version += _WHOLE
+    _append_version(recomputed, out, "_bucket", version=version)
 
 
 def run_encounter_gaps_stream(
     encounters: DataFrame, bronze: str, gaps_out: str, checkpoint: str, buckets: int | None = None,
-    trigger: dict = AVAILABLE_NOW,
+    trigger: dict = AVAILABLE_NOW, merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
-    """Keeps per-encounter gaps current.  Only patients with new lines are re-sequenced; the
-    other patients of their buckets are carried over from the previous version."""
+    """Keeps per-encounter gaps current.  Only patients with new lines are re-sequenced and
+    written; ``latest_patients`` reads the result."""
     buckets = kept_buckets(encounters.sparkSession, bronze, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         history, touched_buckets = _land_encounters(batch, batch_id, bronze, buckets)
         if not touched_buckets:
             return
         touched = batch.select(F.col("PATIENT").alias("_touched")).distinct()
         mine = history.join(touched, history["PATIENT"].eqNullSafe(touched["_touched"]), "left_semi")
         recomputed = R.encounter_gaps(mine.drop("_batch")).withColumn("_bucket", patient_bucket("patient", buckets))
-        new_version = _carry_and_recompute(spark, gaps_out, batch_id, touched_buckets, touched, recomputed)
-        _append_version(new_version, gaps_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
+        _append_patients(gaps_out, batch_id, touched_buckets, touched, recomputed, merge_every)
 
     return _writer(encounters, checkpoint, trigger).foreachBatch(apply).start()
 
@@ -396,7 +424,7 @@ def encounter_gaps_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         ]
     )
-    return latest_versions(spark.read.parquet(out), "_bucket", committed_under=out).select(*R.GAP_COLUMNS)
+    return latest_patients(spark.read.parquet(out), out).select(*R.GAP_COLUMNS)
 
 
 PATIENT_COUNTS_SCHEMA = "patient string, encounters bigint, readmissions bigint, _bucket int"
@@ -409,10 +437,11 @@ R_SUMMARY_SCHEMA = (
 def run_readmission_stream(
     ctx: JobContext, encounters: DataFrame, silver: DataFrame, bronze: str, counts_out: str, gold_table: str,
     gold_base: str, checkpoint: str, buckets: int | None = None, trigger: dict = AVAILABLE_NOW,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
-    """Keeps the gold summary current: per-patient counts are recomputed for patients with new
-    lines (others are carried over), then gold is rebuilt from all per-patient counts (one row
-    per patient) and silver."""
+    """Keeps the gold summary current: per-patient counts are recomputed and written for patients
+    with new lines, then gold is rebuilt from all per-patient counts (one row per patient) and
+    silver."""
     key = ctx.require_key()
     buckets = kept_buckets(ctx.spark, bronze, buckets)
 
@@ -426,9 +455,8 @@ def run_readmission_stream(
         recomputed = R.patient_counts(R.encounter_gaps(mine.drop("_batch"))).withColumn(
             "_bucket", patient_bucket("patient", buckets)
         )
-        new_version = _carry_and_recompute(spark, counts_out, batch_id, touched_buckets, touched, recomputed)
-        _append_version(new_version, counts_out, "_bucket", version=f"{batch_id:012d}-{attempt_version()}")
-        per_patient = latest_versions(spark.read.parquet(counts_out), "_bucket", committed_under=counts_out).select(
+        _append_patients(counts_out, batch_id, touched_buckets, touched, recomputed, merge_every)
+        per_patient = latest_patients(spark.read.parquet(counts_out), counts_out).select(
             keyed_token("patient", key).alias("patient_token"), "encounters", "readmissions"
         )
         gold = R.cohort_summary(per_patient, silver)

@@ -56,7 +56,7 @@ def test_restart_with_other_shuffle_partitions(spark, scratch):
             S.await_all([S.run_encounter_gaps_stream(stream, scratch + "/bronze", scratch + "/out", scratch + "/ck")])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    got = S.latest_versions(spark.read.parquet(scratch + "/out"), "_bucket", committed_under=scratch + "/out")
+    got = S.latest_patients(spark.read.parquet(scratch + "/out"), scratch + "/out")
     assert rows_of(got.select(*R.GAP_COLUMNS)) == rows_of(R.encounter_gaps(spark.read.parquet(SOURCE + "/encounter_extract.parquet")))
 
 

@@ -37,12 +37,33 @@ def test_encounter_gaps_stream_places_late_lines(spark, scratch):
     for batch in (range(0, 3), range(3, 6)):  # stop after three files, restart for the rest
         land("encounter_extract", landing, 6, batch)
         stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet", max_files=1)
-        S.await_all([S.run_encounter_gaps_stream(stream, bronze, out, ck, buckets=8)])
+        # The fourth batch writes its buckets whole, the others only the patients they touch.
+        S.await_all([S.run_encounter_gaps_stream(stream, bronze, out, ck, buckets=8, merge_every=4)])
     expected = R.encounter_gaps(spark.read.parquet(SOURCE + "/encounter_extract.parquet"))
-    got = S.latest_versions(spark.read.parquet(out), "_bucket", committed_under=out).select(*R.GAP_COLUMNS)
+    got = S.latest_patients(spark.read.parquet(out), out).select(*R.GAP_COLUMNS)
     assert rows_of(got) == rows_of(expected)
 
 
+def test_a_batch_writes_only_the_patients_it_touches(spark, scratch):
+    landing, out = scratch + "/in", scratch + "/gaps"
+    land("encounter_extract", landing, 1, range(1))
+    encounters = spark.read.parquet(SOURCE + "/encounter_extract.parquet")
+    patient = encounters.where("PATIENT is not null").agg(F.min("PATIENT")).first()[0]
+    mine = encounters.where(F.col("PATIENT") == patient)
+    for late in (None, mine.limit(1), spark.createDataFrame([{"Id": "late"}], ENCOUNTER_RAW_SCHEMA)):
+        if late is not None:
+            pq.write_table(late.toArrow(), f"{landing}/late-{late.first()['Id']}.parquet")
+        stream = S.file_stream(spark, landing, ENCOUNTER_RAW_SCHEMA, "*.parquet")
+        S.await_all([S.run_encounter_gaps_stream(stream, scratch + "/bronze", out, scratch + "/ck", buckets=2)])
+    written = spark.read.parquet(out)
+    versions = [r[0] for r in written.select("_version").distinct().orderBy("_version").collect()]
+    assert len(versions) == 3
+    per_version = {v: written.where(F.col("_version") == v).select("patient").distinct().collect() for v in versions[1:]}
+    assert [[r[0] for r in rows] for rows in per_version.values()] == [[patient], [None]]
+    got = S.latest_patients(written, out).select(*R.GAP_COLUMNS)
+    assert rows_of(got) == rows_of(R.encounter_gaps(spark.read.schema(ENCOUNTER_RAW_SCHEMA).parquet(landing)))
+
+
 def test_readmission_stream_ends_equal_to_the_batch_summary(spark, scratch):
     ctx = JobContext.open(spark, SOURCE)
     from phi_lakehouse.plans.deidentify import silver_frame
