@@ -65,7 +65,7 @@ def _bitmap(found: np.ndarray, width: int = _BITS) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
+def _signatures(texts: DataFrame, most_keys: int | None) -> DataFrame:
     """For every row (key, digest, text) its set: id, size, smallest shingles and bitmap."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
                 "digest": batch.column("digest"),
                 "node": pa.array([np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets], pa.int64()),
                 "size": pa.array([len(s) for s in sets], pa.int64()),
-                "keys": pa.array([s[: min(_KEYS, len(s) // 4 + 1)].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "keys": pa.array([s[: min(most_keys or len(s), len(s) // 4 + 1)].view(np.int64) for s in sets], pa.list_(pa.int64())),
                 "bits": pa.array([_bitmap(s) for s in sets], pa.binary()),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
@@ -193,15 +193,20 @@ def _exact_links(tile: dict[str, list]) -> Iterator[tuple[int, int]]:
     return _linked(sizes, _by_shingles(sets, bits, sizes))
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_texts(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", most_keys: int | None = _KEYS
+) -> DataFrame:
     """The group of every row: ``key``, ``digest`` (of the text), ``size`` (of its set of
     shingles) and ``component``, the smallest key that links lead to, its own included.
 
     Null texts and texts without words are linked with nothing.  Rows with equal sets are in
     one group.  A null key is never the smallest, unless a group has no other.
+
+    ``most_keys`` limits by how many of its smallest shingles a set is looked up; without a limit
+    (None) there is no chance at all of a missed link, at the price of more rows for long texts.
     """
     texts = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), docs[text].cast("string").alias("text"))
-    rows = saved(_signatures(texts))
+    rows = saved(_signatures(texts, most_keys))
     sets = rows.where("size > 0").groupBy("node").agg(
         F.first("size").alias("size"), F.first("keys").alias("keys"), F.first("bits").alias("bits"), F.min("digest").alias("digest")
     )

@@ -31,9 +31,7 @@ from phi_lakehouse.llm.batches import read_table, utf8
 _COMMON_WORDS = 20
 #: A word's share of a text is counted in these parts.
 _PARTS = 1_000_000
-#: Words with less than one in this many of a task's words are not passed on.
-_RARE = 2000
-#: How many different words a task holds before it passes on the common ones.
+#: How many different words a task counts before it passes them on.
 _HELD_WORDS = 300_000
 #: What can be a common word: letters only, so no table bars, numbers or ends of sentences.
 _LETTERS = re.compile(rb"[A-Za-z\x80-\xff]{1,64}")
@@ -181,9 +179,8 @@ def _median_shares(seen: np.ndarray, min_texts: int) -> np.ndarray:
 def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[bytes]]:
     """The most common words of each language, by their mean share of its texts.
 
-    By shares, a long text tells no more than a short one.  A task passes on the words that make
-    up at least one in ``_RARE`` of what it holds of a language, so at most that many words; this
-    lowers no mean share by more than one in ``_RARE``, far below that of a common word.
+    By shares, a long text tells no more than a short one.  Tasks add up each word before they
+    pass it on, and no word is left out, so the result is the same however the texts are stored.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +188,7 @@ def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[bytes]]:
         held = 0
 
         def passed_on() -> pa.RecordBatch:
-            rows = []
-            for name, parts in shares.items():
-                least = sum(parts.values()) / _RARE
-                rows += [(name, word, n) for word, n in parts.items() if n >= least and _LETTERS.fullmatch(word)]
+            rows = [(name, word, n) for name, parts in shares.items() for word, n in parts.items()]
             columns = list(zip(*rows)) or [[]] * 3
             types = (pa.string(), pa.binary(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "word", "parts"])
@@ -207,7 +201,8 @@ def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[bytes]]:
                 parts = shares[name]
                 held -= len(parts)
                 for word, n in Counter(words).items():
-                    parts[word] = parts.get(word, 0) + n * _PARTS // len(words)
+                    if word in parts or _LETTERS.fullmatch(word):
+                        parts[word] = parts.get(word, 0) + n * _PARTS // len(words)
                 held += len(parts)
                 if held > _HELD_WORDS:
                     yield passed_on()

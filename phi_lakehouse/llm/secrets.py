@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -116,9 +117,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
     spans += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    covered: list[list[int]] = []  # apart from each other, in order
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if covered and start < covered[-1][1]:
+            covered[-1][1] = max(end, covered[-1][1])
+        else:
+            covered.append([start, end])
     for start, end in entropy_spans(text):
-        if not any(a < end and start < b for _, a, b in known):
+        after = bisect_right(covered, start, key=lambda s: s[1])
+        if after == len(covered) or covered[after][0] >= end:
             spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

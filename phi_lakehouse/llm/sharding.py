@@ -12,12 +12,31 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phi_lakehouse.llm.batches import read_table, saved
+from phi_lakehouse.llm.batches import broadcast_if_small, read_table, saved
 
-#: Rows that are shuffled as one; more are dealt out in such portions, each to all shards.
-_PORTION = 900_000_000
+#: Among more rows than these, numpy draws no hypergeometric numbers.
+_DRAWN_AT_ONCE = 900_000_000
 #: Rows of a shard that one task orders.
 _SLICE_ROWS = 500_000
+#: Partitions whose numbers are sent to all tasks; the numbers of more are joined by a shuffle.
+_SENT_ENDS = 100_000
+
+
+def draw_places(rng: np.random.Generator, free: np.ndarray, n: int) -> np.ndarray:
+    """How many of ``n`` places, drawn from all free ones without replacement, lie in each shard.
+
+    Among very many places, each is taken or left by its own toss first.  Then as many as there
+    are too many are put back, or missing ones are added, drawn in the same way.  All sets of
+    ``n`` places stay equally likely, so the numbers are as exact as those of a small draw.
+    """
+    total = int(free.sum())
+    if total <= _DRAWN_AT_ONCE:
+        return rng.multivariate_hypergeometric(free, n, method="marginals")
+    taken = rng.binomial(free, n / total)
+    missing = n - int(taken.sum())
+    if missing < 0:
+        return taken - draw_places(rng, taken, -missing)
+    return taken + draw_places(rng, free - taken, missing) if missing else taken
 
 
 def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray:
@@ -27,22 +46,11 @@ def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray
     """
     rng = np.random.default_rng(seed)
     matrix = np.zeros((len(sizes), shards), np.int64)
-    dealt, at = 0, 0
-    while at < len(sizes):
-        upto, total = at, 0
-        while upto < len(sizes) and (upto == at or total + sizes[upto] <= _PORTION):
-            total += sizes[upto]
-            upto += 1
-        # Shard s takes the places s, s + shards, s + 2 * shards, ... of all rows.
-        places = np.arange(shards)
-        free = (dealt + total - 1 - places) // shards - (dealt - 1 - places) // shards
-        for p in range(at, upto):
-            if upto == at + 1 or sizes[p] == free.sum():
-                matrix[p] = free
-            else:
-                matrix[p] = rng.multivariate_hypergeometric(free, sizes[p], method="marginals")
-            free = free - matrix[p]
-        dealt, at = dealt + total, upto
+    # Shard s has the places s, s + shards, s + 2 * shards, ... of all rows.
+    free = (sum(sizes) - 1 - np.arange(shards)) // shards + 1
+    for row, size in zip(matrix, sizes):
+        row[:] = draw_places(rng, free, size)
+        free = free - row
     return matrix
 
 
@@ -56,8 +64,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, shard: str
     spark = rows.sparkSession
     names = [c for c in rows.columns if c not in (shard, slot)]
     payload = F.struct(*[rows[c] for c in names]).alias("row")
-    kept = saved(rows.select(payload, F.monotonically_increasing_id().alias("id")))
+    # Permute locally: a row's id holds its partition and its place there, from 0.
+    permuted = rows.select(payload, F.rand(seed).alias("draw")).sortWithinPartitions("draw")
+    kept = saved(permuted.select("row", F.monotonically_increasing_id().alias("id")))
     partition = F.shiftright("id", 33).cast("int")
+    place = F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = {r["part"]: r["count"] for r in kept.groupBy(partition.alias("part")).count().collect()}
     order = sorted(sizes)
     matrix = communication_matrix([sizes[p] for p in order], shards, seed)
@@ -68,21 +79,19 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, shard: str
     def draw(n: int) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(n), F.col("id"))
 
-    # Permute locally: the place of a row in its partition tells its shard.
-    local = Window.partitionBy("part").orderBy("draw", "id")
+    # The place tells the shard.  There is one row of ends for each partition, however large.
     sent = (
-        kept.select("row", "id", partition.alias("part"), draw(1).alias("draw"))
-        .withColumn("place", F.row_number().over(local))
-        .join(ends, "part")
-        .select("row", "id", F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("_shard"))
+        kept.select("row", "id", partition.alias("part"), place.alias("place"))
+        .join(broadcast_if_small(ends, _SENT_ENDS), "part")
+        .select("row", "id", F.size(F.filter("ends", lambda end: end <= F.col("place"))).alias("_shard"))
     )
     # Permute again: a shard is cut into slices by chance, and each slice is ordered by chance.
     slices = max(1, sum(sizes.values()) // shards // _SLICE_ROWS)
-    got = sent.withColumn("slice", F.pmod(draw(2), F.lit(slices)).cast("int"))
+    got = sent.withColumn("slice", F.pmod(draw(1), F.lit(slices)).cast("int"))
     key = ["_shard", "slice"]
     before = Window.partitionBy("_shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = got.groupBy(*key).count().select(*key, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy(*key).orderBy(draw(3), "id")
+    within = Window.partitionBy(*key).orderBy(draw(2), "id")
     return (
         got.withColumn("place", F.row_number().over(within) - 1)
         .join(starts, key)

@@ -40,12 +40,12 @@ def corpus():
     return docs
 
 
-@pytest.mark.parametrize("tile", [4000, 3])
-def test_groups_match_all_pairs(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile, most_keys", [(4000, 24), (3, None)])
+def test_groups_match_all_pairs(spark, monkeypatch, tile, most_keys):
     monkeypatch.setattr(nd, "_TILE", tile)
     docs = corpus()
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    got = [(r["doc_id"], r["size"], r["component"]) for r in nd.similar_texts(df).collect()]
+    got = [(r["doc_id"], r["size"], r["component"]) for r in nd.similar_texts(df, most_keys=most_keys).collect()]
     assert sorted(got, key=str) == sorted(expected(docs), key=str)
 
 

@@ -15,8 +15,26 @@ def test_matrix_has_exact_margins():
     assert max(matrix.sum(axis=0)) - min(matrix.sum(axis=0)) <= 1
 
 
-def test_matrix_has_exact_margins_over_several_portions(monkeypatch):
-    monkeypatch.setattr(sharding, "_PORTION", 500)
+def test_large_draws_follow_the_same_law_as_small_ones(monkeypatch):
+    free, n = np.array([3, 5, 2]), 4
+    rng = np.random.default_rng(3)
+    direct = Counter(tuple(rng.multivariate_hypergeometric(free, n)) for _ in range(20_000))
+    monkeypatch.setattr(sharding, "_DRAWN_AT_ONCE", 0)
+    tossed = Counter(tuple(sharding.draw_places(rng, free, n)) for _ in range(20_000))
+    assert set(tossed) == set(direct)
+    assert all(abs(tossed[k] - direct[k]) < 400 for k in direct)
+
+
+def test_billions_of_rows_have_exact_margins():
+    sizes = [3_000_000_001, 17, 5_000_000_000, 2_500_000_000]
+    matrix = sharding.communication_matrix(sizes, 40, seed=1)
+    assert matrix.min() >= 0 and matrix.sum(axis=1).tolist() == sizes
+    assert max(matrix.sum(axis=0)) - min(matrix.sum(axis=0)) <= 1
+    assert len(set(matrix[2])) > 30  # a shuffle deals unevenly
+
+
+def test_matrix_has_exact_margins_by_tosses(monkeypatch):
+    monkeypatch.setattr(sharding, "_DRAWN_AT_ONCE", 500)
     sizes = [700, 100, 399, 2, 498, 0, 13]
     matrix = sharding.communication_matrix(sizes, 9, seed=1)
     assert matrix.sum(axis=1).tolist() == sizes

@@ -90,6 +90,27 @@ def test_entropy_spans():
         assert not [s for s in secrets.find_secrets(harmless) if s[0] == "entropy"], harmless
 
 
+def test_entropy_spans_keep_clear_of_pattern_spans():
+    rng = random.Random(5)  # made-up credentials
+    key = lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=24))
+    makers = (key, lambda: f"token={key()}", lambda: f"secret: {'0af1' * 7}", lambda: f"{key()}/AKIA{'Z9' * 9}/{key()}")
+    text = " ".join(rng.choice(makers)() for _ in range(400))
+    found = secrets.find_secrets(text)
+    known = [(a, b) for kind, a, b in found if kind != "entropy"]
+    free = [s for s in secrets.entropy_spans(text) if not any(a < s[1] and s[0] < b for a, b in known)]
+    assert [(a, b) for kind, a, b in found if kind == "entropy"] == free and len(free) > 50
+
+
+def test_references_do_not_depend_on_how_texts_are_stored(spark, monkeypatch):
+    # Words that are common in few texts only, and ties between the last common words.
+    rows = [(n, prose(n) + f" rare{'abc'[n % 3]}" * (n % 4), "en") for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole = quality.learn_references(docs.coalesce(1))["en"]
+    monkeypatch.setattr(quality, "_HELD_WORDS", 50)
+    cut = quality.learn_references(docs.repartition(13))["en"]
+    assert whole[2] == cut[2] and all((a == b).all() for a, b in zip(whole[:2], cut[:2]))
+
+
 def test_random_keys_of_any_length_are_found():
     rng = random.Random(11)
     small, mixed = string.ascii_lowercase + string.digits, string.ascii_letters + string.digits
