@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -217,7 +217,9 @@ def similar_texts(
     candidates = connected_components(_in_tiles(met, "shingle", _candidate_links))
     # One text of each set that may have a link, to compare its shingles themselves.
     chosen = sets.join(candidates, "node").select("node", "component", "size", "digest")
-    distinct = texts.join(chosen, "digest").groupBy("node", "component", "size").agg(F.min("text").alias("text"))
+    # Copies are merged before they are sent, and the join finds texts where the merge left them.
+    merged = texts.groupBy("digest").agg(F.min("text").alias("text"))
+    distinct = merged.join(chosen, "digest").select("node", "component", "size", "text")
     links = _in_tiles(distinct, "component", _exact_links, _LONG)
     found = connected_components(links).withColumnRenamed("component", "root")
     rooted = rows.select("key", "digest", "node", "size").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -236,11 +238,17 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "digest")
     first = groups.where("size > 0").groupBy("component").agg(F.min(order).alias("first")).select("first.key", "first.digest")
     empty = groups.where("size = 0").select(F.col(key).alias("key"), "digest").distinct()
-    kept = first.union(empty).withColumnsRenamed({"key": "kept_key", "digest": "kept_digest"})
+    # Without nulls, both the merging of repeated rows and the join work on rows sent once.
+    ids = ["missing", "known", "digest"]
+
+    def with_ids(rows: DataFrame, digest: Column, *others: Column) -> DataFrame:
+        known = F.coalesce(F.col(key).cast("string"), F.lit(""))
+        return rows.select(F.col(key).isNull().alias("missing"), known.alias("known"), digest.alias("digest"), *others)
+
+    kept = with_ids(first.union(empty).withColumnRenamed("key", key), F.col("digest"))
     # Rows travel as one column, so the names of their columns can't clash.
-    rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), F.struct("*").alias("row"))
-    same = F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("digest") == F.col("kept_digest"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["key", "digest"]).select("row.*")
+    rows = with_ids(docs, F.xxhash64(docs[text]), F.struct("*").alias("row")).dropDuplicates(ids)
+    return rows.join(kept, ids, "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
