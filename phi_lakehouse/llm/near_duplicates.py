@@ -1,9 +1,10 @@
 """Near duplicates: texts whose sets of five-word shingles are 75 % alike.
 
 Shingles are 64-bit hashes, and equal sets count as one text.  Two sets that are similar
-enough have one of their smallest shingles in common, so texts meet in tiles, one for each
-such shingle and band of set sizes: similar sets are of similar size, so a band meets only
-itself and the next one.  Every text has a bitmap of its hashed shingles: bits that one text has
+enough have one of their first shingles in common, whatever the order, so texts meet in tiles,
+one for each such shingle and band of set sizes: similar sets are of similar size, so a band
+meets only itself and the next one.  Shingles of boilerplate, which more texts share the more
+there are, come last in that order; else the texts that meet would grow with the square of the input.  Every text has a bitmap of its hashed shingles: bits that one text has
 and another lacks bound their overlap from above.  Texts whose bound allows a link form candidate groups.  Within
 those, the sorted shingles themselves are intersected, which decides every link exactly.
 
@@ -27,10 +28,15 @@ from phi_lakehouse.llm.components import connected_components
 
 SHINGLE = 5
 PERCENT = 75
-#: A set's smallest shingles that it is looked up by.  Of sets of at most 92 shingles these are
+#: A set's first shingles that it is looked up by.  Of sets of at most 92 shingles these are
 #: as many as exactness needs.  Of larger ones, two that are just similar enough share none of
-#: their 24 smallest with a probability below 0.25 ** 24, less than that of equal hashes.
+#: their first 24 with a probability below 0.25 ** 24, less than that of equal hashes.
 _KEYS = 24
+#: Common shingles stand in at least so many texts of one in so many.  They only decide the order
+#: of keys, so what this estimate misses costs time and changes no result.
+_COMMON, _ONE_IN = 16, 64
+#: Above this share of rare shingles a set needs no keys among the common ones.
+_RARE = 0.6
 _BITS = 1024
 #: Two sets of similar size lie in one band or in neighbouring ones: 100 / 75 is below this ratio.
 _BAND = 1.35
@@ -65,8 +71,46 @@ def _bitmap(found: np.ndarray, width: int = _BITS) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _common_shingles(texts: DataFrame) -> np.ndarray:
+    """Shingles that stand in very many different texts, sorted."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [shingles(text).view(np.int64) for text in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["shingle"])
+
+    some = texts.where(F.pmod("digest", F.lit(_ONE_IN)) == 0).dropDuplicates(["digest"]).select("text")
+    often = some.mapInArrow(cut, "shingle long").groupBy("shingle").count().where(F.col("count") >= _COMMON)
+    return np.sort(np.array([row["shingle"] for row in often.collect()], np.int64).view(np.uint64))
+
+
+def lookup_keys(found: np.ndarray, common: np.ndarray, most: int | None) -> np.ndarray:
+    """The shingles of a sorted set that it is looked up by.
+
+    Of ``n`` shingles, the first ``n // 4 + 1`` in any order that all sets share are enough.  There
+    are two such orders: by hash, and by hash with common shingles last.  A set that is mostly
+    rare shingles uses the second, one with hardly any the first, and those between use both; sets
+    that are similar enough always have an order in common.  If all common shingles of a set are
+    shared, the rare ones may be less alike than the whole, so more than ``most`` of them are keys.
+    """
+    enough = len(found) // 4 + 1
+    shared = np.zeros(len(found), bool)
+    if len(common):
+        shared = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
+    rare = found[~shared]
+    share = len(rare) / max(len(found), 1)
+    keys = found[:0]
+    if share < _RARE:
+        keys = found[: min(most or enough, enough)]
+    if share > 0.25:
+        needed = enough if most is None else min(enough, math.ceil(most * math.log(4) / math.log(4 * share)))
+        keys = np.union1d(keys, np.concatenate([rare, found[shared]])[:needed])
+    return keys
+
+
 def _signatures(texts: DataFrame, most_keys: int | None) -> DataFrame:
-    """For every row (key, digest, text) its set: id, size, smallest shingles and bitmap."""
+    """For every row (key, digest, text) its set: id, size, keys and bitmap."""
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -76,7 +120,7 @@ def _signatures(texts: DataFrame, most_keys: int | None) -> DataFrame:
                 "digest": batch.column("digest"),
                 "node": pa.array([np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets], pa.int64()),
                 "size": pa.array([len(s) for s in sets], pa.int64()),
-                "keys": pa.array([s[: min(most_keys or len(s), len(s) // 4 + 1)].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "keys": pa.array([lookup_keys(s, common.value, most_keys).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 "bits": pa.array([_bitmap(s) for s in sets], pa.binary()),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
@@ -202,7 +246,7 @@ def similar_texts(
     Null texts and texts without words are linked with nothing.  Rows with equal sets are in
     one group.  A null key is never the smallest, unless a group has no other.
 
-    ``most_keys`` limits by how many of its smallest shingles a set is looked up; without a limit
+    ``most_keys`` limits by how many of its first shingles a set is looked up; without a limit
     (None) there is no chance at all of a missed link, at the price of more rows for long texts.
     """
     texts = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("digest"), docs[text].cast("string").alias("text"))

@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from phi_lakehouse.llm import near_duplicates as nd
@@ -71,3 +73,28 @@ def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)}
+
+
+@pytest.mark.parametrize("shared", [0, 30, 100, 160, 199])
+def test_similar_sets_have_a_key_in_common_but_no_boilerplate(shared):
+    rng = np.random.default_rng(shared)
+    draw = lambda n: rng.integers(0, 2**64, n, np.uint64)
+    common = np.sort(draw(300))
+    for most in (24, None):
+        for _ in range(200):
+            first = np.unique(np.concatenate([rng.choice(common, shared, replace=False), draw(200 - shared)]))
+            # Of 200 shingles 28 give way to others: the sets are just 75 % alike.
+            second = np.unique(np.concatenate([rng.permutation(first)[:172], draw(28)]))
+            keys = [nd.lookup_keys(found, common, most) for found in (first, second)]
+            assert len(np.intersect1d(*keys))
+            if shared <= 30:
+                assert not np.isin(np.concatenate(keys), common).any()
+
+
+def test_texts_that_share_only_boilerplate_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(nd, "_ONE_IN", 1)
+    footer = " all rights reserved by the owner of this page"
+    texts = [(i, i, " ".join(f"w{i}x{j}" for j in range(30)) + footer) for i in range(60)]
+    keys = nd._signatures(spark.createDataFrame(texts, "key long, digest long, text string"), 24).select("keys").collect()
+    met = Counter(k for row in keys for k in row["keys"])
+    assert max(met.values()) == 1
