@@ -319,11 +319,13 @@ def latest_versions(df: DataFrame, *group_cols: str, committed_under: str | None
     """Rows of the newest ``_version`` within each group: later attempts supersede earlier ones.
 
     With ``committed_under``, only versions recorded as committed there are considered.
+    Groups should be few, like batches: the list of them goes to every task.  Dealt by group, all
+    rows of a large batch would meet in one task.
     """
     if committed_under is not None:
-        df = df.join(committed_versions(df.sparkSession, committed_under), _VERSION, "left_semi")
+        df = df.join(F.broadcast(committed_versions(df.sparkSession, committed_under)), _VERSION, "left_semi")
     newest = df.groupBy(*group_cols).agg(F.max(_VERSION).alias(_VERSION))
-    return df.join(newest, [*group_cols, _VERSION], "left_semi").drop(_VERSION)
+    return df.join(F.broadcast(newest), [*group_cols, _VERSION], "left_semi").drop(_VERSION)
 
 
 def latest_patients(df: DataFrame, committed_under: str) -> DataFrame:

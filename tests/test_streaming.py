@@ -173,3 +173,15 @@ def test_uncommitted_versions_are_never_read(spark, scratch):
     ).partitionBy("_bucket", "_version").parquet(out)
     got = S.latest_versions(spark.read.parquet(out), "_bucket", committed_under=out)
     assert [r["v"] for r in got.collect()] == ["a"]
+
+
+def test_a_large_batch_is_not_read_by_one_task(spark, scratch):
+    enc = spark.read.parquet(SOURCE + "/encounter_extract.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were too large to estimate
+    try:
+        history, _ = S._land_encounters(enc, 0, scratch + "/bronze", 8)
+        rows = history.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(rows) == enc.count() and max(rows) < sum(rows) / 2
