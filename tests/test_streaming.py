@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from phi_lakehouse.operators import audit as A
@@ -175,13 +176,29 @@ def test_uncommitted_versions_are_never_read(spark, scratch):
     assert [r["v"] for r in got.collect()] == ["a"]
 
 
-def test_a_large_batch_is_not_read_by_one_task(spark, scratch):
-    enc = spark.read.parquet(SOURCE + "/encounter_extract.parquet")
+@pytest.fixture
+def unknown_sizes(spark):
+    """Tables count as too large to be sent to every task, unless the code says otherwise."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were too large to estimate
-    try:
-        history, _ = S._land_encounters(enc, 0, scratch + "/bronze", 8)
-        rows = history.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def rows_by_task(df):
+    return df.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+
+
+def test_a_large_batch_is_not_read_by_one_task(spark, scratch, unknown_sizes):
+    enc = spark.read.parquet(SOURCE + "/encounter_extract.parquet")
+    history, _ = S._land_encounters(enc, 0, scratch + "/bronze", 8)
+    rows = rows_by_task(history)
     assert sum(rows) == enc.count() and max(rows) < sum(rows) / 2
+
+
+def test_counts_of_one_version_are_not_read_by_one_task(spark, scratch, unknown_sizes):
+    out = scratch + "/counts"
+    counts = spark.range(8000).selectExpr("cast(id as string) as patient", "1L as encounters", "cast(id % 8 as int) as _bucket")
+    S._append_version(counts, out, "_bucket", version="000000000000-a")
+    rows = rows_by_task(S.latest_patients(spark.read.parquet(out), out))
+    assert sum(rows) == 8000 and max(rows) < 4000
