@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phi_lakehouse.session import checkpoint_root
+from phi_lakehouse.operators.reuse import broadcast_if_small, saved
+
+__all__ = ["broadcast_if_small", "read_table", "saved", "slices", "utf8", "with_results"]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,21 +52,3 @@ def with_results(
 
     schema = StructType([rows.schema[key], *results])
     return pruned.mapInArrow(apply, schema)
-
-
-def saved(rows: DataFrame) -> DataFrame:
-    """The same rows, written once to the session's checkpoint folder.
-
-    What follows reads the files, so it sees the same rows however often it runs, also after
-    an executor is lost.
-    """
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """``rows`` with a hint to broadcast them if they are ``at_most`` so many, else as they are.
-
-    ``rows`` should be cheap to count, as saved rows are.
-    """
-    return F.broadcast(rows) if rows.limit(at_most + 1).count() <= at_most else rows

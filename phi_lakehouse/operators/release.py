@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from phi_lakehouse.functions.parsing import SECONDS_PER_DAY, is_blank, strict_utc_timestamp, whole_match
 from phi_lakehouse.functions.tokens import hmac_sha256_hex, keyed_token
+from phi_lakehouse.operators.reuse import broadcast_if_small, saved
 
 REASON = "quarantine_reason"
 MAX_SHIFT = 365
+#: So many hashes of ids, 8 bytes each, may be sent to every task.
+_FEW = 4_000_000
 
 
 def day_shift(patient: str | Column, key: bytes, most: int = MAX_SHIFT) -> Column:
@@ -28,17 +31,23 @@ def day_shift(patient: str | Column, key: bytes, most: int = MAX_SHIFT) -> Colum
 def judged_encounters(enc: DataFrame) -> DataFrame:
     """Distinct encounter rows with ``quarantine_reason``: why a row can't be released, or NULL.
 
-    A row needs a patient, a readable start and an id that no different row has.
+    A row needs a patient, a readable start and an id that no different row has.  Only rows whose
+    id has a hash that occurs again are compared with others; the rest stay where they are read.
     """
-    rows = enc.distinct()
+    code = F.xxhash64("Id")
+    again = saved(enc.groupBy(code.alias("code")).count().where("count > 1").select("code"))
+    again = broadcast_if_small(again, _FEW)
+    alone = enc.join(again, code == again["code"], "left_anti")
+    rows = enc.join(again, code == again["code"], "left_semi").distinct()
     repeated = rows.groupBy("Id").count().where("count > 1").select(F.col("Id").alias("repeated_id"), F.lit(True).alias("repeated"))
+    joined = rows.join(repeated, rows["Id"].eqNullSafe(repeated["repeated_id"]), "left")
     reason = (
         F.when(is_blank("PATIENT"), "no_patient")
         .when(strict_utc_timestamp("START").isNull(), "unreadable_start")
         .when(F.col("repeated"), "repeated_id")
     )
-    joined = rows.join(repeated, rows["Id"].eqNullSafe(repeated["repeated_id"]), "left")
-    return joined.select(*[rows[c] for c in enc.columns], reason.alias(REASON))
+    both = alone.withColumn("repeated", F.lit(False)).union(joined.select(*[rows[c] for c in enc.columns], "repeated"))
+    return both.select(*enc.columns, reason.alias(REASON))
 
 
 def released_encounters(enc: DataFrame, key: bytes) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from phi_lakehouse.operators import census, release as released
 from phi_lakehouse.operators.leaks import leaked_identifiers
@@ -60,6 +61,12 @@ def test_rejected_encounters_have_a_reason(spark):
     assert sorted(map(tuple, reasons), key=str) == [("a", None), ("b", "no_patient"), ("c", "unreadable_start"), ("d", "repeated_id"), ("d", "repeated_id")]
 
 
+def test_encounters_with_an_id_of_their_own_stay_where_they_are_read(spark):
+    enc = spark.range(0, 4000, 1, 4).selectExpr("cast(id as string) as Id", "'2020-01-01T00:00:00Z' as START", "cast(null as string) as STOP", "'p' as PATIENT")
+    places = released.judged_encounters(enc).select("Id", F.spark_partition_id()).collect()
+    assert sorted((int(i), at) for i, at in places) == [(i, i // 1000) for i in range(4000)]
+
+
 def test_census_counts_each_patient_once_a_day(spark):
     # Made-up stays: two overlap, one lies within another, one has no stop and one ends before it starts.
     spans = [("p", 0, 3), ("p", 2, 5), ("p", 1, 1), ("q", 3, None), ("q", 8, 7), ("q", 8, 8), ("r", 5, 5)] * 2
