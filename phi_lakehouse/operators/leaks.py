@@ -10,15 +10,15 @@ from pyspark.sql.types import StringType
 
 from phi_lakehouse.functions.tokens import keyed_token
 from phi_lakehouse.operators.deid import DATE_COLUMNS, IDENTIFIER_COLUMNS
+from phi_lakehouse.operators.reuse import saved
 
 IDENTIFIERS = ("id", *IDENTIFIER_COLUMNS, *DATE_COLUMNS)
 
 
-def _values(df: DataFrame, token: str, columns: Sequence[str], name: str) -> DataFrame:
-    """One row per token, column and distinct non-empty value, with the number of rows."""
+def _cells(df: DataFrame, columns: Sequence[str], name: str, *others: str) -> DataFrame:
+    """One row for every non-empty value of every column, beside the columns ``others``."""
     pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(f"`{c}`").alias("value")) for c in columns])
-    cells = df.select(F.col(f"`{token}`").alias("token"), F.inline(pairs)).where("value <> ''")
-    return cells.groupBy("token", name, "value").agg(F.count("*").alias("n"))
+    return df.select(*others, F.inline(pairs)).where("value <> ''")
 
 
 def leaked_identifiers(audited: DataFrame, raw: DataFrame, key: bytes, token: str = "id", identifiers: Sequence[str] = IDENTIFIERS) -> DataFrame:
@@ -28,17 +28,20 @@ def leaked_identifiers(audited: DataFrame, raw: DataFrame, key: bytes, token: st
     ``own_rows`` those whose value stands there on a line of the same person: one whose id has the
     keyed token in the audited column ``token``.  Text is compared exactly; null and empty text
     match nothing.  Values are counted before they meet, so a frequent one is one row per column.
+    Persons are compared only in columns that share values at all.
     """
     columns = [f.name for f in audited.schema if isinstance(f.dataType, StringType)]
-    tokenized = raw.select(keyed_token("id", key).alias("_token"), *identifiers)
-    ours = _values(audited, token, columns, "column_name")
-    theirs = _values(tokenized, "_token", identifiers, "identifier").drop("n")
-    anywhere = (
-        ours.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-        .join(theirs.select("identifier", "value").distinct(), "value")
-        .select("column_name", "identifier", F.col("n").alias("matching"), F.lit(0).alias("own"))
-    )
-    own = ours.join(theirs, ["token", "value"]).select("column_name", "identifier", F.lit(0), "n")
-    return anywhere.union(own).groupBy("column_name", "identifier").agg(
-        F.sum("matching").alias("matching_rows"), F.sum("own").alias("own_rows")
-    )
+    ours = _cells(audited, columns, "column_name").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    theirs = _cells(raw, identifiers, "identifier").distinct()
+    pair = ["column_name", "identifier"]
+    found = saved(ours.join(theirs, "value").groupBy(*pair).agg(F.sum("n").alias("matching_rows")))
+    leaks = found.select(*pair).collect()
+    if not leaks:
+        return found.withColumn("own_rows", F.lit(0).cast("bigint"))
+    leaking, leaked = (sorted(set(names)) for names in zip(*leaks))
+    person = ["_token", "value"]
+    tokens = audited.withColumn("_token", F.col(f"`{token}`"))
+    our_own = _cells(tokens, leaking, "column_name", "_token").groupBy("column_name", *person).agg(F.count("*").alias("n"))
+    their_own = _cells(raw.withColumn("_token", keyed_token("id", key)), leaked, "identifier", "_token").distinct()
+    own = our_own.join(their_own, person).groupBy(*pair).agg(F.sum("n").alias("own_rows"))
+    return found.join(own, pair, "left").select(*pair, "matching_rows", F.coalesce("own_rows", F.lit(0)).alias("own_rows"))

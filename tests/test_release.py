@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from phi_lakehouse.operators import census, release as released
+from phi_lakehouse.operators import census, leaks, release as released
 from phi_lakehouse.operators.leaks import leaked_identifiers
 from phi_lakehouse.plans import consent, consistency, deidentify, erasure, readmission, release
 from phi_lakehouse.plans.context import JobContext
@@ -87,6 +87,20 @@ def test_identifiers_are_found_under_any_name(spark, key):
     assert sorted(map(tuple, got)) == [("city", "last", 1, 0), ("nick name", "first", 4, 3)]
 
 
+def test_persons_are_compared_only_where_values_are_shared(spark, key, monkeypatch):
+    compared = []
+    cells = leaks._cells
+    monkeypatch.setattr(leaks, "_cells", lambda df, columns, *names: compared.append((list(columns), *names)) or cells(df, columns, *names))
+    # Made-up people.
+    raw = spark.createDataFrame([("1", "Ann", "Lee"), ("2", "Bo", "York")], "id string, first string, last string")
+    audited = raw.select(deidentify.keyed_token("id", key).alias("id"), raw["first"].alias("nick"), F.lit("Rome").alias("city"))
+    found = leaked_identifiers(audited, raw, key, identifiers=("id", "first", "last"))
+    assert found.collect() == [("nick", "first", 2, 2)]
+    assert [columns for columns, _, *others in compared if others] == [["nick"], ["first"]]
+    none = leaked_identifiers(audited.drop("nick"), raw, key, identifiers=("id", "first", "last"))
+    assert none.collect() == [] and none.columns == found.columns
+
+
 def test_an_erasure_from_silver_alone_is_noticed(spark, scratch):
     folder = as_folders(scratch)
     for job in (deidentify.deidentify_patients, consent.consent_dimension, deidentify.deidentified_encounters, readmission.readmission_summary):
