@@ -125,9 +125,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_i
         same = ["lines", "first", "last"]
         place = F.struct("doc", "start")
         origin = told.groupBy(*same).agg(F.min(place).alias("origin"), F.count("*").alias("count")).where("count > 1")
-        found = _looked_up(told, origin, same, "origin").where(place > F.col("origin")).select(
-            "doc", "start", (F.col("start") + F.col("lines")).alias("end")
-        )
+        later = _looked_up(told, origin, same, "origin").where(place > F.col("origin"))
+        # Saved, so that no plan holds the joins of all steps: planning that takes much memory.
+        found = saved(later.select("doc", "start", (F.col("start") + F.col("lines")).alias("end")))
         copies = found if copies is None else copies.union(found)
         h *= 2
         if h <= longest:

@@ -77,3 +77,14 @@ def test_white_space_is_no_word(spark):
     assert got[1] == "two\n\ntwo last"
     copy = spark.createDataFrame([(1, f"{row}\n"), (2, f"\n\n{row}\n\n")], "doc_id long, text string")
     assert [r["text"] for r in line_runs.delete_repeated_lines(copy).orderBy("doc_id").collect()] == [f"{row}\n", ""]
+
+
+def test_plan_does_not_grow_with_the_longest_run(spark):
+    def joins(lines, words):
+        passage = "\n".join(" ".join(f"w{i}_{j}" for j in range(words)) for i in range(lines))
+        docs = spark.createDataFrame([(1, passage), (2, f"own\n{passage}")], "doc_id long, text string")
+        runs = line_runs.repeated_runs(docs)
+        assert runs.count() == 1
+        return runs._jdf.queryExecution().optimizedPlan().toString().count("Join")
+
+    assert joins(60, 1) == joins(1, 60)
