@@ -1,11 +1,15 @@
 """Byte-level BPE: texts to token ids and back.
 
-A token sequence is the BPE encoding of its bytes exactly if every two neighbours are the
-encoding of their own concatenation.  So a piece of text is encoded by taking the longest
-token at each place, checking it against its neighbour to the left, and falling back to
-shorter tokens, or one token back, where the two would have merged differently.  Which
-neighbours go together is remembered, and no place is tried again once it failed, so the
-work grows linearly with the text.
+Most pieces of text are short.  Those that a batch of texts brings anew are merged together:
+pieces of one length are the rows of a matrix, and each step merges the pair of least rank in
+every row.
+
+That takes too many steps for long pieces.  A token sequence is the BPE encoding of its bytes
+exactly if every two neighbours are the encoding of their own concatenation.  So a long piece
+is encoded by taking the longest token at each place, checking it against its neighbour to the
+left, and falling back to shorter tokens, or one token back, where the two would have merged
+differently.  Which neighbours go together is remembered, and no place is tried again once it
+failed, so the work grows linearly with the text.
 
 Tokens are matched by an Aho-Corasick automaton.  It works on strings, so every byte stands
 for the Latin-1 character of the same number.
@@ -16,9 +20,11 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -53,8 +59,12 @@ def read_ranks(path: str) -> list[bytes]:
 class Encoder:
     """Encodes pieces of text with a fixed list of tokens, where the rank is the id."""
 
-    #: Encoded pieces that are kept for their next use; then the memory starts afresh.
-    REMEMBERED = 60_000
+    #: Encoded stretches that are kept for their next use; beyond, only those in use stay.
+    REMEMBERED = 150_000
+    #: Characters of the longest stretch that is kept.
+    KEPT_LENGTH = 40
+    #: Bytes of the longest piece that is merged together with others.
+    SHORT = 48
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
@@ -70,6 +80,10 @@ class Encoder:
         self.shorter = [self._shorter(token) for token in tokens]
         self.goes_with = lru_cache(maxsize=60_000)(self._goes_with)
         self.known: dict[str, bytes] = {}
+        self.of_byte = np.array([self.ids.get(bytes([b]), _NONE) for b in range(256)])
+        #: Every two tokens that make up a third one, as one number, in order; and that token.
+        pairs = sorted(self._pairs())
+        self.pairs, self.made = np.array([*pairs, (np.iinfo(np.int64).max, len(tokens))]).T.copy()
 
     def _shorter(self, token: bytes) -> int:
         return next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), _NONE)
@@ -82,6 +96,13 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return (self.ids[parts[0]], self.ids[parts[1]]) if len(parts) == 2 and all(p in self.ids for p in parts) else (_NONE, _NONE)
 
+    def _pairs(self) -> Iterator[tuple[int, int]]:
+        for made, token in enumerate(self.tokens):
+            for n in range(1, len(token)):
+                left, right = self.ids.get(token[:n]), self.ids.get(token[n:])
+                if left is not None and right is not None:
+                    yield left * len(self.tokens) + right, made
+
     def _goes_with(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their bytes are merged by rank.
 
@@ -131,23 +152,75 @@ class Encoder:
                 raise ValueError(f"no tokens make up {piece!r}")
         return out[1:]
 
-    def __getitem__(self, stretch: str) -> bytes:
-        found = self.known.get(stretch)
-        if found is None:
-            pieces = self.pieces.findall(stretch)
-            if len(pieces) > 1:
-                found = b"".join(map(self.__getitem__, pieces))
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two tokens make up, or the number of tokens if there is none."""
+        wanted = left * len(self.tokens) + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.made[at], len(self.tokens))
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Adds the token ids of pieces, of one number of bytes, to those that are known."""
+        none = len(self.tokens)
+        parts = self.of_byte[np.frombuffer("".join(pieces).encode("utf-8"), np.uint8).reshape(len(pieces), -1)]
+        if (parts == _NONE).any():
+            raise ValueError("no tokens make up some bytes")
+        # The rank of each part with the next one; the last part has none.
+        ranks = np.full(parts.shape, none)
+        ranks[:, :-1] = self._ranks(parts[:, :-1], parts[:, 1:])
+        rows = np.arange(len(pieces))
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            made = ranks[np.arange(len(rows)), at]
+            done = made == none
+            if done.any():
+                packed, size = parts[done].astype("<u4").tobytes(), 4 * parts.shape[1]
+                ids = [packed[i : i + size] for i in range(0, len(packed), size)]
+                self.known.update(zip(map(pieces.__getitem__, rows[done].tolist()), ids))
+                rows, parts, ranks, at, made = (kept[~done] for kept in (rows, parts, ranks, at, made))
+            if not len(rows):
+                return
+            # Every row left loses one part.
+            each, width = np.arange(len(rows)), parts.shape[1] - 1
+            parts[each, at] = made
+            stays = np.ones(parts.shape, bool)
+            stays[each, at + 1] = False
+            parts, ranks = parts[stays].reshape(-1, width), ranks[stays].reshape(-1, width)
+            ranks[each, at] = none
+            for left in (at - 1, at):
+                inside = np.flatnonzero((left >= 0) & (left < width - 1))
+                left = left[inside]
+                ranks[inside, left] = self._ranks(parts[inside, left], parts[inside, left + 1])
+
+    def _learn(self, stretches: Collection[str]) -> None:
+        """Adds the token ids of new stretches to those that are known."""
+        # A word with the space before it is one piece.
+        words = {s for s in stretches if s.removeprefix(" ").isalpha()}
+        split = {s: self.pieces.findall(s) for s in stretches if s not in words}
+        short = defaultdict(list)
+        for piece in words.union(*split.values()).difference(self.known):
+            raw = piece.encode("utf-8")
+            if raw in self.ids or len(raw) > self.SHORT:
+                self.known[piece] = np.array(self.encode_piece(raw), "<u4").tobytes()
             else:
-                found = np.array(self.encode_piece(stretch.encode("utf-8")), "<u4").tobytes()
-            if len(self.known) >= self.REMEMBERED:
-                self.known.clear()
-            if len(stretch) <= 40:
-                self.known[stretch] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The token ids of a text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, _STRETCH.findall(text)))
+                short[len(raw)].append(piece)
+        for pieces in short.values():
+            self._merge(pieces)
+        for stretch, pieces in split.items():
+            if len(pieces) > 1:
+                self.known[stretch] = b"".join(map(self.known.__getitem__, pieces))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of every text, as little-endian unsigned 32-bit integers."""
+        split = [_STRETCH.findall(text) for text in texts]
+        wanted = set(chain.from_iterable(split))
+        if len(self.known) > self.REMEMBERED:
+            self.known = {stretch: self.known[stretch] for stretch in wanted.intersection(self.known)}
+        size = len(self.known)
+        self._learn(wanted.difference(self.known))
+        ids = [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
+        for stretch in [s for s in islice(reversed(self.known), len(self.known) - size) if len(s) > self.KEPT_LENGTH]:
+            del self.known[stretch]
+        return ids
 
 
 #: The encoder of this process, so that tasks which follow each other share it.
@@ -175,8 +248,8 @@ def encode(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder_of(shared)
-        for batch in slices(batches, 100):
-            ids = [encoder.encode(value or "") for value in batch.column("text").to_pylist()]
+        for batch in slices(batches, 200):
+            ids = encoder.encode([value or "" for value in batch.column("text").to_pylist()])
             columns = {key: batch.column("key"), "ids": pa.array(ids, pa.binary())}
             if digest:
                 columns[digest] = pa.array([sha256(decoded(packed, encoder.tokens)).hexdigest() for packed in ids], pa.string())

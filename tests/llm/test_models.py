@@ -30,6 +30,19 @@ def test_tokens_match_the_reference_encoder(spark, scratch):
     assert sorted(map(tuple, tokenize.document_tokens(spark, scratch).collect())) == sorted(expected)
 
 
+def test_new_short_words_are_merged_together(monkeypatch):
+    encoder = tokenize.Encoder(tokenize.read_ranks(tokenize.default_ranks()))
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abdeinorstéß", k=rng.randint(6, 60))) for _ in range(2000)]
+    alone = {word: encoder.encode_piece(word.encode()) for word in words}
+    calls, one_by_one = [], encoder.encode_piece
+    monkeypatch.setattr(encoder, "encode_piece", lambda piece: calls.append(piece) or one_by_one(piece))
+    for word, packed in zip(words, encoder.encode(words)):
+        assert packed == struct.pack(f"<{len(alone[word])}I", *alone[word])
+    assert all(len(piece) > encoder.SHORT or piece in encoder.ids for piece in calls) and calls
+    assert max(map(len, encoder.known)) <= encoder.KEPT_LENGTH
+
+
 def test_toxicity_of_held_out_texts(spark, scratch):
     rng = random.Random(6)  # "zub" and "grolk" stand for insults
     word = lambda: "".join(rng.choices("abcdeinorst", k=5))
