@@ -8,7 +8,8 @@ count and changes no result.
 Within a task, a burstable trie counts: phrases are packed word ids, held in tables that fall
 apart by the next digits of the ids once they grow large.  When the trie is full, its largest
 subtrees are written out as sorted runs.  The runs of all tasks are merged by phrase, since one
-first word may begin a large share of all phrases.
+first word may begin a large share of all phrases.  Most phrases are rare, so there are nearly as
+many counts as words; they travel in parcels, one for each share of the phrases, and not as rows.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ _BUCKET = 1 << 15
 _MIX = 1_000_003
 #: Shares that a language's phrases are ranked in.
 _SHARES = 256
+#: Shares that phrases are counted in, and phrases that are dealt to them at a time.
+_PARCELS = 512
+_DEALT = 1 << 19
+_PARCEL_NAMES = ["share", "lang", "phrases", "counts"]
 
 #: Lower-cases A-Z; ends of pieces become a full stop, which no word can hold, and tabs a space.
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
@@ -164,9 +169,10 @@ def _common_bits(phrases: DataFrame) -> bytes:
     return bytes(bits)
 
 
-def _count_length(texts: DataFrame, length: int, shorter: DataFrame | None, settings: Settings) -> DataFrame:
-    """Counts of all phrases of ``length`` words whose two shorter phrases may be in ``shorter``,
-    by language.  For single words, the empty phrase counts all words."""
+def _parcels(texts: DataFrame, length: int, shorter: DataFrame | None, settings: Settings) -> DataFrame:
+    """Each task's counts of the phrases of ``length`` words whose two shorter phrases may be in
+    ``shorter``, by language: one row holds many phrases of one ``share``.  For single words, the
+    empty phrase counts all words."""
     common = None if shorter is None else texts.sparkSession.sparkContext.broadcast(_common_bits(shorter))
 
     def chosen(words: _Words, ids: np.ndarray) -> np.ndarray:
@@ -185,23 +191,34 @@ def _count_length(texts: DataFrame, length: int, shorter: DataFrame | None, sett
             whole &= (known[:-1] & known[1:]).astype(bool)
         return packed[whole]
 
-    def run(lang: str, words: _Words, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        listed = pa.array(list(words), pa.binary())
-        for at in range(0, len(phrases), 100_000):
-            part = phrases[at : at + 100_000]
-            each = [listed.take(pa.array(part >> (_ID_BITS * (2 - i)) & _WORDS)) for i in range(length)]
-            joined = pc.binary_join_element_wise(*each, b" ") if length > 1 else each[0]
-            names = pa.array([lang] * len(part), pa.string())
-            yield pa.RecordBatch.from_arrays([names, joined, pa.array(counts[at : at + 100_000])], names=["lang", "phrase", "n"])
+    def dealt(lang: str, words: _Words, listed: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        each = [phrases >> (_ID_BITS * (2 - i)) & _WORDS for i in range(length)]
+        share = np.zeros(len(phrases), np.int64)
+        for ids in each:
+            share = (share * _MIX + words.codes[ids]) % _BITS
+        share = (share % _PARCELS).astype(np.int16)
+        order = np.argsort(share, kind="stable")
+        taken = [listed.take(pa.array(ids[order])) for ids in each]
+        joined = pc.binary_join_element_wise(*taken, b" ") if length > 1 else taken[0]
+        starts = np.flatnonzero(np.diff(share[order], prepend=-1))
+        bounds = np.append(starts, len(phrases)).astype(np.int32)
+        # No word holds a line feed.
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), joined), b"\n")
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds * np.int32(8)), pa.py_buffer(counts[order])])
+        names = pa.array([lang] * len(starts), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(share[order][starts].astype(np.int32)), names, texts, packed], names=_PARCEL_NAMES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tries, totals = _Words(), defaultdict(lambda: PhraseTrie(settings.burst)), Counter()
 
         def take(keep: int) -> Iterator[pa.RecordBatch]:
+            listed = pa.array(list(words), pa.binary())
             for lang in sorted(tries, key=lambda name: -tries[name].size):
                 others = sum(trie.size for trie in tries.values()) - tries[lang].size
-                for phrases, counts in tries[lang].take_largest(max(keep - others, 0)):
-                    yield from run(lang, words, phrases, counts)
+                runs = list(tries[lang].take_largest(max(keep - others, 0)))
+                phrases, counts = (np.concatenate(columns) for columns in zip(*runs)) if runs else ((), ())
+                for at in range(0, len(phrases), _DEALT):
+                    yield dealt(lang, words, listed, phrases[at : at + _DEALT], counts[at : at + _DEALT])
 
         for batch in slices(batches, 1000):
             by_lang = defaultdict(list)
@@ -218,13 +235,30 @@ def _count_length(texts: DataFrame, length: int, shorter: DataFrame | None, sett
                 words = _Words()
         yield from take(0)
         if length == 1:
-            rows = [list(totals), [b""] * len(totals), list(totals.values())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[0], pa.string()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.int64())], names=["lang", "phrase", "n"]
-            )
+            for lang, total in totals.items():
+                rows = [pa.array([0], pa.int32()), pa.array([lang], pa.string()), pa.array([b""]), pa.array([np.int64(total).tobytes()])]
+                yield pa.RecordBatch.from_arrays(rows, names=_PARCEL_NAMES)
+
+    return texts.mapInArrow(count, "share int, lang string, phrases binary, counts binary")
+
+
+def _count_length(texts: DataFrame, length: int, shorter: DataFrame | None, settings: Settings) -> DataFrame:
+    """Counts of the common phrases of ``length`` words, by language."""
+
+    def add_up(share: pa.Table) -> pa.Table:
+        """The counts of one share of the phrases, without rare ones."""
+        share = share.combine_chunks()
+        phrases = pc.split_pattern(share["phrases"], b"\n").combine_chunks()
+        langs = share["lang"].combine_chunks().dictionary_encode()
+        of = pc.list_parent_indices(phrases)
+        counts = np.frombuffer(b"".join(share["counts"].to_pylist()), np.int64)
+        rows = pa.table({"lang": langs.indices.take(of), "phrase": pc.list_flatten(phrases), "n": counts})
+        summed = rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        summed = summed.filter(pc.greater_equal(summed["n_sum"], settings.least))
+        return pa.table({"lang": langs.dictionary.take(summed["lang"]), "phrase": summed["phrase"], "n": summed["n_sum"]})
 
-    runs = texts.mapInArrow(count, "lang string, phrase binary, n long")
-    return runs.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    summed = _parcels(texts, length, shorter, settings).groupBy("share").applyInArrow(add_up, "lang string, phrase binary, n long")
+    return summed.withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def common_phrases(docs: DataFrame, settings: Settings = Settings(), text: str = "text", lang: str = "lang") -> DataFrame:
@@ -236,7 +270,7 @@ def common_phrases(docs: DataFrame, settings: Settings = Settings(), text: str =
     texts = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), docs[text].cast("string").alias("text"))
     found = shorter = None
     for length in (1, 2, 3):
-        counted = _count_length(texts, length, shorter, settings).where(F.col("n") >= settings.least)
+        counted = _count_length(texts, length, shorter, settings)
         shorter = saved(counted.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(length)))
         found = shorter if found is None else found.union(shorter)
     return found

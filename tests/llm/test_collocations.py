@@ -65,3 +65,12 @@ def test_clashing_columns_and_empty_table(spark):
     docs = spark.createDataFrame([("a b " * 20, "en", 1, 2)], "text string, lang string, phrase int, n int")
     assert sorted(map(tuple, co.collocations(docs).collect())) == sorted(expected([("a b " * 20, "en")], 10, 99))
     assert co.collocations(docs.limit(0)).collect() == []
+
+
+def test_rare_phrases_are_not_sent_one_by_one(spark):
+    rng = random.Random(9)
+    text = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(20_000))
+    texts = spark.createDataFrame([(text, "en")] * 12, "text string, lang string").coalesce(1)
+    assert 0 < co._parcels(texts, 1, None, co.Settings()).count() <= co._PARCELS + 1
+    counts = {r["phrase"]: r["n"] for r in co._count_length(texts, 1, None, co.Settings()).collect()}
+    assert counts == {word: 12 * n for word, n in Counter(text.split()).items()} | {"": 240_000}
